@@ -202,3 +202,261 @@ SELECT * REPLACE (
        false) AS INTEGER) AS is_legit_market
 FROM player_table
 """
+
+_VALID_ID = f"coalesce({_strip('gsis_id')} NOT IN ('', 'None', 'nan', 'NaN'), false)"
+
+
+def _readable(expr: str) -> str:
+    return f"regexp_full_match({_strip(expr)}, {_NUM})"
+
+
+# --- contract feed queries ---------------------------------------------------
+LAND_CONTRACT_FEED_SQL = "SELECT * FROM contracts_raw"
+
+CLEAN_CONTRACTS_SQL = CONTRACTS_CLEAN_SQL
+
+TOP_CONTRACTS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY apy DESC, gsis_id) AS INTEGER) AS rank,
+       gsis_id, player, position, team, apy, total_guaranteed, guarantee_pct
+FROM ({CONTRACTS_CLEAN_SQL}) ORDER BY apy DESC, gsis_id LIMIT 15
+"""
+
+PREVIEW_ROWS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY gsis_id) AS INTEGER) AS rank,
+       player, position, gsis_id, apy, guarantee_pct, draft_round, year_signed
+FROM ({CONTRACTS_CLEAN_SQL}) ORDER BY gsis_id LIMIT 15
+"""
+
+CLEANING_FUNNEL_SQL = f"""
+WITH t AS (
+  SELECT coalesce(position IN ('QB', 'RB', 'WR', 'TE'), false) AS s1,
+         coalesce(is_active, false) AS s2,
+         coalesce({_parse('apy')} > 0, false) AS s3,
+         {_VALID_ID} AS s4,
+         {_strip('gsis_id')} AS gid
+  FROM contracts_raw
+), c AS (
+  SELECT count(*) AS raw, count(*) FILTER (WHERE s1) AS skill_position,
+         count(*) FILTER (WHERE s1 AND s2) AS active,
+         count(*) FILTER (WHERE s1 AND s2 AND s3) AS valid_apy,
+         count(*) FILTER (WHERE s1 AND s2 AND s3 AND s4) AS valid_id,
+         count(DISTINCT gid) FILTER (WHERE s1 AND s2 AND s3 AND s4) AS one_per_player
+  FROM t
+)
+SELECT * FROM (
+  SELECT 'raw' AS stage, 1 AS stage_order, raw AS rows FROM c
+  UNION ALL SELECT 'skill_position', 2, skill_position FROM c
+  UNION ALL SELECT 'active', 3, active FROM c
+  UNION ALL SELECT 'valid_apy', 4, valid_apy FROM c
+  UNION ALL SELECT 'valid_id', 5, valid_id FROM c
+  UNION ALL SELECT 'one_per_player', 6, one_per_player FROM c)
+"""
+
+CONTRACT_FEED_VALIDATION_SQL = f"""
+SELECT row_no, gsis_id, position, reason FROM (
+  SELECT *, CASE
+    WHEN NOT {_VALID_ID} THEN 'bad_gsis_id'
+    WHEN apy IS NULL OR NOT {_readable('apy')} THEN 'apy_unreadable'
+    WHEN {_parse('apy')} <= 0 THEN 'apy_not_positive'
+    WHEN value IS NOT NULL AND NOT {_readable('value')} THEN 'value_unreadable'
+    WHEN guaranteed IS NOT NULL AND NOT {_readable('guaranteed')} THEN 'guaranteed_unreadable'
+    WHEN coalesce({_parse('guaranteed')} > {_parse('value')}, false) THEN 'guaranteed_over_value'
+    WHEN year_signed IS NULL THEN 'missing_year_signed'
+    WHEN is_active IS NULL THEN 'missing_is_active'
+  END AS reason
+  FROM contracts_raw)
+WHERE reason IS NOT NULL
+"""
+
+TEAM_CAP_EXPOSURE_SQL = f"""
+SELECT team, position, count(*) AS players, sum(apy) AS total_apy, max(apy) AS max_apy,
+       avg(guarantee_pct) AS avg_guarantee_pct, count(*) FILTER (WHERE apy < 8000000) AS rookie_scale
+FROM ({CONTRACTS_CLEAN_SQL}) GROUP BY team, position
+"""
+
+CONTRACT_MARKET_BY_YEAR_SQL = f"""
+WITH d AS (
+  SELECT DISTINCT * EXCLUDE (row_no) FROM contracts_raw
+  WHERE coalesce({_parse('apy')} > 0, false)
+)
+SELECT year_signed, position, count(*) AS contracts, avg({_parse('apy')}) AS avg_apy_m,
+       max({_parse('apy')}) AS max_apy_m, count(*) FILTER (WHERE coalesce(is_active, false)) AS active
+FROM d GROUP BY year_signed, position
+"""
+
+# --- stats and roster feed queries -------------------------------------------
+_MISSING_MEASURE = " OR ".join(f"{m} IS NULL OR isnan({m})" for m in MEASURES)
+_NEGATIVE = " OR ".join(f"coalesce({c} < 0, false)" for c in (
+    "attempts", "completions", "carries", "targets", "receptions", "interceptions",
+    "passing_tds", "rushing_tds", "receiving_tds"))
+
+STATS_FEED_VALIDATION_SQL = f"""
+SELECT * FROM (
+  SELECT *, CASE
+    WHEN player_id = '00-0000000' THEN 'placeholder_id'
+    WHEN season_type IS NULL OR season_type NOT IN ('REG', 'POST') THEN 'bad_season_type'
+    WHEN games IS NULL THEN 'missing_games'
+    WHEN games < 0 OR games > 17 THEN 'games_out_of_range'
+    WHEN {_MISSING_MEASURE} THEN 'missing_measure'
+    WHEN {_NEGATIVE} THEN 'negative_count'
+    WHEN coalesce(completions > attempts, false) THEN 'completions_over_attempts'
+    WHEN coalesce(receptions > targets, false) THEN 'receptions_over_targets'
+  END AS reason
+  FROM seasonal_stats)
+WHERE reason IS NOT NULL
+"""
+
+ROSTER_FEED_VALIDATION_SQL = f"""
+SELECT row_no, player_id, season, reason FROM (
+  SELECT *, CASE
+    WHEN player_name IS NULL OR {_strip('player_name')} = '' THEN 'missing_name'
+    WHEN position IS NULL THEN 'missing_position'
+    WHEN position <> upper(position) THEN 'position_not_upper'
+    WHEN age IS NOT NULL AND NOT regexp_full_match({_strip('age')}, '[0-9]+(\\.[0-9]+)?') THEN 'age_unreadable'
+    WHEN age IS NULL THEN 'missing_age'
+    WHEN row_no > min(row_no) OVER (PARTITION BY player_id, season) THEN 'repeated_snapshot'
+  END AS reason
+  FROM rosters)
+WHERE reason IS NOT NULL
+"""
+
+ROSTER_IDENTITY_SQL = f"""
+SELECT player_id, season, player_name, position, {_parse('age')} AS age, draft_number, years_exp
+FROM rosters
+QUALIFY row_number() OVER (PARTITION BY player_id, season ORDER BY row_no) = 1
+"""
+
+LATE_STAT_CORRECTIONS_SQL = """
+WITH lines AS (
+  SELECT DISTINCT player_id, season, season_type, loaded_at, fantasy_points_ppr AS fp
+  FROM seasonal_stats WHERE player_id <> '00-0000000'
+), ordered AS (
+  SELECT *, row_number() OVER w AS rn_desc, count(*) OVER (PARTITION BY player_id, season, season_type) AS n,
+         min(loaded_at) OVER (PARTITION BY player_id, season, season_type) AS first_at,
+         lead(fp) OVER w AS prev_fp
+  FROM lines
+  WINDOW w AS (PARTITION BY player_id, season, season_type ORDER BY loaded_at DESC)
+)
+SELECT player_id, season, season_type, n AS deliveries, first_at AS first_loaded_at,
+       loaded_at AS last_loaded_at,
+       CASE WHEN n > 1 AND fp IS NOT NULL AND NOT isnan(fp) AND prev_fp IS NOT NULL AND NOT isnan(prev_fp)
+            THEN fp - prev_fp END AS fantasy_points_change
+FROM ordered
+WHERE rn_desc = 1 AND loaded_at > make_timestamptz(season + 1, 3, 1, 0, 0, 0, 'UTC')
+"""
+
+# --- player queries -------------------------------------------------------------
+_SKILL_SEASONS = f"(SELECT * FROM ({PLAYER_STATS_SQL}) WHERE position IN ('QB', 'RB', 'WR', 'TE'))"
+
+CAREER_ROLLUP_SQL = f"""
+SELECT player_id, count(*) AS seasons,
+  coalesce(sum(games), 0) AS career_games,
+  coalesce(sum(made_playoffs), 0) AS career_playoffs,
+  coalesce(sum(playoff_games), 0) AS career_playoff_games,
+  coalesce(sum(playoff_passing_yards), 0) AS career_playoff_passing_yards,
+  coalesce(sum(playoff_rushing_yards), 0) AS career_playoff_rushing_yards,
+  coalesce(sum(playoff_receiving_yards), 0) AS career_playoff_receiving_yards,
+  coalesce(sum(playoff_passing_tds), 0) AS career_playoff_passing_tds,
+  coalesce(sum(playoff_rushing_tds), 0) AS career_playoff_rushing_tds,
+  coalesce(sum(playoff_receiving_tds), 0) AS career_playoff_receiving_tds,
+  coalesce(sum(playoff_receptions), 0) AS career_playoff_receptions,
+  max(passing_yards) AS peak_passing_yards, max(passing_tds) AS peak_passing_tds,
+  max(rushing_yards) AS peak_rushing_yards, max(rushing_tds) AS peak_rushing_tds,
+  max(receiving_yards) AS peak_receiving_yards, max(receiving_tds) AS peak_receiving_tds,
+  max(receptions) AS peak_receptions, max(targets) AS peak_targets,
+  max(passing_yards_adj) AS peak_passing_yards_adj, max(passing_tds_adj) AS peak_passing_tds_adj,
+  max(rushing_yards_adj) AS peak_rushing_yards_adj, max(rushing_tds_adj) AS peak_rushing_tds_adj,
+  max(receiving_yards_adj) AS peak_receiving_yards_adj,
+  max(receiving_tds_adj) AS peak_receiving_tds_adj, max(receptions_adj) AS peak_receptions_adj,
+  max(passing_yards_pg) AS best_passing_yards_pg, max(passing_tds_pg) AS best_passing_tds_pg,
+  max(rushing_yards_pg) AS best_rushing_yards_pg, max(rushing_tds_pg) AS best_rushing_tds_pg,
+  max(receiving_yards_pg) AS best_receiving_yards_pg,
+  max(receiving_tds_pg) AS best_receiving_tds_pg, max(receptions_pg) AS best_receptions_pg,
+  avg(passing_yards_pg) AS avg_passing_yards_pg, avg(rushing_yards_pg) AS avg_rushing_yards_pg,
+  avg(receiving_yards_pg) AS avg_receiving_yards_pg, avg(receptions_pg) AS avg_receptions_pg,
+  avg(games_played_pct) AS avg_games_played_pct, min(games_played_pct) AS min_games_played_pct
+FROM {_SKILL_SEASONS} GROUP BY player_id
+"""
+
+INJURY_PACE_REPORT_SQL = f"""
+SELECT player_id, count(*) AS seasons, count(*) FILTER (WHERE games < 12) AS short_seasons,
+       coalesce(sum(fantasy_points_ppr), 0.0) AS fantasy_points,
+       coalesce(sum(fantasy_points_ppr_adj), 0.0) AS fantasy_points_adj,
+       coalesce(sum(fantasy_points_ppr_adj), 0.0) - coalesce(sum(fantasy_points_ppr), 0.0) AS pace_lift
+FROM {_SKILL_SEASONS} GROUP BY player_id
+"""
+
+ELIGIBLE_PLAYERS_SQL = f"""
+WITH latest AS (
+  SELECT player_id, first(games ORDER BY season DESC) FILTER (WHERE games IS NOT NULL) AS games
+  FROM {_SKILL_SEASONS} GROUP BY player_id
+), j AS (
+  SELECT l.player_id, l.games, c.apy AS contract_apy,
+         coalesce(l.games >= 8, false) AS g_ok, coalesce(c.apy, 0) >= 20000000 AS p_ok
+  FROM latest l LEFT JOIN ({CONTRACTS_CLEAN_SQL}) c ON l.player_id = c.gsis_id
+)
+SELECT player_id, games, contract_apy,
+       CASE WHEN g_ok AND p_ok THEN 'both' WHEN g_ok THEN 'games' ELSE 'contract' END AS rule
+FROM j WHERE g_ok OR p_ok
+"""
+
+MATCH_REPORT_SQL = f"""
+WITH j AS (
+  SELECT r.player_id, c.gsis_id,
+         coalesce(r.games >= 8, false) OR coalesce(c.apy, 0) >= 20000000 AS keep
+  FROM ({PLAYER_ROLLUP_SQL}) r LEFT JOIN ({CONTRACTS_CLEAN_SQL}) c ON r.player_id = c.gsis_id
+), a AS (
+  SELECT count(*) AS players, count(*) FILTER (WHERE NOT keep) AS removed,
+         count(*) FILTER (WHERE keep AND gsis_id IS NOT NULL) AS matched FROM j
+)
+SELECT players, removed, players - removed AS eligible, matched,
+       CASE WHEN players - removed > 0 THEN matched / (players - removed) * 100.0 END AS match_pct
+FROM a
+"""
+
+UNMATCHED_PLAYERS_SQL = f"""
+WITH s AS (SELECT DISTINCT player_id AS id FROM {_SKILL_SEASONS}),
+c AS (SELECT DISTINCT gsis_id AS id FROM ({CONTRACTS_CLEAN_SQL}))
+SELECT id, 'stats_only' AS side FROM s WHERE id NOT IN (SELECT id FROM c)
+UNION ALL
+SELECT id, 'contract_only' AS side FROM c WHERE id NOT IN (SELECT id FROM s)
+"""
+
+PROFILE_COLUMNS_SQL = f"""
+WITH t AS ({PLAYER_TABLE_SQL})
+SELECT 'age' AS "column", count(*) AS rows, count(*) FILTER (WHERE age IS NULL) AS nulls,
+       min(age) AS min, max(age) AS max, avg(age) AS mean FROM t
+UNION ALL
+SELECT 'apy', count(*), count(*) FILTER (WHERE apy IS NULL), min(apy), max(apy), avg(apy) FROM t
+UNION ALL
+SELECT 'guarantee_pct', count(*), count(*) FILTER (WHERE guarantee_pct IS NULL),
+       min(guarantee_pct), max(guarantee_pct), avg(guarantee_pct) FROM t
+"""
+
+NAMESAKE_COLLISIONS_SQL = f"""
+SELECT player_name, count(DISTINCT player_id) AS players, list_sort(list(DISTINCT player_id)) AS player_ids
+FROM ({PLAYER_TABLE_SQL}) WHERE player_name IS NOT NULL
+GROUP BY player_name HAVING count(DISTINCT player_id) >= 2
+"""
+
+MARKET_DEAL_FLAGS_SQL = f"""
+SELECT player_id, position, is_rookie_deal, volume, is_legit_market FROM ({FEATURES_SQL})
+"""
+
+POSITION_COUNTS_SQL = f"""
+SELECT position, count(*) AS players, count(apy) AS with_apy,
+       count(*) FILTER (WHERE is_legit_market = 1) AS market_deals,
+       count(*) - count(*) FILTER (WHERE is_legit_market = 1) AS excluded
+FROM ({FEATURES_SQL}) GROUP BY position ORDER BY players DESC, position
+"""
+
+PRODUCTION_PERCENTILES_SQL = f"""
+WITH f AS (SELECT player_id, position, fantasy_points_ppr_adj FROM ({FEATURES_SQL}))
+SELECT player_id, position, fantasy_points_ppr_adj,
+       CASE WHEN fantasy_points_ppr_adj IS NULL THEN NULL
+            WHEN count(fantasy_points_ppr_adj) OVER (PARTITION BY position) = 1 THEN 0.0
+            ELSE (rank() OVER (PARTITION BY position, fantasy_points_ppr_adj IS NULL
+                               ORDER BY fantasy_points_ppr_adj) - 1)
+                 / (count(fantasy_points_ppr_adj) OVER (PARTITION BY position) - 1) END AS pct_rank
+FROM f
+"""
