@@ -460,3 +460,21 @@ SELECT player_id, position, fantasy_points_ppr_adj,
                  / (count(fantasy_points_ppr_adj) OVER (PARTITION BY position) - 1) END AS pct_rank
 FROM f
 """
+
+# --- streamed tables: their final state equals these batch results ------------
+STATS_LATEST_LINES_SQL = """
+SELECT * FROM seasonal_stats
+QUALIFY row_number() OVER (PARTITION BY player_id, season, season_type ORDER BY loaded_at DESC) = 1
+"""
+
+STATS_CAREER_TOTALS_SQL = """
+WITH latest AS (
+  SELECT * FROM seasonal_stats
+  WHERE season_type = 'REG' AND season BETWEEN 2021 AND 2024
+  QUALIFY row_number() OVER (PARTITION BY player_id, season, season_type ORDER BY loaded_at DESC) = 1
+)
+SELECT player_id, count(*) AS seasons, coalesce(sum(games), 0) AS career_games,
+       coalesce(sum(CASE WHEN isnan(fantasy_points_ppr) THEN NULL ELSE fantasy_points_ppr END), 0.0)
+         AS career_fantasy_points
+FROM latest GROUP BY player_id
+"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import SparkSession
@@ -44,3 +45,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
     return path
+
+
+def folder_key(path: str) -> str:
+    """A stable short name for an input folder, for per-input output folders."""
+    return hashlib.md5(os.path.abspath(path).encode()).hexdigest()[:16]

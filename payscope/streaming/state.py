@@ -1,0 +1,36 @@
+"""Custom stateful operator: career totals over restated season lines."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+
+OUTPUT_SCHEMA = "player_id string, seasons long, career_games long, career_fantasy_points double"
+STATE_SCHEMA = "seasons string"
+
+
+def _update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Merge a player's new lines into its per-season entries (latest
+    ``loaded_at`` wins; equal times are copies) and emit the player's totals."""
+    seasons = json.loads(state.get[0]) if state.exists else {}
+    for pdf in batches:
+        loaded = pd.to_datetime(pdf["loaded_at"], utc=True).astype("int64") // 1000
+        for season, at, games, fp in zip(pdf["season"], loaded, pdf["games"], pdf["fp"]):
+            s = str(int(season))
+            if s not in seasons or int(at) > seasons[s][0]:
+                seasons[s] = [int(at), None if pd.isna(games) else int(games),
+                              None if pd.isna(fp) else float(fp)]
+    state.update((json.dumps(seasons),))
+    games = sum(v[1] for v in seasons.values() if v[1] is not None)
+    fps = sum(v[2] for v in seasons.values() if v[2] is not None)
+    yield pd.DataFrame({"player_id": [key[0]], "seasons": [len(seasons)],
+                        "career_games": [games], "career_fantasy_points": [float(fps)]})
+
+
+def career_totals_state(lines: DataFrame) -> DataFrame:
+    """``lines`` has player_id, season, loaded_at, games and fp (NaN as null)."""
+    return lines.groupBy("player_id").applyInPandasWithState(
+        _update, OUTPUT_SCHEMA, STATE_SCHEMA, "update", "NoTimeout")
