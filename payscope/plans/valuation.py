@@ -71,7 +71,7 @@ _RUNS_LOCK = threading.Lock()
 
 def valuation_run(spark: SparkSession, sf_dir: str, cfg: ValuationConfig = DEFAULT_CONFIG) -> ValuationRun:
     """The run over the feeds in ``sf_dir``, shared by all callers in this session."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(sf_dir), cfg)
+    key = (spark.sparkContext.applicationId, os.path.abspath(sf_dir), repr(cfg))
     with _RUNS_LOCK:
         if key not in _RUNS:
             st, ro, cr = (read_table(spark, sf_dir, t) for t in ("seasonal_stats", "rosters", "contracts_raw"))
