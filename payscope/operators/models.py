@@ -23,6 +23,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payscope.session import cut_lineage
 from payscope.config import (
     ARCHETYPE_LABELS, CLUSTER_FEATURES, CV_FOLDS, DEFAULT_CONFIG, KMEANS_MAX_ITER, MAX_CLUSTERS,
     MIN_CLUSTERS, ROWS_PER_CLUSTER, BoostSetting, ValuationConfig, regression_features,
@@ -284,11 +285,12 @@ def fit_position_models(features: DataFrame, cfg: ValuationConfig = DEFAULT_CONF
         if with_clusters and n > 1:
             tasks += [("km", pos, i) for i in range(cfg.kmeans_starts)]
 
-    rows_by_pos = {}
-    for pos, pm in plans.items():
-        rows = features.filter(F.col("position") == pos)
-        rows = rows.coalesce(fit_partitions(pm.rows)).persist()
-        rows_by_pos[pos] = rows
+    # Each position's rows are written once and read back, so the many small
+    # jobs of the iterative fits neither recompute nor re-serialize the plan
+    # that built the features.
+    rows_by_pos = {pos: cut_lineage(features.filter(F.col("position") == pos)
+                                    .coalesce(fit_partitions(pm.rows)))
+                   for pos, pm in plans.items()}
     prepared = {pos: prepare_inputs(rows_by_pos[pos], plans[pos].cluster_features).persist()
                 for pos in plans if with_clusters and plans[pos].rows > 1}
 
@@ -402,8 +404,8 @@ def cross_validate(features: DataFrame, cfg: ValuationConfig = DEFAULT_CONFIG,
     positions = list(positions or cfg.positions)
     sizes = _split_positions(features, positions)
     fold = F.pmod(F.xxhash64(F.lit(cfg.seed + 1), F.col("player_id")), F.lit(folds)).cast("int")
-    rows = {pos: features.filter(F.col("position") == pos).withColumn("_fold", fold)
-            .coalesce(fit_partitions(n)).persist() for pos, n in sizes.items()}
+    rows = {pos: cut_lineage(features.filter(F.col("position") == pos).withColumn("_fold", fold)
+                             .coalesce(fit_partitions(n))) for pos, n in sizes.items()}
 
     def run(task):
         pos, f = task

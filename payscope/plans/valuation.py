@@ -19,7 +19,7 @@ from payscope.operators import analytics as A
 from payscope.operators import models as M
 from payscope.plans import stages
 from payscope.sources import read_table, write_csv, write_parquet
-from payscope.session import checkpoint_dir, folder_key as _folder_key
+from payscope.session import checkpoint_dir, cut_lineage, folder_key as _folder_key
 
 PREDICTION_COLUMNS = (
     "player_id", "player_name", "position", "archetype", "team", "age", "games", "seasons",
@@ -37,7 +37,7 @@ class ValuationRun:
     def __init__(self, features: DataFrame, cfg: ValuationConfig = DEFAULT_CONFIG):
         self.cfg = cfg
         split = M.holdout_split(features, cfg).select("player_id", "is_holdout")
-        self.features = features.join(split, "player_id").persist()
+        self.features = cut_lineage(features.join(split, "player_id"))
         self._models = {}
         self._lock = threading.Lock()
 

@@ -50,3 +50,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def folder_key(path: str) -> str:
     """A stable short name for an input folder, for per-input output folders."""
     return hashlib.md5(os.path.abspath(path).encode()).hexdigest()[:16]
+
+
+def cut_lineage(df):
+    """Materialize ``df`` into the shared checkpoint folder and continue from
+    the written copy, so later jobs neither recompute nor re-serialize the plan
+    that produced it; without a checkpoint folder, keep it in memory instead."""
+    if _configured_checkpoint_dir(df.sparkSession):
+        if not df.sparkSession.sparkContext.getCheckpointDir():
+            df.sparkSession.sparkContext.setCheckpointDir(_configured_checkpoint_dir(df.sparkSession))
+        return df.checkpoint(eager=True)
+    out = df.persist()
+    out.count()
+    return out
