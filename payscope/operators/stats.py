@@ -62,6 +62,31 @@ def attach_postseason(reg: DataFrame, post: DataFrame) -> DataFrame:
     return joined.withColumn("made_playoffs", (F.col("playoff_games") > 0).cast("int"))
 
 
+def final_season_rows(lines: DataFrame) -> DataFrame:
+    """Final regular-season line of each (player, season) with the final
+    postseason line of the same season attached, in one aggregation.
+
+    Equivalent to ``latest_stat_lines`` + ``split_season_type`` +
+    ``attach_postseason``, but the feed is scanned once and shuffled once on
+    (player, season), with map-side partial aggregation, and no join is
+    needed. Seasons without a regular-season line are dropped; missing
+    postseason values are 0.
+    """
+    reg_cols = ["games", *MEASURES]
+    reg = F.struct(*[F.col(c) for c in reg_cols])
+    post = F.struct(*[F.col(src).alias(dst) for src, dst in PLAYOFF_COLUMNS])
+    at = F.col("loaded_at")
+    agg = (lines.groupBy("player_id", "season")
+           .agg(F.max_by(reg, F.when(F.col("season_type") == "REG", at)).alias("_reg"),
+                F.max_by(post, F.when(F.col("season_type") == "POST", at)).alias("_post"))
+           .filter(F.col("_reg").isNotNull()))
+    out = agg.select(
+        "player_id", "season", F.lit("REG").alias("season_type"),
+        *[F.col(f"_reg.{c}").alias(c) for c in reg_cols],
+        *[F.coalesce(F.col(f"_post.{dst}"), F.lit(0)).alias(dst) for _, dst in PLAYOFF_COLUMNS])
+    return out.withColumn("made_playoffs", (F.col("playoff_games") > 0).cast("int"))
+
+
 def add_pace_and_rates(df: DataFrame, full: int = FULL_SEASON_GAMES,
                        short: int = SHORT_SEASON_GAMES) -> DataFrame:
     """``x_adj`` (full-season pace for short seasons), ``x_pg`` (per game) for
@@ -112,6 +137,6 @@ def clean_stat_measures(lines: DataFrame) -> DataFrame:
 
 __all__ = [
     "STAT_KEYS", "STAT_COLUMNS", "ROSTER_ATTRIBUTES", "latest_stat_lines", "stat_lines_in_scope",
-    "split_season_type", "attach_postseason", "add_pace_and_rates", "resolve_roster_columns",
+    "split_season_type", "attach_postseason", "final_season_rows", "add_pace_and_rates", "resolve_roster_columns",
     "roster_identity", "attach_roster", "clean_stat_measures", "strip_ws",
 ]

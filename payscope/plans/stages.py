@@ -34,9 +34,7 @@ def build_player_stats(stats: DataFrame, rosters: DataFrame,
     Player-seasons without a named, positioned roster row are dropped."""
     lines = stat_ops.stat_lines_in_scope(stats, cfg.first_season, cfg.last_season,
                                          cfg.unattributed_ids)
-    lines = stat_ops.clean_stat_measures(stat_ops.latest_stat_lines(lines))
-    reg, post = stat_ops.split_season_type(lines)
-    df = stat_ops.attach_postseason(reg, post)
+    df = stat_ops.final_season_rows(stat_ops.clean_stat_measures(lines))
     df = stat_ops.add_pace_and_rates(df, cfg.full_season, cfg.short_season)
     identity = stat_ops.roster_identity(
         rosters.filter(F.col("season").between(cfg.first_season, cfg.last_season)))
