@@ -22,7 +22,6 @@ from payscope.operators import contracts as C
 from payscope.operators.stats import STAT_KEYS
 from payscope.session import checkpoint_dir, folder_key
 from payscope.sources.schemas import CONTRACTS_RAW, SEASONAL_STATS
-from payscope.streaming.state import career_totals_state
 
 CONTRACT_VALUES = [c for c in C.CLEAN_CONTRACT_COLUMNS if c != "gsis_id"]
 
@@ -220,20 +219,59 @@ CAREER_TOTALS_SCHEMA = T.StructType([
 ])
 
 
+SEASON_LINE_SCHEMA = T.StructType([
+    T.StructField("player_id", T.StringType()), T.StructField("season", T.IntegerType()),
+    T.StructField("games", T.IntegerType()), T.StructField("fp", T.DoubleType()),
+    T.StructField("loaded_at", T.TimestampType()),
+])
+
+
+def _career_totals_writer(out_dir: str):
+    """Per micro-batch: store the changed season lines, then recompute the
+    totals of the players they belong to from the stored lines."""
+    lines_dir = os.path.join(out_dir, "season_lines")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        (batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
+         .parquet(os.path.join(lines_dir, "changes", f"batch_id={batch_id}")))
+        touched = batch.select("player_id").distinct()
+        lines = current_rows(spark, lines_dir, ["player_id", "season"], SEASON_LINE_SCHEMA)
+        totals = (lines.join(touched, "player_id", "left_semi").groupBy("player_id")
+                  .agg(F.count(F.lit(1)).alias("seasons"),
+                       F.coalesce(F.sum("games"), F.lit(0)).cast("long").alias("career_games"),
+                       F.coalesce(F.sum("fp"), F.lit(0.0)).alias("career_fantasy_points")))
+        (totals.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
+         .parquet(os.path.join(out_dir, "changes", f"batch_id={batch_id}")))
+    return write
+
+
 def career_totals_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
                          cfg: ValuationConfig = DEFAULT_CONFIG,
                          max_files_per_trigger: int | None = None, once: bool = True):
     """Regular-season career games and fantasy points per player, where only
-    the latest-loaded line of each season counts. Per-player state holds one
-    entry per season (a handful per player), so a restated line replaces its
-    season's contribution and a stale one changes nothing."""
+    the latest-loaded line of each season counts. The stream keeps the latest
+    line per (player, season) in the state store (a built-in aggregation,
+    combined map-side, so a player id with a large share of lines is not sent
+    whole to one task); each micro-batch then recomputes the totals of the
+    players it touched. A restated line replaces its season's contribution and
+    a stale one changes nothing."""
     lines = (file_stream(spark, source, SEASONAL_STATS, max_files_per_trigger)
              .filter((F.col("season_type") == "REG")
-                     & F.col("season").between(cfg.first_season, cfg.last_season))
-             .select("player_id", "season", "loaded_at", "games",
-                     F.when(~F.isnan("fantasy_points_ppr"), F.col("fantasy_points_ppr")).alias("fp")))
-    totals = career_totals_state(lines)
-    return run_stream(totals, out_dir, checkpoint, "update", once)
+                     & F.col("season").between(cfg.first_season, cfg.last_season)))
+    latest = (lines.groupBy("player_id", "season")
+              .agg(F.max_by(F.struct(
+                  F.col("games"),
+                  F.when(~F.isnan("fantasy_points_ppr"), F.col("fantasy_points_ppr")).alias("fp"),
+                  F.col("loaded_at")), F.col("loaded_at")).alias("_r"))
+              .select("player_id", "season", "_r.games", "_r.fp", "_r.loaded_at"))
+    w = (latest.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+         .foreachBatch(_career_totals_writer(out_dir)))
+    w = w.trigger(availableNow=True) if once else w.trigger(processingTime="1 minute")
+    q = w.start()
+    if once:
+        q.awaitTermination()
+    return q
 
 
 def stats_stream_career_totals(spark: SparkSession, sf_dir: str) -> DataFrame:

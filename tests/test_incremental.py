@@ -90,3 +90,22 @@ def test_refresh_resumes_at_first_incomplete_stage(spark, scratch, monkeypatch):
     assert os.stat(marker).st_mtime_ns == before
     report = {r.stage: r.rows for r in RF.stage_report(spark, out).collect()}
     assert report["value_players"] == report["build_player_table"] > 0
+
+
+def test_career_totals_stream_restart_equals_batch(spark, scratch):
+    from compare import duck
+    from payscope.plans.reference_sql import STATS_CAREER_TOTALS_SQL
+
+    sf = os.path.join(data_root(), "odd")
+    staging = os.path.join(scratch, "staging")
+    paths = _split_feed(os.path.join(sf, "seasonal_stats.parquet"), staging, 3)
+    source = os.path.join(scratch, "landing")
+    os.makedirs(source)
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    os.link(paths[0], os.path.join(source, "part-000.parquet"))
+    J.career_totals_stream(spark, source, out, ckpt)
+    for p in paths[1:]:
+        os.link(p, os.path.join(source, os.path.basename(p)))
+    J.career_totals_stream(spark, source, out, ckpt, max_files_per_trigger=1)
+    got = J.current_rows(spark, out, ["player_id"], J.CAREER_TOTALS_SCHEMA)
+    assert_same(got, duck(sf, STATS_CAREER_TOTALS_SQL), ["player_id"])
