@@ -13,6 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from payscope import __version__
 from payscope.config import DEFAULT_CONFIG, ValuationConfig
 from payscope.plans import stages
 from payscope.plans.valuation import run_valuation
@@ -81,6 +82,6 @@ def stage_report(spark: SparkSession, out_dir: str) -> DataFrame:
 def refresh_valuation_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Refresh all stages of the feeds in ``sf_dir`` into the session's shared
     checkpoint folder and report the stage tables."""
-    out_dir = os.path.join(checkpoint_dir(spark), "refresh", _folder_key(sf_dir))
+    out_dir = os.path.join(checkpoint_dir(spark), "refresh", f"{_folder_key(sf_dir)}-{__version__}")
     run_refresh(spark, sf_dir, out_dir)
     return stage_report(spark, out_dir)

@@ -87,8 +87,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
+# Version of each job's state layout; a change of layout starts from a new
+# checkpoint instead of failing to restore an incompatible one.
+STATE_LAYOUT = {"contracts_current": 1, "latest_lines": 1, "career_totals": 2, "contract_upsert": 1}
+
+
 def _work_dir(spark: SparkSession, name: str, source: str) -> str:
-    return os.path.join(checkpoint_dir(spark), "streams", name, folder_key(source))
+    return os.path.join(checkpoint_dir(spark), "streams", f"{name}-v{STATE_LAYOUT[name]}",
+                        folder_key(source))
 
 
 # --- current contracts ---------------------------------------------------------------
