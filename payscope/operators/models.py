@@ -20,14 +20,14 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from payscope.session import cut_lineage
 from payscope.config import (
     ARCHETYPE_LABELS, CLUSTER_FEATURES, CV_FOLDS, DEFAULT_CONFIG, KMEANS_MAX_ITER, MAX_CLUSTERS,
     MIN_CLUSTERS, ROWS_PER_CLUSTER, BoostSetting, ValuationConfig, regression_features,
 )
+from payscope.session import cut_lineage
 
 # --- feature layout -------------------------------------------------------------
 
@@ -101,7 +101,6 @@ def label_archetypes(df: DataFrame, cluster_col: str = "cluster",
 
 
 def _ordered_window(part, order):
-    from pyspark.sql import Window
     return Window.partitionBy(*part).orderBy(*order)
 
 
@@ -261,7 +260,8 @@ def _run_parallel(fn, items, workers: int = 8):
 
 def fit_position_models(features: DataFrame, cfg: ValuationConfig = DEFAULT_CONFIG,
                         positions: Sequence[str] | None = None, with_clusters: bool = True,
-                        drop_leaked: bool = False, workers: int = 8) -> dict:
+                        drop_leaked: bool = False, workers: int = 8,
+                        with_regressors: bool = True) -> dict:
     """Fit each position's pay model (and clusterer) and return them by position.
 
     Positions with at least ``min_rows_for_holdout`` rows use the normal
@@ -281,7 +281,8 @@ def fit_position_models(features: DataFrame, cfg: ValuationConfig = DEFAULT_CONF
         k = 1 if n == 1 else cluster_count(n)
         plans[pos] = PositionModels(pos, setting.name, n, 0, feats,
                                     cluster_features=list(CLUSTER_FEATURES[pos]), k=k)
-        tasks.append(("reg", pos, 0))
+        if with_regressors:
+            tasks.append(("reg", pos, 0))
         if with_clusters and n > 1:
             tasks += [("km", pos, i) for i in range(cfg.kmeans_starts)]
 
@@ -329,6 +330,9 @@ def predict_positions(models: Mapping[str, PositionModels], features: DataFrame,
         rows = features.filter(F.col("position") == pos)
         parts.append(score(pm.regressor, rows, pm.features, floor)
                      .drop(*[c for c in _reserved(pm.features)], "features"))
+    if not parts:
+        return features.limit(0).withColumns({"raw_score": F.lit(None).cast("double"),
+                                              "predicted_apy_m": F.lit(None).cast("double")})
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p, allowMissingColumns=True)
@@ -345,6 +349,9 @@ def cluster_positions(models: Mapping[str, PositionModels], features: DataFrame)
         rows = features.filter(F.col("position") == pos)
         assigned = assign_clusters(pm.clusterer, rows, pm.cluster_features or [])
         parts.append(assigned.select("player_id", "position", F.lit(pm.k).alias("k"), "cluster"))
+    if not parts:
+        return features.sparkSession.createDataFrame(
+            [], "player_id string, position string, k int, cluster int")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -8,7 +8,6 @@ returns a lazy DataFrame; the caller decides when to run it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from payscope.config import DEFAULT_CONFIG
 from payscope.operators import analytics, quality

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import threading
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,24 +42,50 @@ class ValuationRun:
         self._models = {}
         self._lock = threading.Lock()
 
-    def models(self, drop_leaked: bool = False) -> dict:
+    def _fit(self, regressors: bool, clusters: bool, drop_leaked: bool = False) -> dict:
+        return M.fit_position_models(self.features, self.cfg, with_clusters=clusters,
+                                     drop_leaked=drop_leaked, with_regressors=regressors)
+
+    def regressors(self, drop_leaked: bool = False) -> dict:
+        """Each position's pay model (fitted once per run)."""
+        with self._lock:
+            key = ("reg", drop_leaked)
+            if key not in self._models:
+                self._models[key] = self._fit(True, False, drop_leaked)
+            return self._models[key]
+
+    def clusterers(self) -> dict:
+        """Each position's clusterer (fitted once per run)."""
+        with self._lock:
+            if "clu" not in self._models:
+                self._models["clu"] = self._fit(False, True)
+            return self._models["clu"]
+
+    def models(self) -> dict:
+        """Pay model and clusterer of every position; when neither is fitted
+        yet, both are fitted in one pool of concurrent fits."""
         with self._lock:
-            if drop_leaked not in self._models:
-                self._models[drop_leaked] = M.fit_position_models(
-                    self.features, self.cfg, with_clusters=not drop_leaked, drop_leaked=drop_leaked)
-            return self._models[drop_leaked]
+            if ("reg", False) not in self._models and "clu" not in self._models:
+                both = self._fit(True, True)
+                self._models[("reg", False)] = both
+                self._models["clu"] = both
+        reg, clu = self.regressors(), self.clusterers()
+        return {pos: replace(pm, clusterer=clu[pos].clusterer, k=clu[pos].k,
+                             cluster_features=clu[pos].cluster_features)
+                for pos, pm in reg.items()}
 
     def clusters(self) -> DataFrame:
-        return M.cluster_positions(self.models(), self.features)
+        return M.cluster_positions(self.clusterers(), self.features)
 
     def archetypes(self) -> DataFrame:
         assigned = self.clusters().join(self.features.select("player_id", "apy_m"), "player_id")
         return M.label_archetypes(assigned, "cluster")
 
     def scores(self, drop_leaked: bool = False) -> DataFrame:
-        return M.predict_positions(self.models(drop_leaked), self.features, self.cfg.prediction_floor_m)
+        return M.predict_positions(self.regressors(drop_leaked), self.features, self.cfg.prediction_floor_m)
 
     def predictions(self) -> DataFrame:
+        self.models()
         scored = self.scores().select("player_id", "predicted_apy_m")
         arch = self.archetypes().select("player_id", "archetype")
         df = self.features.join(scored, "player_id").join(arch, "player_id")
@@ -121,7 +148,7 @@ def cluster_players(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def fit_value_models(spark: SparkSession, sf_dir: str) -> DataFrame:
-    models = valuation_run(spark, sf_dir).models()
+    models = valuation_run(spark, sf_dir).regressors()
     rows = [(p, m.setting, m.rows, m.train_rows, len(m.features)) for p, m in models.items()]
     return spark.createDataFrame(rows, "position string, setting string, rows long, train_rows long, features int")
 
@@ -136,7 +163,7 @@ def value_players(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def top_features(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return M.top_features(valuation_run(spark, sf_dir).models(), 5, spark)
+    return M.top_features(valuation_run(spark, sf_dir).regressors(), 5, spark)
 
 
 def cross_validate(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -174,7 +201,7 @@ def leakage_ablation(spark: SparkSession, sf_dir: str) -> DataFrame:
     run = valuation_run(spark, sf_dir)
     parts = []
     for drop, name in ((False, "all"), (True, "no_leak")):
-        models = {p: m for p, m in run.models(drop).items() if m.setting == "normal"}
+        models = {p: m for p, m in run.regressors(drop).items() if m.setting == "normal"}
         if not models:
             continue
         scored = M.predict_positions(models, run.features, run.cfg.prediction_floor_m)
@@ -186,7 +213,9 @@ def leakage_ablation(spark: SparkSession, sf_dir: str) -> DataFrame:
             "position", F.lit(name).alias("feature_set"), "features",
             F.col("n_eval").alias("holdout_rows"), F.col("mae").alias("holdout_mae"),
             F.col("r2").alias("holdout_r2")))
-    out = parts[0]
-    for p in parts[1:]:
+    schema = ("position string, feature_set string, features int, holdout_rows long, "
+              "holdout_mae double, holdout_r2 double")
+    out = spark.createDataFrame([], schema)
+    for p in parts:
         out = out.unionByName(p)
     return out

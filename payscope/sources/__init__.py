@@ -6,6 +6,7 @@ from payscope.sources.tables import (
     read_table,
     scan_csv,
     scan_parquet,
+    scan_seasons,
     select_present,
     table_path,
     write_csv,
@@ -13,6 +14,6 @@ from payscope.sources.tables import (
 )
 
 __all__ = [
-    "csv_ready", "land_contract_feed", "read_table", "scan_csv", "scan_parquet",
+    "csv_ready", "land_contract_feed", "read_table", "scan_csv", "scan_parquet", "scan_seasons",
     "select_present", "table_path", "write_csv", "write_parquet",
 ]

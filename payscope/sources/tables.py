@@ -34,6 +34,13 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return df
 
 
+def scan_seasons(spark: SparkSession, base_dir: str, name: str, first: int, last: int) -> DataFrame:
+    """A season-keyed feed restricted to a season window; the filter reaches
+    the Parquet scan (and prunes partitions when the table is partitioned by
+    season)."""
+    return read_table(spark, base_dir, name).filter(F.col("season").between(first, last))
+
+
 def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Load a stage table written by ``write_parquet``."""
     return spark.read.parquet(path)

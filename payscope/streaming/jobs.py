@@ -48,19 +48,29 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
-def _change_writer(out_dir: str):
+COMPACT_EVERY = 20
+
+
+def _write_changes(batch: DataFrame, out_dir: str, batch_id: int) -> None:
+    """Write one micro-batch's changed rows; a replayed batch overwrites its
+    own folder with the same rows. ``batch_id`` comes from the folder name."""
+    batch.write.mode("overwrite").parquet(os.path.join(out_dir, "changes", f"batch_id={batch_id}"))
+
+
+def _change_writer(out_dir: str, keys: Sequence[str], schema: T.StructType):
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").parquet(os.path.join(out_dir, "changes", f"batch_id={batch_id}")))
+        _write_changes(batch, out_dir, batch_id)
+        if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
+            compact(batch.sparkSession, out_dir, keys, schema, batch_id)
     return write
 
 
-def run_stream(stream: DataFrame, out_dir: str, checkpoint: str, output_mode: str = "update",
-               once: bool = True):
-    """Start the stream with its checkpoint; with ``once`` process everything
-    available now and stop."""
-    w = (stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-         .foreachBatch(_change_writer(out_dir)))
+def run_stream(stream: DataFrame, out_dir: str, checkpoint: str, keys: Sequence[str],
+               schema: T.StructType, once: bool = True):
+    """Start the stream (update mode) with its checkpoint; with ``once``
+    process everything available now and stop."""
+    w = (stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+         .foreachBatch(_change_writer(out_dir, keys, schema)))
     w = w.trigger(availableNow=True) if once else w.trigger(processingTime="1 minute")
     q = w.start()
     if once:
@@ -68,19 +78,59 @@ def run_stream(stream: DataFrame, out_dir: str, checkpoint: str, output_mode: st
     return q
 
 
-def current_rows(spark: SparkSession, out_dir: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
-    """The last written row of every key across all change batches."""
-    path = os.path.join(out_dir, "changes")
-    if not _exists(spark, path):
+def _latest_snapshot(spark: SparkSession, out_dir: str) -> int | None:
+    """The highest batch id with a completely written snapshot."""
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(os.path.join(out_dir, "snapshots"))
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(base):
+        return None
+    done = []
+    for st in fs.listStatus(base):
+        name = st.getPath().getName()
+        if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            done.append(int(name.split("=", 1)[1]))
+    return max(done) if done else None
+
+
+def current_rows(spark: SparkSession, out_dir: str, keys: Sequence[str], schema: T.StructType,
+                 upto: int | None = None) -> DataFrame:
+    """The last written row of every key: the newest snapshot plus the change
+    batches after it (the batch filter prunes whole folders)."""
+    cols = [f.name for f in schema.fields]
+    parts = []
+    snap = _latest_snapshot(spark, out_dir)
+    if snap is not None and (upto is None or snap <= upto):
+        parts.append(spark.read.parquet(os.path.join(out_dir, "snapshots", f"upto={snap}"))
+                     .select(*cols).withColumn("batch_id", F.lit(snap).cast("long")))
+    else:
+        snap = None
+    changes_path = os.path.join(out_dir, "changes")
+    if _exists(spark, changes_path):
+        ch = spark.read.parquet(changes_path)
+        if snap is not None:
+            ch = ch.filter(F.col("batch_id") > snap)
+        if upto is not None:
+            ch = ch.filter(F.col("batch_id") <= upto)
+        parts.append(ch.select(*cols, F.col("batch_id").cast("long")))
+    if not parts:
         return spark.createDataFrame([], schema)
-    changes = spark.read.parquet(path)
-    others = [f.name for f in schema.fields if f.name not in keys]
-    latest = (changes.groupBy(*keys)
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    others = [c for c in cols if c not in keys]
+    latest = (rows.groupBy(*keys)
               .agg(F.max_by(F.struct(*others), "batch_id").alias("_r"))
               .select(*keys, *[F.col(f"_r.{c}").alias(c) for c in others]))
     return latest.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
+def compact(spark: SparkSession, out_dir: str, keys: Sequence[str], schema: T.StructType,
+            upto: int) -> None:
+    """Write the current rows as of batch ``upto`` as a snapshot, so readers
+    resolve only the batches after it. Older batches are left in place."""
+    current_rows(spark, out_dir, keys, schema, upto).write.mode("overwrite").parquet(
+        os.path.join(out_dir, "snapshots", f"upto={upto}"))
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -89,7 +139,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 # Version of each job's state layout; a change of layout starts from a new
 # checkpoint instead of failing to restore an incompatible one.
-STATE_LAYOUT = {"contracts_current": 1, "latest_lines": 1, "career_totals": 2, "contract_upsert": 1}
+STATE_LAYOUT = {"contracts_current": 2, "latest_lines": 2, "career_totals": 3, "contract_upsert": 1}
 
 
 def _work_dir(spark: SparkSession, name: str, source: str) -> str:
@@ -177,7 +227,8 @@ def contracts_stream(spark: SparkSession, source: str, out_dir: str, checkpoint:
     """Maintain the current contract per player while records arrive."""
     raw = file_stream(spark, source, CONTRACTS_RAW, max_files_per_trigger)
     state = contract_state(cleaned_contract_rows(raw))
-    return run_stream(state.select(*C.CLEAN_CONTRACT_COLUMNS), out_dir, checkpoint, "update", once)
+    return run_stream(state.select(*C.CLEAN_CONTRACT_COLUMNS), out_dir, checkpoint, ["gsis_id"],
+                      CLEAN_CONTRACT_SCHEMA, once)
 
 
 CLEAN_CONTRACT_SCHEMA = T.StructType([
@@ -209,7 +260,7 @@ def latest_lines_stream(spark: SparkSession, source: str, out_dir: str, checkpoi
     latest = (lines.groupBy(*STAT_KEYS)
               .agg(F.max_by(F.struct(*others), "loaded_at").alias("_r"))
               .select(*STAT_KEYS, *[F.col(f"_r.{c}").alias(c) for c in others]))
-    return run_stream(latest, out_dir, checkpoint, "update", once)
+    return run_stream(latest, out_dir, checkpoint, list(STAT_KEYS), SEASONAL_STATS, once)
 
 
 def stats_stream_latest_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -239,16 +290,17 @@ def _career_totals_writer(out_dir: str):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
-         .parquet(os.path.join(lines_dir, "changes", f"batch_id={batch_id}")))
+        _write_changes(batch, lines_dir, batch_id)
         touched = batch.select("player_id").distinct()
         lines = current_rows(spark, lines_dir, ["player_id", "season"], SEASON_LINE_SCHEMA)
         totals = (lines.join(touched, "player_id", "left_semi").groupBy("player_id")
                   .agg(F.count(F.lit(1)).alias("seasons"),
                        F.coalesce(F.sum("games"), F.lit(0)).cast("long").alias("career_games"),
                        F.coalesce(F.sum("fp"), F.lit(0.0)).alias("career_fantasy_points")))
-        (totals.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
-         .parquet(os.path.join(out_dir, "changes", f"batch_id={batch_id}")))
+        _write_changes(totals, out_dir, batch_id)
+        if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
+            compact(spark, lines_dir, ["player_id", "season"], SEASON_LINE_SCHEMA, batch_id)
+            compact(spark, out_dir, ["player_id"], CAREER_TOTALS_SCHEMA, batch_id)
     return write
 
 

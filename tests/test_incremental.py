@@ -26,7 +26,8 @@ def _split_feed(src: str, out_dir: str, parts: int) -> list:
     return paths
 
 
-def test_contract_stream_restart_equals_batch(spark, scratch):
+def test_contract_stream_restart_equals_batch(spark, scratch, monkeypatch):
+    monkeypatch.setattr(J, "COMPACT_EVERY", 2)
     sf = os.path.join(data_root(), "sf0.001")
     staging = os.path.join(scratch, "staging")
     paths = _split_feed(os.path.join(sf, "contracts_raw.parquet"), staging, 4)
@@ -41,6 +42,7 @@ def test_contract_stream_restart_equals_batch(spark, scratch):
         os.link(p, os.path.join(source, os.path.basename(p)))
     J.contracts_stream(spark, source, out, ckpt, max_files_per_trigger=1)
     J.contracts_stream(spark, source, out, ckpt, max_files_per_trigger=1)
+    assert os.listdir(os.path.join(out, "snapshots"))
     got = J.current_rows(spark, out, ["gsis_id"], J.CLEAN_CONTRACT_SCHEMA)
     expected = C.clean_contracts(read_table(spark, sf, "contracts_raw")).toPandas()
     assert_same(got, expected, ["gsis_id"])
