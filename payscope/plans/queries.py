@@ -7,6 +7,9 @@ returns a lazy DataFrame; the caller decides when to run it.
 
 from __future__ import annotations
 
+import os
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 
 from payscope.config import DEFAULT_CONFIG
@@ -18,26 +21,52 @@ from payscope.sources import land_contract_feed as land_feed
 from payscope.sources import read_table, table_path
 
 
-def _feeds(spark: SparkSession, sf_dir: str):
-    return (read_table(spark, sf_dir, "seasonal_stats"), read_table(spark, sf_dir, "rosters"),
-            read_table(spark, sf_dir, "contracts_raw"))
+FEEDS = ("seasonal_stats", "rosters", "contracts_raw")
+
+# Lazy stage plans already built in this session, by input folder. Building
+# and analyzing the wide stage plans costs seconds of driver time; the plans
+# hold no data, and the key includes the feeds' modification times, so a
+# changed feed gets a fresh plan (and a fresh file listing).
+_PLANS: dict = {}
+_PLANS_LOCK = threading.RLock()
+
+
+def _feeds_stamp(spark: SparkSession, sf_dir: str) -> tuple:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    stamp = []
+    for name in FEEDS:
+        p = jvm.org.apache.hadoop.fs.Path(table_path(sf_dir, name))
+        fs = p.getFileSystem(conf)
+        stamp.append(fs.getFileStatus(p).getModificationTime() if fs.exists(p) else None)
+    return tuple(stamp)
+
+
+def _plan(spark: SparkSession, sf_dir: str, name: str, build) -> DataFrame:
+    key = (spark.sparkContext.applicationId, os.path.abspath(sf_dir), name, _feeds_stamp(spark, sf_dir))
+    with _PLANS_LOCK:
+        if key not in _PLANS:
+            _PLANS[key] = build()
+        return _PLANS[key]
 
 
 def contracts_table(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return stages.clean_contracts(read_table(spark, sf_dir, "contracts_raw"))
+    return _plan(spark, sf_dir, "contracts_clean", lambda: stages.clean_contracts(
+        read_table(spark, sf_dir, "contracts_raw")))
 
 
 def player_stats_table(spark: SparkSession, sf_dir: str) -> DataFrame:
-    st, ro, _ = _feeds(spark, sf_dir)
-    return stages.build_player_stats(st, ro)
+    return _plan(spark, sf_dir, "player_stats", lambda: stages.build_player_stats(
+        read_table(spark, sf_dir, "seasonal_stats"), read_table(spark, sf_dir, "rosters")))
 
 
 def player_table(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return stages.build_player_table(player_stats_table(spark, sf_dir), contracts_table(spark, sf_dir))
+    return _plan(spark, sf_dir, "player_table", lambda: stages.build_player_table(
+        player_stats_table(spark, sf_dir), contracts_table(spark, sf_dir)))
 
 
 def features_table(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return stages.build_features(player_table(spark, sf_dir))
+    return _plan(spark, sf_dir, "features", lambda: stages.build_features(player_table(spark, sf_dir)))
 
 
 # --- contract feed -------------------------------------------------------------

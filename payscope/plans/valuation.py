@@ -19,6 +19,7 @@ from payscope.config import DEFAULT_CONFIG, ValuationConfig
 from payscope.operators import analytics as A
 from payscope.operators import models as M
 from payscope.plans import stages
+from payscope.plans.queries import features_table
 from payscope.sources import read_table, write_csv, write_parquet
 from payscope.session import checkpoint_dir, cut_lineage, folder_key as _folder_key
 
@@ -101,8 +102,12 @@ def valuation_run(spark: SparkSession, sf_dir: str, cfg: ValuationConfig = DEFAU
     key = (spark.sparkContext.applicationId, os.path.abspath(sf_dir), repr(cfg))
     with _RUNS_LOCK:
         if key not in _RUNS:
-            st, ro, cr = (read_table(spark, sf_dir, t) for t in ("seasonal_stats", "rosters", "contracts_raw"))
-            _RUNS[key] = ValuationRun(stages.features_from_feeds(st, ro, cr, cfg), cfg)
+            if cfg == DEFAULT_CONFIG:
+                features = features_table(spark, sf_dir)
+            else:
+                st, ro, cr = (read_table(spark, sf_dir, t) for t in ("seasonal_stats", "rosters", "contracts_raw"))
+                features = stages.features_from_feeds(st, ro, cr, cfg)
+            _RUNS[key] = ValuationRun(features, cfg)
         return _RUNS[key]
 
 
@@ -130,13 +135,11 @@ def run_valuation(features: DataFrame, out_dir: str, cfg: ValuationConfig = DEFA
 # --- named queries ----------------------------------------------------------------
 
 def feature_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
-    st, ro, cr = (read_table(spark, sf_dir, t) for t in ("seasonal_stats", "rosters", "contracts_raw"))
-    return M.feature_matrix(stages.features_from_feeds(st, ro, cr))
+    return M.feature_matrix(features_table(spark, sf_dir))
 
 
 def standardize_cluster_features(spark: SparkSession, sf_dir: str) -> DataFrame:
-    st, ro, cr = (read_table(spark, sf_dir, t) for t in ("seasonal_stats", "rosters", "contracts_raw"))
-    return M.standardize_cluster_features(stages.features_from_feeds(st, ro, cr))
+    return M.standardize_cluster_features(features_table(spark, sf_dir))
 
 
 def holdout_split(spark: SparkSession, sf_dir: str) -> DataFrame:
