@@ -117,7 +117,7 @@ def holdout_split(features: DataFrame, cfg: ValuationConfig = DEFAULT_CONFIG) ->
     df = features.select("player_id", "position", h.alias("_h"))
     cut = df.groupBy("position").agg(
         F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_h", cfg.holdout_share, 1_000_000).alias("_cut"))
+        F.percentile_approx("_h", cfg.holdout_share, 100_000).alias("_cut"))
     j = df.join(F.broadcast(cut), "position")
     hold = (F.col("_n") >= cfg.min_rows_for_holdout) & (F.col("_h") <= F.col("_cut"))
     return j.select("player_id", "position", hold.alias("is_holdout"))
