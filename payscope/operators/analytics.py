@@ -191,6 +191,17 @@ def draft_round_value(df: DataFrame) -> DataFrame:
                           ["position", "draft_round"])
 
 
+def rookie_deal_surplus(df: DataFrame) -> DataFrame:
+    """Value teams get from rookie-scale deals, which the market boards leave
+    out: per team (a missing team is its own group), the rookie-scale players,
+    their total actual and predicted pay ($M), the surplus (predicted minus
+    actual) and the mean gap."""
+    return (df.filter(F.col("is_rookie_deal") == 1).groupBy("team")
+            .agg(F.count(F.lit(1)).alias("players"), F.sum("apy_m").alias("total_apy_m"),
+                 F.sum("predicted_apy_m").alias("total_predicted_m"),
+                 F.sum("delta_m").alias("surplus_m"), F.avg("delta_m").alias("avg_delta")))
+
+
 def guarantee_band(share: Column) -> Column:
     return (F.when(share < 0.25, "low").when(share < 0.5, "mid")
             .when(share < 0.75, "high").when(share >= 0.75, "top"))

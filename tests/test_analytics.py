@@ -82,3 +82,11 @@ def test_regression_metrics_definitions(spark):
     got = {r.position: r for r in M.regression_metrics(df, "y", "p", "h", 15).collect()}
     assert got["QB"].eval_set == "holdout" and got["QB"].n_eval == 4 and got["QB"].mae == pytest.approx(1.0)
     assert got["TE"].eval_set == "training" and got["TE"].r2 is None
+
+
+def test_rookie_deal_surplus_sums_only_rookie_scale_rows(spark):
+    df = val(spark, [("1", "A", "WR", 2.0), ("2", "B", "WR", -1.0), ("3", "C", "QB", 5.0)])
+    df = df.withColumn("is_rookie_deal", F.when(F.col("player_id") == "3", 0).otherwise(1))
+    row = A.rookie_deal_surplus(df).collect()[0]
+    assert (row.team, row.players, row.surplus_m) == ("AAA", 2, pytest.approx(1.0))
+    assert row.total_predicted_m - row.total_apy_m == pytest.approx(1.0)
