@@ -41,3 +41,17 @@ def test_player_rollup_is_one_aggregation_per_player(spark):
     ps = Q.player_stats_table(spark, sf)
     text = plan_text(stages.player_rollup(ps))
     assert text.count("Exchange hashpartitioning(player_id") <= 3
+
+
+def test_per_group_boards_cut_groups_before_the_shuffle(spark):
+    from pyspark.sql import functions as F
+    from payscope.operators import analytics as A
+
+    rows = [(str(i), f"P{i}", ("QB", "RB", "WR", "TE")[i % 4], "A1", "AAA", 27.0, 16, float(i % 9 - 4))
+            for i in range(200)]
+    df = spark.createDataFrame(rows, "player_id string, player_name string, position string, "
+                                     "archetype string, team string, age double, games int, delta_m double")
+    df = df.withColumns({"apy_m": F.lit(10.0), "predicted_apy_m": F.lit(10.0) + F.col("delta_m"),
+                         "guarantee_pct": F.lit(0.5)}).repartition(4)
+    text = plan_text(A.position_leaderboards(df, 10))
+    assert "WindowGroupLimit" in text
