@@ -36,8 +36,6 @@ from payscope.session import cut_lineage
 from payscope.sources.tables import read_table
 
 RARITY_BUCKETS = 1 << 20
-#: Rare shingles that a set must share with a group's union before the group is opened.
-NEEDED_MATCHES = 3
 #: Sets of one group whose shingles are stored and opened together.
 GROUP_SETS = 64
 
@@ -52,13 +50,19 @@ class ShingleSets:
         """The least overlap of a set of ``n`` shingles with any set it links with."""
         return -(-self.percent * n // 100)
 
+    @staticmethod
+    def _extra(n: int) -> int:
+        return max(3, n // 16)
+
     def prefix(self, shingles: np.ndarray) -> np.ndarray:
         """The rarest shingles; linked sets share ``matches`` of them or more."""
         n = len(shingles)
-        return shingles[:n - self.needed(n) + NEEDED_MATCHES]
+        return shingles[:n - self.needed(n) + self._extra(n)]
 
     def matches(self, n: int) -> int:
-        return min(NEEDED_MATCHES, self.needed(n))
+        """Shared shingles to expect in the prefixes of a set of ``n`` and of
+        the smallest set it can link with."""
+        return min(self._extra(self.needed(n)), self.needed(n))
 
     def of(self, texts: pa.Array) -> list[np.ndarray]:
         words = hashed_words(texts, fold_case=True)
@@ -119,7 +123,8 @@ def similar_groups(docs: DataFrame, shingle_words: int = 4, percent: int = 85) -
                 yield _candidate_rows(part, sets, shared.value, seen)
 
     rows = cut_lineage(texts.mapInArrow(
-        candidates, "doc_id long, set_id long, n long, home long, rare array<long>, shingles array<long>"))
+        candidates, "doc_id long, set_id long, n long, matches long, home long,"
+        " rare array<long>, shingles array<long>"))
     sets = rows.filter("shingles is not null").dropDuplicates(["set_id"]).drop("doc_id")
     roots = _linked_roots(cut_lineage(sets), percent)
     members = rows.select("doc_id", "set_id", F.col("n").alias("n_shingles")).join(
@@ -148,9 +153,10 @@ def _candidate_rows(part: pa.RecordBatch, sets: ShingleSets, shared: np.ndarray,
         shingles.append(x.view(np.int64) if keep else None)
     longs = pa.list_(pa.int64())
     return pa.record_batch(
-        [part.column("doc_id"), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(homes, pa.int64()),
+        [part.column("doc_id"), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()),
+         pa.array(map(sets.matches, sizes), pa.int64()), pa.array(homes, pa.int64()),
          pa.array(rare, longs), pa.array(shingles, longs)],
-        names=["doc_id", "set_id", "n", "home", "rare", "shingles"])
+        names=["doc_id", "set_id", "n", "matches", "home", "rare", "shingles"])
 
 
 def _links(a: Column, b: Column, percent: int) -> Column:
@@ -162,9 +168,11 @@ def _linked_roots(sets: DataFrame, percent: int) -> DataFrame:
     """``set_id`` and ``root`` of every set that may have links."""
     pivots = (sets.groupBy("home").agg(F.min("set_id").alias("pivot"), F.max("set_id").alias("other"))
               .filter("pivot <> other").select("home", "pivot"))
-    leaders = sets.select(F.col("set_id").alias("pivot"), F.col("shingles").alias("leader"))
-    linked = (sets.join(pivots, "home").filter("set_id <> pivot").join(leaders, "pivot")
-              .filter(_links(F.col("shingles"), F.col("leader"), percent)).select("set_id", "pivot"))
+    contents = sets.select("set_id", "shingles")
+    linked = (sets.select("set_id", "home").join(pivots, "home").filter("set_id <> pivot")
+              .join(contents, "set_id").alias("a")
+              .join(contents.alias("b"), F.col("a.pivot") == F.col("b.set_id"))
+              .filter(_links(F.col("a.shingles"), F.col("b.shingles"), percent)).select("a.set_id", "a.pivot"))
     around = sets.select("set_id").join(linked, "set_id", "left").select(
         "set_id", F.coalesce("pivot", "set_id").alias("pivot"))
     sizes = around.groupBy("pivot").agg(F.count("set_id").alias("members"))
@@ -179,19 +187,19 @@ def _linked_roots(sets: DataFrame, percent: int) -> DataFrame:
 def _links_across(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs of pivots (``a``, ``b``) whose groups have members that link."""
     needed = F.ceil(F.col("n") * percent / 100)
-    rare = groups.join(sets.select("set_id", "n", F.explode("rare").alias("shingle")), "set_id")
+    rare = groups.join(sets.select("set_id", "n", "matches", F.explode("rare").alias("shingle")), "set_id")
     matrix = rare.groupBy("shingle", F.col("pivot").alias("g_pivot"), F.col("chunk").alias("g_chunk"),
                           F.col("members").alias("g_members")).agg(
         F.min("n").alias("least"), F.max("n").alias("most"))
     opened = (rare.join(matrix, "shingle")
               .filter("g_members > members or g_members = members and g_pivot > pivot")
               .filter((F.col("most") >= needed) & (F.col("n") >= F.ceil(F.col("least") * percent / 100)))
-              .groupBy("set_id", "pivot", "n", "g_pivot", "g_chunk").agg(F.count("shingle").alias("overlap"))
-              .filter(F.col("overlap") >= F.least(F.lit(NEEDED_MATCHES), needed)))
+              .groupBy("set_id", "pivot", "matches", "g_pivot", "g_chunk").agg(F.count("shingle").alias("overlap"))
+              .filter("overlap >= matches"))
     contents = groups.join(sets.select("set_id", "shingles"), "set_id").groupBy(
         F.col("pivot").alias("g_pivot"), F.col("chunk").alias("g_chunk")).agg(
         F.collect_list("shingles").alias("sets"))
-    return (opened.drop("n").join(sets.select("set_id", "shingles"), "set_id").join(contents, ["g_pivot", "g_chunk"])
+    return (opened.select("set_id", "pivot", "g_pivot", "g_chunk").join(sets.select("set_id", "shingles"), "set_id").join(contents, ["g_pivot", "g_chunk"])
             .filter(F.exists("sets", lambda other: _links(F.col("shingles"), other, percent)))
             .select(F.col("pivot").alias("a"), F.col("g_pivot").alias("b")).distinct())
 
