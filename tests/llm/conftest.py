@@ -21,3 +21,8 @@ def tables():
     if not root:
         pytest.skip("TEST_DATA_DIR is not set")
     return os.path.join(root, "sf0.001")
+
+
+@pytest.fixture
+def scratch(tmp_path):
+    return str(tmp_path)
