@@ -31,7 +31,8 @@ SEQUENCE_TOKENS = 2048
 OPEN_SEQUENCES = 512
 END_TOKEN = 0
 VOCABULARY = "word_bpe_49k.json"
-_REMEMBERED_WORDS, _REMEMBERED_BYTES = 500_000, 48
+SEPARATOR = b"0"
+_REMEMBERED_WORDS, _REMEMBERED_BYTES = 800_000, 48
 _LOADED: dict[int, "WordTokenizer"] = {}
 
 
@@ -52,16 +53,28 @@ class WordTokenizer:
             _LOADED[key] = cls(definition)
         return _LOADED[key]
 
-    def _encoded(self, words: list[bytes]) -> list[bytes]:
-        found = self._tokenizer.encode_batch([w.decode() for w in words], add_special_tokens=False)
-        return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, dtype="<u4") for x in
+                self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encoded(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """Ids of single words. A call per word would cost more than the
+        encoding, so they go in as one text, set apart by a digit, which is
+        always one token. Words with that digit are encoded on their own."""
+        plain = [w for w in words if SEPARATOR not in w]
+        ids = self._ids([f" {SEPARATOR.decode()} ".join(w.decode() for w in plain)])[0]
+        cuts = np.flatnonzero(ids == self._ids([SEPARATOR.decode()])[0][0]) * 4
+        data = ids.tobytes()
+        found = {w: data[i:j] for w, i, j in zip(plain, [0, *(cuts + 4).tolist()], [*cuts.tolist(), len(data)])}
+        rest = [w for w in words if SEPARATOR in w]
+        return found | {w: x.tobytes() for w, x in zip(rest, self._ids([w.decode() for w in rest]))}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [t.encode().split() for t in texts]
         if len(self._known) > _REMEMBERED_WORDS:
             self._known.clear()
         new = list(set().union(*split).difference(self._known))
-        self._known.update(zip(new, self._encoded(new)))
+        self._known.update(self._encoded(new))
         texts = [b"".join([self._known[w] for w in words]) for words in split]
         for word in new:
             if len(word) > _REMEMBERED_BYTES:
