@@ -9,8 +9,9 @@ index finds all of them. The exact similarity of the five-word shingles, each
 weighted by how often it occurs, decides.
 
 Windows are laid only where a document has a shingle of some item, at the
-places where that shingle would lie in an item of that length. A window that
-reaches the threshold has such a shingle, so none is missed.
+places where that shingle would lie in an item of that length. In a window that
+reaches the threshold at most one shingle in nine is foreign, so looking at every
+fourth shingle of a document (at every one, for items of fewer than four) finds it.
 
 Everything is a column expression or a join. The items' shingles are broadcast
 only while there are few of them. Defined results: words are compared without
@@ -29,6 +30,7 @@ from payscope.sources.tables import read_table
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 RADIUS = 15
+STEP = 4
 #: Rows of the items' tables up to which they are sent to every task.
 BROADCAST_ROWS = 500_000
 _BLOCKS = range(8)
@@ -40,10 +42,11 @@ def words_of(text: Column) -> Column:
     return F.filter(words, lambda w: w != "")
 
 
-def shingles_of(words: Column, size: int = SHINGLE_WORDS) -> Column:
-    """Hashes of all runs of ``size`` words; of the whole sequence if it is shorter."""
+def shingles_of(words: Column, size: int = SHINGLE_WORDS, step: int = 1) -> Column:
+    """Hashes of runs of ``size`` words, from every ``step``-th word on; of the
+    whole sequence if it is shorter."""
     last = F.greatest(F.size(words) - size, F.lit(0))
-    runs = F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(F.slice(words, i + 1, size)))
+    runs = F.transform(F.sequence(F.lit(0), last, F.lit(step)), lambda i: F.xxhash64(F.slice(words, i + 1, size)))
     return F.when(F.size(words) > 0, runs).otherwise(F.array().cast("array<bigint>"))
 
 
@@ -81,7 +84,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILA
         .withColumn("n_words", F.size("words")).filter("n_words > 0")
         .select("item_id", "n_words", shingles_of(F.col("words")).alias("item_shingles"),
                 fingerprint(F.col("words")).alias("item_print")))
-    n_items, n_shingles = items.agg(F.count("*"), F.coalesce(F.sum(F.size("item_shingles")), F.lit(0))).first()
+    n_items, n_shingles, fewest = items.agg(
+        F.count("*"), F.coalesce(F.sum(F.size("item_shingles")), F.lit(0)), F.min(F.size("item_shingles"))).first()
+    step = STEP if fewest and fewest >= STEP and similarity >= SIMILARITY else 1
     places = items.select(F.least("n_words", F.lit(SHINGLE_WORDS)).alias("size"), "n_words",
                           F.posexplode("item_shingles").alias("place", "shingle")).distinct()
     sizes = [r.size for r in places.select("size").distinct().collect()]
@@ -91,9 +96,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILA
         """Windows around the shingles that documents share with items."""
         known = places.filter(F.col("size") == size).drop("size")
         hits = rows.filter(F.size("words") >= size).select(
-            "doc_id", "words", F.posexplode(shingles_of(F.col("words"), size)).alias("at", "shingle"))
+            "doc_id", "words", F.posexplode(shingles_of(F.col("words"), size, step)).alias("nth", "shingle"))
         return (hits.join(_sent(known, n_shingles), "shingle")
-                .withColumn("start", F.greatest(F.col("at") - F.col("place"), F.lit(0)))
+                .withColumn("start", F.greatest(F.col("nth") * step - F.col("place"), F.lit(0)))
                 .select("doc_id", "n_words", "start", F.slice("words", F.col("start") + 1, F.col("n_words")).alias("window")))
 
     if not sizes:

@@ -4,6 +4,8 @@ import os
 import random
 from collections import Counter
 
+import pytest
+
 from payscope.llm.benchmark_leaks import find_leaks
 
 DOCS, ITEMS = "doc_id long, text string, item_id string, n_words long", "item_id long, text string, start string"
@@ -28,10 +30,11 @@ def expected(docs, items, least=0.8):
     return found
 
 
-def test_planted_items(spark):
+@pytest.mark.parametrize("lengths", [[3, 5, 12, 30, 31, 60, 90], [12, 14, 30, 31, 60, 90]])
+def test_planted_items(spark, lengths):
     rng = random.Random(11)
     # Made-up items and documents: items pasted whole, cut short at an end, or with words changed.
-    items = [(i, " ".join(f"q{rng.randrange(300)}" for _ in range(n))) for i, n in enumerate([3, 5, 12, 30, 31, 60, 90])]
+    items = [(i, " ".join(f"q{rng.randrange(300)}" for _ in range(n))) for i, n in enumerate(lengths)]
     docs = []
     for i in range(200):
         words = rng.choice(items)[1].split()
