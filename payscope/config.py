@@ -159,7 +159,7 @@ MAX_CLUSTERS = 4
 MIN_CLUSTERS = 2
 ROWS_PER_CLUSTER = 8
 KMEANS_STARTS = 10
-KMEANS_MAX_ITER = 100
+KMEANS_MAX_ITER = 1000  # runs stop earlier, once no center moves
 
 SEED = 42
 HOLDOUT_SHARE = 0.2

@@ -108,18 +108,19 @@ def _ordered_window(part, order):
 
 def holdout_split(features: DataFrame, cfg: ValuationConfig = DEFAULT_CONFIG) -> DataFrame:
     """About ``holdout_share`` of each position with at least
-    ``min_rows_for_holdout`` rows is held out. Each player gets a hash of the
-    seed and its id alone; a position's holdout is the players whose hash is
-    at or below the position's ``holdout_share`` quantile of hashes, taken
-    from a quantile sketch (a ``groupBy`` aggregation, exact for small groups).
-    The split does not depend on row order or partitioning."""
-    h = F.xxhash64(F.lit(cfg.seed), F.col("player_id"))
-    df = features.select("player_id", "position", h.alias("_h"))
-    cut = df.groupBy("position").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_h", cfg.holdout_share, 100_000).alias("_cut"))
-    j = df.join(F.broadcast(cut), "position")
-    hold = (F.col("_n") >= cfg.min_rows_for_holdout) & (F.col("_h") <= F.col("_cut"))
+    ``min_rows_for_holdout`` rows is held out. A hash of the seed and the id
+    alone puts each player in one of 65,536 buckets; the holdout is the first
+    buckets that together reach the share. Bucket counts are exact at any size,
+    so the split does not depend on row order or partitioning."""
+    bucket = F.shiftrightunsigned(F.xxhash64(F.lit(cfg.seed), F.col("player_id")), 48)
+    df = features.select("player_id", "position", bucket.alias("_bucket"))
+    up_to = Window.partitionBy("position").orderBy("_bucket")
+    reached = (df.groupBy("position", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+               .withColumns({"_so_far": F.sum("_n").over(up_to), "_rows": F.sum("_n").over(Window.partitionBy("position"))}))
+    cut = reached.filter(F.col("_so_far") >= cfg.holdout_share * F.col("_rows")).groupBy("position", "_rows").agg(
+        F.min("_bucket").alias("_cut"))
+    j = df.join(F.broadcast(cut), df.position.eqNullSafe(cut.position)).drop(cut.position)
+    hold = (F.col("_rows") >= cfg.min_rows_for_holdout) & (F.col("_bucket") <= F.col("_cut"))
     return j.select("player_id", "position", hold.alias("is_holdout"))
 
 

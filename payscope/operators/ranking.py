@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from payscope.session import cut_lineage
+
 
 def ranked(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Column],
            name: str = "rank", method: str = "row_number", partitions: int | None = None) -> DataFrame:
@@ -28,7 +30,8 @@ def ranked(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Column
     group_cols = list(group_cols)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = df.repartitionByRange(n, *[F.col(c) for c in group_cols], *order_cols)
-    spread = spread.withColumn("_part", F.spark_partition_id())
+    # Stored once: two reads of an unstored range shuffle may cut the ranges at different places.
+    spread = cut_lineage(spread.withColumn("_part", F.spark_partition_id()))
     local_w = Window.partitionBy("_part", *group_cols).orderBy(*order_cols)
     fn = F.row_number() if method == "row_number" else F.rank()
     local = spread.withColumn("_local", fn.over(local_w))

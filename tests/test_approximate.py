@@ -6,7 +6,7 @@ import os
 import pytest
 
 from compare import duck
-from conftest import data_root
+from sample_tables import data_root
 from payscope.plans import queries as Q
 from payscope.plans.reference_sql import CONTRACTS_CLEAN_SQL
 

@@ -5,7 +5,7 @@ import os
 import pyarrow.parquet as pq
 
 from compare import assert_same
-from conftest import data_root
+from sample_tables import data_root
 from payscope.operators import contracts as C
 from payscope.plans import refresh as RF
 from payscope.sources import read_table

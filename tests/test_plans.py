@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from conftest import data_root
+from sample_tables import data_root
 from payscope.plans import queries as Q
 from payscope.plans import stages
 

@@ -5,7 +5,7 @@ import os
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from conftest import data_root
+from sample_tables import data_root
 from payscope.operators import contracts as C
 from payscope.plans import stages
 from payscope.sources import read_table

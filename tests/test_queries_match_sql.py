@@ -5,7 +5,7 @@ import os
 import pytest
 
 from compare import assert_same, duck
-from conftest import data_root
+from sample_tables import data_root
 from payscope.plans import queries as Q
 from payscope.plans import reference_sql as R
 

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from conftest import data_root
+from sample_tables import data_root
 from payscope.sources import land_contract_feed, read_table, scan_csv
 
 
