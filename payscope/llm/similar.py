@@ -6,12 +6,16 @@ exact and never lists all pairs of a group:
 
 1. Shingles are ordered from rare to common by how often their rarest word
    occurs. Sets that reach the threshold share some of their few rarest
-   shingles, so only documents whose rare shingles occur elsewhere go on.
+   shingles, so only documents whose rare shingles occur elsewhere go on; of
+   those, only sets that have enough shingles in common with all others together.
 2. Similar sets are partitioned into groups around a pivot: sets with the same
-   smallest hash are compared with one of them and join it if they link.
+   smallest common hash are compared with the one that has the fewest shingles
+   of its own, and join it if they link. Within a group, sets of equal size and
+   equally many own shingles lie together.
 3. A token-group matrix holds, for each rare shingle, the groups whose union
    has it. A set's overlap with a union bounds its similarity to every member,
-   so it opens only the groups of other pivots where that overlap suffices.
+   and shingles that no other set has bound it further. So a set opens only
+   those groups of other pivots where both bounds suffice.
 4. The links found there connect the groups.
 
 Exact copies are one set throughout. Defined results: a text without words (or
@@ -43,7 +47,7 @@ GROUP_SETS = 64
 class ShingleSets:
     """Turns texts into sorted arrays of distinct shingles, the rarest first."""
 
-    def __init__(self, size: int, percent: int, rarity: np.ndarray):
+    def __init__(self, size: int, percent: int, rarity: np.ndarray | None = None):
         self.size, self.percent, self.rarity = size, percent, rarity
 
     def needed(self, n: int) -> int:
@@ -54,10 +58,10 @@ class ShingleSets:
     def _extra(n: int) -> int:
         return max(3, n // 16)
 
-    def prefix(self, shingles: np.ndarray) -> np.ndarray:
-        """The rarest shingles; linked sets share ``matches`` of them or more."""
-        n = len(shingles)
-        return shingles[:n - self.needed(n) + self._extra(n)]
+    def prefix(self, shingles: np.ndarray, n: int) -> np.ndarray:
+        """The rarest of those shingles of a set of ``n`` that can be shared;
+        linked sets have ``matches`` of them or more in common."""
+        return shingles[:len(shingles) - self.needed(n) + self._extra(n)]
 
     def matches(self, n: int) -> int:
         """Shared shingles to expect in the prefixes of a set of ``n`` and of
@@ -111,7 +115,7 @@ def similar_groups(docs: DataFrame, shingle_words: int = 4, percent: int = 85) -
         sets = ShingleSets(shingle_words, percent, rarity.value)
         for batch in batches:
             for part in text_chunks(batch):
-                h, n = counted(np.concatenate([mix(sets.prefix(x)) for x in sets.of(part.column("text"))]))
+                h, n = counted(np.concatenate([mix(sets.prefix(x, len(x))) for x in sets.of(part.column("text"))]))
                 yield pa.record_batch([h.view(np.int64), n], names=["h", "n"])
 
     shared = sc.broadcast(repeated_hash_filter(texts.select("text").mapInArrow(prefix_counts, "h long, n long")))
@@ -122,11 +126,9 @@ def similar_groups(docs: DataFrame, shingle_words: int = 4, percent: int = 85) -
             for part in text_chunks(batch):
                 yield _candidate_rows(part, sets, shared.value, seen)
 
-    rows = cut_lineage(texts.mapInArrow(
-        candidates, "doc_id long, set_id long, n long, matches long, home long,"
-        " rare array<long>, shingles array<long>"))
-    sets = rows.filter("shingles is not null").dropDuplicates(["set_id"]).drop("doc_id")
-    roots = _linked_roots(cut_lineage(sets), percent)
+    rows = cut_lineage(texts.mapInArrow(candidates, "doc_id long, set_id long, n long, shingles array<long>"))
+    sets = cut_lineage(rows.filter("shingles is not null").select("set_id", "shingles").dropDuplicates(["set_id"]))
+    roots = _linked_roots(_with_possible_partners(sets, ShingleSets(shingle_words, percent)), percent)
     members = rows.select("doc_id", "set_id", F.col("n").alias("n_shingles")).join(
         roots, "set_id", "left").withColumn("group", F.coalesce("root", "set_id"))
     smallest = members.filter("group is not null").groupBy("group").agg(F.min("doc_id").alias("first"))
@@ -136,27 +138,56 @@ def similar_groups(docs: DataFrame, shingle_words: int = 4, percent: int = 85) -
 
 def _candidate_rows(part: pa.RecordBatch, sets: ShingleSets, shared: np.ndarray, seen: set) -> pa.RecordBatch:
     """A row per document; sets that may have a link carry their shingles, once in a task."""
-    ids, sizes, homes, rare, shingles = [], [], [], [], []
+    ids, sizes, shingles = [], [], []
     for x in sets.of(part.column("text")):
         n = len(x)
-        hashes = mix(x)
-        set_id = int(hashes.sum(dtype=np.uint64).view(np.int64)) if n else None
-        prefix = sets.prefix(x)
-        found = prefix[is_repeated(shared, hashes[:len(prefix)])]
-        keep = n and set_id not in seen and len(found) >= sets.matches(n)
+        set_id = int(mix(x).sum(dtype=np.uint64).view(np.int64)) if n else None
+        keep = (n and set_id not in seen
+                and is_repeated(shared, mix(sets.prefix(x, n))).sum() >= sets.matches(n))
         if keep:
             seen.add(set_id)
         ids.append(set_id)
         sizes.append(n)
-        homes.append(int(hashes.min().view(np.int64)) if n else None)
-        rare.append(found.view(np.int64) if keep else None)
         shingles.append(x.view(np.int64) if keep else None)
-    longs = pa.list_(pa.int64())
     return pa.record_batch(
         [part.column("doc_id"), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()),
-         pa.array(map(sets.matches, sizes), pa.int64()), pa.array(homes, pa.int64()),
-         pa.array(rare, longs), pa.array(shingles, longs)],
-        names=["doc_id", "set_id", "n", "matches", "home", "rare", "shingles"])
+         pa.array(shingles, pa.list_(pa.int64()))], names=["doc_id", "set_id", "n", "shingles"])
+
+
+def _with_possible_partners(sets: DataFrame, rules: ShingleSets) -> DataFrame:
+    """The sets with enough shingles that other sets have too.
+
+    Adds the size ``n``, the number ``own`` of shingles no other set has, the
+    smallest hash ``home`` and the rarest (``rare``) of the others, and how many
+    of those a linked set shares (``matches``).
+    """
+
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            h, n = counted(mix(batch.column("shingles").flatten().to_numpy().view(np.uint64)))
+            yield pa.record_batch([h.view(np.int64), n], names=["h", "n"])
+
+    shared = sets.sparkSession.sparkContext.broadcast(
+        repeated_hash_filter(sets.select("shingles").mapInArrow(counts, "h long, n long")))
+
+    def partnered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for set_id, shingles in zip(batch.column("set_id").to_pylist(), batch.column("shingles")):
+                x = shingles.values.to_numpy()
+                hashes = mix(x.view(np.uint64))
+                repeated = is_repeated(shared.value, hashes)
+                n, common = len(x), int(repeated.sum())
+                if common >= rules.needed(n):
+                    found.append((set_id, n, n - common, rules.matches(n), int(hashes[repeated].min().view(np.int64)),
+                                  rules.prefix(x[repeated], n), x))
+            yield pa.record_batch([pa.array(column, kind) for column, kind in zip(zip(*found), kinds)]
+                                  if found else [pa.array([], kind) for kind in kinds], names=names)
+
+    names = ["set_id", "n", "own", "matches", "home", "rare", "shingles"]
+    kinds = [pa.int64()] * 5 + [pa.list_(pa.int64())] * 2
+    return cut_lineage(sets.mapInArrow(
+        partnered, "set_id long, n long, own long, matches long, home long, rare array<long>, shingles array<long>"))
 
 
 def _links(a: Column, b: Column, percent: int) -> Column:
@@ -166,17 +197,16 @@ def _links(a: Column, b: Column, percent: int) -> Column:
 
 def _linked_roots(sets: DataFrame, percent: int) -> DataFrame:
     """``set_id`` and ``root`` of every set that may have links."""
-    pivots = (sets.groupBy("home").agg(F.min("set_id").alias("pivot"), F.max("set_id").alias("other"))
-              .filter("pivot <> other").select("home", "pivot"))
+    pivots = (sets.groupBy("home").agg(F.min(F.struct("own", "set_id")).alias("first"), F.count("*").alias("members"))
+              .filter("members > 1").select("home", F.col("first.set_id").alias("pivot")))
     contents = sets.select("set_id", "shingles")
-    linked = (sets.select("set_id", "home").join(pivots, "home").filter("set_id <> pivot")
-              .join(contents, "set_id").alias("a")
+    linked = (sets.select("set_id", "home", "shingles").join(pivots, "home").filter("set_id <> pivot").alias("a")
               .join(contents.alias("b"), F.col("a.pivot") == F.col("b.set_id"))
               .filter(_links(F.col("a.shingles"), F.col("b.shingles"), percent)).select("a.set_id", "a.pivot"))
-    around = sets.select("set_id").join(linked, "set_id", "left").select(
-        "set_id", F.coalesce("pivot", "set_id").alias("pivot"))
-    sizes = around.groupBy("pivot").agg(F.count("set_id").alias("members"))
-    groups = cut_lineage(around.join(sizes, "pivot").withColumn(
+    around = sets.select("set_id", "n", "own").join(linked, "set_id", "left").withColumn(
+        "pivot", F.coalesce("pivot", "set_id"))
+    sizes = around.groupBy("pivot", "n", "own").agg(F.count("set_id").alias("members"))
+    groups = cut_lineage(around.join(sizes, ["pivot", "n", "own"]).withColumn(
         "chunk", F.expr(f"pmod(set_id, ceil(members / {GROUP_SETS}))")))
     across = connected_components(_links_across(sets, groups, percent))
     return (groups.select("set_id", "pivot")
@@ -186,20 +216,19 @@ def _linked_roots(sets: DataFrame, percent: int) -> DataFrame:
 
 def _links_across(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs of pivots (``a``, ``b``) whose groups have members that link."""
-    needed = F.ceil(F.col("n") * percent / 100)
-    rare = groups.join(sets.select("set_id", "n", "matches", F.explode("rare").alias("shingle")), "set_id")
-    matrix = rare.groupBy("shingle", F.col("pivot").alias("g_pivot"), F.col("chunk").alias("g_chunk"),
-                          F.col("members").alias("g_members")).agg(
-        F.min("n").alias("least"), F.max("n").alias("most"))
+    key = ["pivot", "n", "own", "members", "chunk"]
+    group_key = [F.col(k).alias(f"g_{k}") for k in key]
+    rare = groups.join(sets.select("set_id", "matches", F.explode("rare").alias("shingle")), "set_id")
+    matrix = rare.select("shingle", *group_key).distinct()
+    most = F.least(F.col("n") - F.col("own"), F.col("g_n") - F.col("g_own"))
     opened = (rare.join(matrix, "shingle")
-              .filter("g_members > members or g_members = members and g_pivot > pivot")
-              .filter((F.col("most") >= needed) & (F.col("n") >= F.ceil(F.col("least") * percent / 100)))
-              .groupBy("set_id", "pivot", "matches", "g_pivot", "g_chunk").agg(F.count("shingle").alias("overlap"))
-              .filter("overlap >= matches"))
-    contents = groups.join(sets.select("set_id", "shingles"), "set_id").groupBy(
-        F.col("pivot").alias("g_pivot"), F.col("chunk").alias("g_chunk")).agg(
+              .filter("g_pivot <> pivot and (g_members > members or g_members = members and g_pivot > pivot)")
+              .filter(100 * most >= percent * (F.col("n") + F.col("g_n") - most))
+              .groupBy("set_id", "pivot", "matches", *(f"g_{k}" for k in key)).agg(F.count("shingle").alias("overlap"))
+              .filter("overlap >= matches").drop("matches", "overlap"))
+    contents = groups.join(sets.select("set_id", "shingles"), "set_id").groupBy(*group_key).agg(
         F.collect_list("shingles").alias("sets"))
-    return (opened.select("set_id", "pivot", "g_pivot", "g_chunk").join(sets.select("set_id", "shingles"), "set_id").join(contents, ["g_pivot", "g_chunk"])
+    return (opened.join(sets.select("set_id", "shingles"), "set_id").join(contents, [f"g_{k}" for k in key])
             .filter(F.exists("sets", lambda other: _links(F.col("shingles"), other, percent)))
             .select(F.col("pivot").alias("a"), F.col("g_pivot").alias("b")).distinct())
 
