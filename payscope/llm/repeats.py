@@ -21,9 +21,13 @@ def repeated_hash_filter(hashes: DataFrame, bits: int = FILTER_BITS) -> np.ndarr
     """Bits of the values of ``h`` whose counts ``n`` add up to two or more.
 
     ``hashes`` has the columns ``h`` (long) and ``n`` (long, occurrences seen by
-    one task). At most ``2 ** bits / 64`` numbers reach the driver.
+    one task).
     """
-    repeated = hashes.groupBy("h").agg(F.sum("n").alias("n")).filter("n > 1")
+    return hash_filter(hashes.groupBy("h").agg(F.sum("n").alias("n")).filter("n > 1"), bits)
+
+
+def hash_filter(repeated: DataFrame, bits: int = FILTER_BITS) -> np.ndarray:
+    """Bits of the values of ``h``; at most ``2 ** bits / 64`` numbers reach the driver."""
     words = (repeated
              .select(F.explode(F.array(*_slots(bits))).alias("slot"))
              .groupBy(F.shiftright("slot", 6).alias("word"))

@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payscope.llm.components import connected_components
-from payscope.llm.repeats import counted, is_repeated, repeated_hash_filter
+from payscope.llm.repeats import counted, hash_filter, is_repeated, repeated_hash_filter
 from payscope.llm.words import hashed_words, mix, text_chunks, window_hashes
 from payscope.session import cut_lineage
 from payscope.sources.tables import read_table
@@ -47,7 +47,7 @@ GROUP_SETS = 64
 class ShingleSets:
     """Turns texts into sorted arrays of distinct shingles, the rarest first."""
 
-    def __init__(self, size: int, percent: int, rarity: np.ndarray | None = None):
+    def __init__(self, size: int, percent: int, rarity: np.ndarray):
         self.size, self.percent, self.rarity = size, percent, rarity
 
     def needed(self, n: int) -> int:
@@ -120,74 +120,79 @@ def similar_groups(docs: DataFrame, shingle_words: int = 4, percent: int = 85) -
 
     shared = sc.broadcast(repeated_hash_filter(texts.select("text").mapInArrow(prefix_counts, "h long, n long")))
 
-    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sets, seen = ShingleSets(shingle_words, percent, rarity.value), set()
+    def owned_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in _candidates(batches, ShingleSets(shingle_words, percent, rarity.value), shared.value):
+            yield pa.record_batch([
+                pa.array(np.concatenate([mix(x) for _, x in found] or [[]]).astype(np.uint64).view(np.int64)),
+                pa.array(np.repeat([i for i, _ in found], [len(x) for _, x in found]).astype(np.int64))],
+                names=["h", "set_id"])
+
+    common = sc.broadcast(hash_filter(
+        texts.select("text").mapInArrow(owned_shingles, "h long, set_id long")
+        .groupBy("h").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last")).filter("first <> last")))
+
+    def partnered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets = ShingleSets(shingle_words, percent, rarity.value)
+        for found in _candidates(batches, sets, shared.value):
+            yield _partnered_rows(found, sets, common.value)
+
+    def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets = ShingleSets(shingle_words, percent, rarity.value)
         for batch in batches:
             for part in text_chunks(batch):
-                yield _candidate_rows(part, sets, shared.value, seen)
-
-    rows = cut_lineage(texts.mapInArrow(candidates, "doc_id long, set_id long, n long, shingles array<long>"))
-    sets = cut_lineage(rows.filter("shingles is not null").select("set_id", "shingles").dropDuplicates(["set_id"]))
-    roots = _linked_roots(_with_possible_partners(sets, ShingleSets(shingle_words, percent)), percent)
-    members = rows.select("doc_id", "set_id", F.col("n").alias("n_shingles")).join(
-        roots, "set_id", "left").withColumn("group", F.coalesce("root", "set_id"))
+                found = sets.of(part.column("text"))
+                yield pa.record_batch([part.column("doc_id"), pa.array(map(_set_id, found), pa.int64()),
+                                       pa.array(map(len, found), pa.int64())], names=["doc_id", "set_id", "n_shingles"])
+
+    sets = cut_lineage(texts.select("text").mapInArrow(
+        partnered, "set_id long, n long, own long, matches long, home long, rare array<long>, shingles array<long>")
+        .dropDuplicates(["set_id"]))
+    members = cut_lineage(texts.mapInArrow(sizes, "doc_id long, set_id long, n_shingles long")).join(
+        _linked_roots(sets, percent), "set_id", "left").withColumn("group", F.coalesce("root", "set_id"))
     smallest = members.filter("group is not null").groupBy("group").agg(F.min("doc_id").alias("first"))
     return members.join(smallest, "group", "left").select(
         "doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("component_id"))
 
 
-def _candidate_rows(part: pa.RecordBatch, sets: ShingleSets, shared: np.ndarray, seen: set) -> pa.RecordBatch:
-    """A row per document; sets that may have a link carry their shingles, once in a task."""
-    ids, sizes, shingles = [], [], []
-    for x in sets.of(part.column("text")):
-        n = len(x)
-        set_id = int(mix(x).sum(dtype=np.uint64).view(np.int64)) if n else None
-        keep = (n and set_id not in seen
-                and is_repeated(shared, mix(sets.prefix(x, n))).sum() >= sets.matches(n))
-        if keep:
-            seen.add(set_id)
-        ids.append(set_id)
-        sizes.append(n)
-        shingles.append(x.view(np.int64) if keep else None)
-    return pa.record_batch(
-        [part.column("doc_id"), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()),
-         pa.array(shingles, pa.list_(pa.int64()))], names=["doc_id", "set_id", "n", "shingles"])
-
-
-def _with_possible_partners(sets: DataFrame, rules: ShingleSets) -> DataFrame:
-    """The sets with enough shingles that other sets have too.
+def _set_id(shingles: np.ndarray) -> int | None:
+    """One number for equal sets; null for the empty set."""
+    return int(mix(shingles).sum(dtype=np.uint64).view(np.int64)) if len(shingles) else None
 
-    Adds the size ``n``, the number ``own`` of shingles no other set has, the
-    smallest hash ``home`` and the rarest (``rare``) of the others, and how many
-    of those a linked set shares (``matches``).
-    """
 
-    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            h, n = counted(mix(batch.column("shingles").flatten().to_numpy().view(np.uint64)))
-            yield pa.record_batch([h.view(np.int64), n], names=["h", "n"])
+def _candidates(batches: Iterator[pa.RecordBatch], sets: ShingleSets,
+                shared: np.ndarray) -> Iterator[list[tuple[int, np.ndarray]]]:
+    """Sets with enough rare shingles that occur elsewhere, each once in a task."""
+    seen = set()
+    for batch in batches:
+        for part in text_chunks(batch):
+            found = []
+            for x in sets.of(part.column("text")):
+                if len(x) and is_repeated(shared, mix(sets.prefix(x, len(x)))).sum() >= sets.matches(len(x)):
+                    set_id = _set_id(x)
+                    if set_id not in seen:
+                        seen.add(set_id)
+                        found.append((set_id, x))
+            yield found
 
-    shared = sets.sparkSession.sparkContext.broadcast(
-        repeated_hash_filter(sets.select("shingles").mapInArrow(counts, "h long, n long")))
 
-    def partnered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for set_id, shingles in zip(batch.column("set_id").to_pylist(), batch.column("shingles")):
-                x = shingles.values.to_numpy()
-                hashes = mix(x.view(np.uint64))
-                repeated = is_repeated(shared.value, hashes)
-                n, common = len(x), int(repeated.sum())
-                if common >= rules.needed(n):
-                    found.append((set_id, n, n - common, rules.matches(n), int(hashes[repeated].min().view(np.int64)),
-                                  rules.prefix(x[repeated], n), x))
-            yield pa.record_batch([pa.array(column, kind) for column, kind in zip(zip(*found), kinds)]
-                                  if found else [pa.array([], kind) for kind in kinds], names=names)
-
-    names = ["set_id", "n", "own", "matches", "home", "rare", "shingles"]
+def _partnered_rows(found: list[tuple[int, np.ndarray]], sets: ShingleSets, common: np.ndarray) -> pa.RecordBatch:
+    """The sets with enough shingles that other sets have too.
+
+    A row has the size ``n``, the number ``own`` of shingles no other set has,
+    the smallest hash ``home`` and the rarest (``rare``) of the others, and how
+    many of those a linked set shares (``matches``).
+    """
+    rows = []
+    for set_id, x in found:
+        n, hashes = len(x), mix(x)
+        repeated = is_repeated(common, hashes)
+        others = int(repeated.sum())
+        if others >= sets.needed(n):
+            rows.append((set_id, n, n - others, sets.matches(n), int(hashes[repeated].min().view(np.int64)),
+                         sets.prefix(x[repeated], n).view(np.int64), x.view(np.int64)))
     kinds = [pa.int64()] * 5 + [pa.list_(pa.int64())] * 2
-    return cut_lineage(sets.mapInArrow(
-        partnered, "set_id long, n long, own long, matches long, home long, rare array<long>, shingles array<long>"))
+    return pa.record_batch([pa.array([row[i] for row in rows], kind) for i, kind in enumerate(kinds)],
+                           names=["set_id", "n", "own", "matches", "home", "rare", "shingles"])
 
 
 def _links(a: Column, b: Column, percent: int) -> Column:
@@ -221,12 +226,13 @@ def _links_across(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame
     rare = groups.join(sets.select("set_id", "matches", F.explode("rare").alias("shingle")), "set_id")
     matrix = rare.select("shingle", *group_key).distinct()
     most = F.least(F.col("n") - F.col("own"), F.col("g_n") - F.col("g_own"))
-    opened = (rare.join(matrix, "shingle")
+    opened = cut_lineage(rare.join(matrix, "shingle")
               .filter("g_pivot <> pivot and (g_members > members or g_members = members and g_pivot > pivot)")
               .filter(100 * most >= percent * (F.col("n") + F.col("g_n") - most))
               .groupBy("set_id", "pivot", "matches", *(f"g_{k}" for k in key)).agg(F.count("shingle").alias("overlap"))
               .filter("overlap >= matches").drop("matches", "overlap"))
-    contents = groups.join(sets.select("set_id", "shingles"), "set_id").groupBy(*group_key).agg(
+    wanted = opened.select(*(F.col(f"g_{k}").alias(k) for k in key)).distinct()
+    contents = groups.join(wanted, key).join(sets.select("set_id", "shingles"), "set_id").groupBy(*group_key).agg(
         F.collect_list("shingles").alias("sets"))
     return (opened.join(sets.select("set_id", "shingles"), "set_id").join(contents, [f"g_{k}" for k in key])
             .filter(F.exists("sets", lambda other: _links(F.col("shingles"), other, percent)))
