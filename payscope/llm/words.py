@@ -1,7 +1,7 @@
 """Words and word windows of whole text columns as 64-bit hashes.
 
 A word is a run of bytes other than ASCII white space. Texts are hashed
-straight from Arrow's buffers, a few megabytes at a time, so one long document
+straight from Arrow's buffers, about a megabyte at a time, so one long document
 costs memory in proportion to its own length only.
 """
 
@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _BASE = np.uint64(0x9E3779B97F4A7C15)
