@@ -50,9 +50,12 @@ def shingles_of(words: Column, size: int = SHINGLE_WORDS, step: int = 1) -> Colu
     return F.when(F.size(words) > 0, runs).otherwise(F.array().cast("array<bigint>"))
 
 
-def fingerprint(words: Column) -> Column:
+def word_hashes(words: Column) -> Column:
+    return F.transform(words, lambda w: F.xxhash64(w))
+
+
+def fingerprint(hashes: Column) -> Column:
     """SimHash: bit b is set when more words have it set in their hash than not."""
-    hashes = F.transform(words, lambda w: F.xxhash64(w))
     bits = F.transform(F.sequence(F.lit(0), F.lit(63)), lambda b: F.when(
         F.aggregate(hashes, F.lit(0), lambda n, h: n + F.getbit(h, b) * 2 - 1) > 0,
         F.call_function("shiftleft", F.lit(1).cast("bigint"), b)).otherwise(F.lit(0).cast("bigint")))
@@ -80,10 +83,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILA
     """One row per leak: ``doc_id``, ``item_id``, the ``start`` of the most
     similar window (in words), its length ``n_words`` and its ``similarity``."""
     items = cut_lineage(
-        benchmark.select("item_id", words_of(F.col("text")).alias("words")).distinct()
+        benchmark.select("item_id", words_of(F.col("text")).alias("words"))
+        .select("*", word_hashes(F.col("words")).alias("hashes")).distinct()
         .withColumn("n_words", F.size("words")).filter("n_words > 0")
         .select("item_id", "n_words", shingles_of(F.col("words")).alias("item_shingles"),
-                fingerprint(F.col("words")).alias("item_print")))
+                fingerprint(F.col("hashes")).alias("item_print")))
     n_items, n_shingles, fewest = items.agg(
         F.count("*"), F.coalesce(F.sum(F.size("item_shingles")), F.lit(0)), F.min(F.size("item_shingles"))).first()
     step = STEP if fewest and fewest >= STEP and similarity >= SIMILARITY else 1
@@ -99,7 +103,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILA
             "doc_id", "words", F.posexplode(shingles_of(F.col("words"), size, step)).alias("nth", "shingle"))
         return (hits.join(_sent(known, n_shingles), "shingle")
                 .withColumn("start", F.greatest(F.col("nth") * step - F.col("place"), F.lit(0)))
-                .select("doc_id", "n_words", "start", F.slice("words", F.col("start") + 1, F.col("n_words")).alias("window")))
+                .select("doc_id", "n_words", "start", F.slice("words", F.col("start") + 1, F.col("n_words")).alias("window"))
+                .withColumn("hashes", word_hashes(F.col("window"))))
 
     if not sizes:
         return rows.filter("false").select("doc_id", F.lit(0).cast("bigint").alias("item_id"), F.lit(0).alias("start"),
@@ -111,8 +116,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILA
         F.call_function("shiftleft", F.lit(1), i)))
     index = items.select("*", F.explode(F.array(*(_block(F.col("item_print"), b) for b in _BLOCKS))).alias("value")).select(
         "*", F.explode(near).alias("flip")).withColumn("block", F.col("value").bitwiseXOR(F.col("flip"))).drop("value", "flip")
-    probes = (found.dropDuplicates(["doc_id", "n_words", "start", "window"])
-              .withColumn("print", fingerprint(F.col("window")))
+    # Windows are few bytes but much work, so their number of tasks must not follow their size.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    probes = (found.distinct().repartition(tasks, "doc_id", "start")
+              .withColumn("print", fingerprint(F.col("hashes"))).drop("hashes")
               .withColumn("block", F.explode(F.array(*(_block(F.col("print"), b) for b in _BLOCKS)))))
     return (probes.join(_sent(index, 72 * n_items), ["n_words", "block"])
             .filter(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
