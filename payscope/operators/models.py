@@ -224,16 +224,6 @@ def best_clusterer(models: Sequence[PipelineModel]) -> PipelineModel:
     return best
 
 
-def fit_clusterer(rows: DataFrame, feats: Sequence[str], k: int, starts: int, seed: int) -> PipelineModel:
-    """k-means on standardized features; the best of ``starts`` seeded runs by
-    within-cluster sum of squares."""
-    prepared = prepare_inputs(rows, feats).persist()
-    try:
-        return best_clusterer([fit_kmeans_start(prepared, feats, k, seed + i) for i in range(starts)])
-    finally:
-        prepared.unpersist()
-
-
 def assign_clusters(model: PipelineModel | None, rows: DataFrame, feats: Sequence[str]) -> DataFrame:
     if model is None:
         return rows.withColumn("cluster", F.lit(0))
@@ -279,9 +269,8 @@ def fit_position_models(features: DataFrame, cfg: ValuationConfig = DEFAULT_CONF
         feats = regression_features(pos, drop_leaked)
         big = n >= cfg.min_rows_for_holdout
         setting = cfg.normal if big else cfg.small
-        k = 1 if n == 1 else cluster_count(n)
         plans[pos] = PositionModels(pos, setting.name, n, 0, feats,
-                                    cluster_features=list(CLUSTER_FEATURES[pos]), k=k)
+                                    cluster_features=list(CLUSTER_FEATURES[pos]), k=cluster_count(n))
         if with_regressors:
             tasks.append(("reg", pos, 0))
         if with_clusters and n > 1:
@@ -378,12 +367,13 @@ def save_models(models: Mapping[str, PositionModels], path: str) -> None:
     """Store each position's regressor, clusterer (with its scaler) and feature lists."""
     for pos, pm in models.items():
         base = os.path.join(path, pos)
-        pm.regressor.write().overwrite().save(os.path.join(base, "regressor"))
+        if pm.regressor is not None:
+            pm.regressor.write().overwrite().save(os.path.join(base, "regressor"))
         if pm.clusterer is not None:
             pm.clusterer.write().overwrite().save(os.path.join(base, "clusterer"))
         meta = {"position": pos, "setting": pm.setting, "rows": pm.rows, "train_rows": pm.train_rows,
                 "features": pm.features, "cluster_features": pm.cluster_features, "k": pm.k,
-                "has_clusterer": pm.clusterer is not None}
+                "has_regressor": pm.regressor is not None, "has_clusterer": pm.clusterer is not None}
         spark = SparkSession.getActiveSession()
         spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode(
             "overwrite").text(os.path.join(base, "meta"))
@@ -394,7 +384,7 @@ def load_models(spark: SparkSession, path: str, positions: Sequence[str]) -> dic
     for pos in positions:
         base = os.path.join(path, pos)
         meta = json.loads(spark.read.text(os.path.join(base, "meta")).first()[0])
-        reg = PipelineModel.load(os.path.join(base, "regressor"))
+        reg = PipelineModel.load(os.path.join(base, "regressor")) if meta["has_regressor"] else None
         clu = PipelineModel.load(os.path.join(base, "clusterer")) if meta["has_clusterer"] else None
         out[pos] = PositionModels(pos, meta["setting"], meta["rows"], meta["train_rows"],
                                   meta["features"], reg, clu, meta["cluster_features"], meta["k"])

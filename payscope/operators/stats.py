@@ -17,15 +17,6 @@ STAT_KEYS = ("player_id", "season", "season_type")
 STAT_COLUMNS = ("player_id", "season", "season_type", "games") + MEASURES
 ROSTER_ATTRIBUTES = ("player_name", "position", "age", "draft_number", "years_exp")
 
-# Alternative column names a roster feed may use, first present wins.
-ROSTER_ALIASES = {
-    "player_name": ("player_name", "full_name", "name"),
-    "position": ("position", "depth_chart_position"),
-    "age": ("age",),
-    "draft_number": ("draft_number",),
-    "years_exp": ("years_exp",),
-}
-
 
 def latest_stat_lines(stats: DataFrame) -> DataFrame:
     """The final delivery of every (player, season, season type): the line
@@ -44,32 +35,12 @@ def stat_lines_in_scope(stats: DataFrame, first_season: int, last_season: int,
     return df
 
 
-def split_season_type(lines: DataFrame) -> tuple:
-    """(regular-season rows, postseason rows with ``playoff_`` names)."""
-    reg = lines.filter(F.col("season_type") == "REG").select(*STAT_COLUMNS)
-    post = lines.filter(F.col("season_type") == "POST").select(
-        "player_id", "season", *[F.col(src).alias(dst) for src, dst in PLAYOFF_COLUMNS])
-    return reg, post
-
-
-def attach_postseason(reg: DataFrame, post: DataFrame) -> DataFrame:
-    """Left-join postseason totals onto regular-season rows; no postseason (or
-    a missing postseason value) counts as 0, and ``made_playoffs`` is 1 when
-    any postseason game was played."""
-    joined = reg.join(post, ["player_id", "season"], "left")
-    fills = {dst: F.coalesce(F.col(dst), F.lit(0)) for _, dst in PLAYOFF_COLUMNS}
-    joined = joined.withColumns(fills)
-    return joined.withColumn("made_playoffs", (F.col("playoff_games") > 0).cast("int"))
-
-
 def final_season_rows(lines: DataFrame) -> DataFrame:
     """Final regular-season line of each (player, season) with the final
     postseason line of the same season attached, in one aggregation.
 
-    Equivalent to ``latest_stat_lines`` + ``split_season_type`` +
-    ``attach_postseason``, but the feed is scanned once and shuffled once on
-    (player, season), with map-side partial aggregation, and no join is
-    needed. Seasons without a regular-season line are dropped; missing
+    The feed is scanned once and shuffled once on (player, season), with
+    map-side partial aggregation, and no join is needed. Seasons without a regular-season line are dropped; missing
     postseason values are 0.
     """
     reg_cols = ["games", *MEASURES]
@@ -100,21 +71,12 @@ def add_pace_and_rates(df: DataFrame, full: int = FULL_SEASON_GAMES,
     return df.withColumns(cols)
 
 
-def resolve_roster_columns(rosters: DataFrame) -> DataFrame:
-    """Rename the first present alias of each roster attribute to its standard name."""
-    out = [F.col("row_no"), F.col("player_id"), F.col("season")]
-    for std, aliases in ROSTER_ALIASES.items():
-        found = next((a for a in aliases if a in rosters.columns), None)
-        out.append(F.col(found).alias(std) if found else F.lit(None).cast("string").alias(std))
-    return rosters.select(*out)
-
-
 def roster_identity(rosters: DataFrame) -> DataFrame:
     """One roster row per (player, season): the first delivered snapshot
     (lowest ``row_no``), whole, even when its name or position is missing.
     ``age`` is read from its text; empty or unreadable text gives null."""
-    df = resolve_roster_columns(rosters)
-    first = earliest_row(df, ["player_id", "season"], "row_no")
+    snapshots = rosters.select("row_no", "player_id", "season", *ROSTER_ATTRIBUTES)
+    first = earliest_row(snapshots, ["player_id", "season"], "row_no")
     return first.select(
         "player_id", "season", "player_name", "position",
         parse_number(F.col("age").cast("string")).alias("age"),
@@ -137,6 +99,6 @@ def clean_stat_measures(lines: DataFrame) -> DataFrame:
 
 __all__ = [
     "STAT_KEYS", "STAT_COLUMNS", "ROSTER_ATTRIBUTES", "latest_stat_lines", "stat_lines_in_scope",
-    "split_season_type", "attach_postseason", "final_season_rows", "add_pace_and_rates", "resolve_roster_columns",
+    "final_season_rows", "add_pace_and_rates",
     "roster_identity", "attach_roster", "clean_stat_measures", "strip_ws",
 ]

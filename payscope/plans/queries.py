@@ -17,33 +17,20 @@ from payscope.operators import analytics, quality
 from payscope.operators import players as player_ops
 from payscope.operators import stats as stat_ops
 from payscope.plans import stages
+from payscope.session import new_output_dir
+from payscope.sources import feeds_version, read_table, table_path, write_csv, write_parquet
 from payscope.sources import land_contract_feed as land_feed
-from payscope.sources import read_table, table_path
-
-
-FEEDS = ("seasonal_stats", "rosters", "contracts_raw")
 
 # Lazy stage plans already built in this session, by input folder. Building
 # and analyzing the wide stage plans costs seconds of driver time; the plans
-# hold no data, and the key includes the feeds' modification times, so a
-# changed feed gets a fresh plan (and a fresh file listing).
+# hold no data, and the key includes the feeds' files, so a changed feed gets a
+# fresh plan (and a fresh file listing).
 _PLANS: dict = {}
 _PLANS_LOCK = threading.RLock()
 
 
-def _feeds_stamp(spark: SparkSession, sf_dir: str) -> tuple:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    stamp = []
-    for name in FEEDS:
-        p = jvm.org.apache.hadoop.fs.Path(table_path(sf_dir, name))
-        fs = p.getFileSystem(conf)
-        stamp.append(fs.getFileStatus(p).getModificationTime() if fs.exists(p) else None)
-    return tuple(stamp)
-
-
 def _plan(spark: SparkSession, sf_dir: str, name: str, build) -> DataFrame:
-    key = (spark.sparkContext.applicationId, os.path.abspath(sf_dir), name, _feeds_stamp(spark, sf_dir))
+    key = (spark.sparkContext.applicationId, os.path.abspath(sf_dir), name, feeds_version(spark, sf_dir))
     with _PLANS_LOCK:
         if key not in _PLANS:
             _PLANS[key] = build()
@@ -69,15 +56,34 @@ def features_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _plan(spark, sf_dir, "features", lambda: stages.build_features(player_table(spark, sf_dir)))
 
 
+def latest_season_values(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each skill player's last non-null value of every column."""
+    return player_ops.latest_season_values(_skill_seasons(spark, sf_dir))
+
+
+# --- jobs that store tables ------------------------------------------------------
+# Each takes the folder to write to; without one it writes to a new shared folder.
+
+def _stored(df: DataFrame, out_dir: str, name: str) -> DataFrame:
+    path = os.path.join(out_dir, f"{name}.parquet")
+    write_parquet(df, path)
+    return df.sparkSession.read.parquet(path)
+
+
 # --- contract feed -------------------------------------------------------------
 
-def land_contract_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The raw contract feed landed unchanged from the first source that loads."""
-    return land_feed(spark, [table_path(sf_dir, "contracts_raw")])
+def land_contract_feed(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Land the raw contract feed unchanged from the first source that loads,
+    as ``contracts_raw`` in Parquet and CSV."""
+    return land_feed(spark, [table_path(sf_dir, "contracts_raw")], out_dir or new_output_dir(spark, "landed"))
 
 
-def clean_contracts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return contracts_table(spark, sf_dir)
+def clean_contracts(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write one current contract per player as ``contracts_clean`` in Parquet and CSV."""
+    out_dir = out_dir or new_output_dir(spark, "contracts")
+    stored = _stored(contracts_table(spark, sf_dir), out_dir, "contracts_clean")
+    write_csv(stored, os.path.join(out_dir, "contracts_clean.csv"))
+    return stored
 
 
 def top_contracts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -92,10 +98,13 @@ def cleaning_funnel(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quality.cleaning_funnel(read_table(spark, sf_dir, "contracts_raw"))
 
 
-def contract_feed_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
-    tagged = quality.tag_contract_records(read_table(spark, sf_dir, "contracts_raw"))
-    bad, _ = quality.split_by_reason(tagged)
-    return bad.select("row_no", "gsis_id", "position", "reason")
+def contract_feed_validation(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the contract records that break a rule as ``contracts_quarantine``
+    and the others as ``contracts_valid``; return the broken ones."""
+    out_dir = out_dir or new_output_dir(spark, "contract-validation")
+    bad, good = quality.split_by_reason(quality.tag_contract_records(read_table(spark, sf_dir, "contracts_raw")))
+    _stored(good, out_dir, "contracts_valid")
+    return _stored(bad, out_dir, "contracts_quarantine").select("row_no", "gsis_id", "position", "reason")
 
 
 def team_cap_exposure(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -112,14 +121,20 @@ def approx_apy_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 # --- stats and roster feeds ----------------------------------------------------
 
-def stats_feed_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
-    bad, _ = quality.split_by_reason(quality.tag_stat_lines(read_table(spark, sf_dir, "seasonal_stats")))
-    return bad
+def stats_feed_validation(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the stat lines that break a rule as ``stats_quarantine`` and the
+    others as ``stats_clean``; return the broken ones."""
+    out_dir = out_dir or new_output_dir(spark, "stats-validation")
+    bad, good = quality.split_by_reason(quality.tag_stat_lines(read_table(spark, sf_dir, "seasonal_stats")))
+    _stored(good, out_dir, "stats_clean")
+    return _stored(bad, out_dir, "stats_quarantine")
 
 
-def roster_feed_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
+def roster_feed_validation(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the roster rows that break a rule as ``rosters_quarantine`` and return them."""
     bad, _ = quality.split_by_reason(quality.tag_roster_rows(read_table(spark, sf_dir, "rosters")))
-    return bad.select("row_no", "player_id", "season", "reason")
+    return _stored(bad, out_dir or new_output_dir(spark, "roster-validation"), "rosters_quarantine").select(
+        "row_no", "player_id", "season", "reason")
 
 
 def roster_identity(spark: SparkSession, sf_dir: str) -> DataFrame:

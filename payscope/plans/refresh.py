@@ -17,8 +17,8 @@ from payscope import __version__
 from payscope.config import DEFAULT_CONFIG, ValuationConfig
 from payscope.plans import stages
 from payscope.plans.valuation import run_valuation
-from payscope.session import checkpoint_dir, folder_key as _folder_key
-from payscope.sources import read_table, write_csv, write_parquet
+from payscope.session import checkpoint_dir, cut_lineage, folder_key as _folder_key
+from payscope.sources import feeds_version, read_table, write_csv, write_parquet
 
 STAGES = ("build_player_stats", "clean_contracts", "build_player_table", "value_players")
 STAGE_TABLES = {
@@ -50,21 +50,21 @@ def run_refresh(spark: SparkSession, feeds_dir: str, out_dir: str,
     for i, stage in enumerate(STAGES, start=1):
         if stop_after is not None and i > stop_after:
             break
-        if stage_complete(spark, out_dir, stage):
+        if not ran and stage_complete(spark, out_dir, stage):
             continue
         if stage == "build_player_stats":
             df = stages.build_player_stats(read_table(spark, feeds_dir, "seasonal_stats"),
                                            read_table(spark, feeds_dir, "rosters"), cfg)
             write_parquet(df, table[stage])
         elif stage == "clean_contracts":
-            df = stages.clean_contracts(read_table(spark, feeds_dir, "contracts_raw"), cfg)
+            df = cut_lineage(stages.clean_contracts(read_table(spark, feeds_dir, "contracts_raw"), cfg))
+            write_csv(df, os.path.join(out_dir, "contracts_clean.csv"))
             write_parquet(df, table[stage])
-            write_csv(spark.read.parquet(table[stage]), os.path.join(out_dir, "contracts_clean.csv"))
         elif stage == "build_player_table":
-            df = stages.build_player_table(spark.read.parquet(table["build_player_stats"]),
-                                           spark.read.parquet(table["clean_contracts"]), cfg)
+            df = cut_lineage(stages.build_player_table(spark.read.parquet(table["build_player_stats"]),
+                                                       spark.read.parquet(table["clean_contracts"]), cfg))
+            write_csv(df, os.path.join(out_dir, "merged_data.csv"))
             write_parquet(df, table[stage])
-            write_csv(spark.read.parquet(table[stage]), os.path.join(out_dir, "merged_data.csv"))
         else:
             features = stages.build_features(spark.read.parquet(table["build_player_table"]), cfg)
             run_valuation(features, out_dir, cfg)
@@ -81,7 +81,9 @@ def stage_report(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def refresh_valuation_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Refresh all stages of the feeds in ``sf_dir`` into the session's shared
-    checkpoint folder and report the stage tables."""
-    out_dir = os.path.join(checkpoint_dir(spark), "refresh", f"{_folder_key(sf_dir)}-{__version__}")
+    checkpoint folder and report the stage tables. Changed feeds get a new
+    folder, so a stopped run resumes only over the feeds it started with."""
+    version = f"{_folder_key(sf_dir)}-{feeds_version(spark, sf_dir)}-{__version__}"
+    out_dir = os.path.join(checkpoint_dir(spark), "refresh", version)
     run_refresh(spark, sf_dir, out_dir)
     return stage_report(spark, out_dir)

@@ -20,8 +20,8 @@ from payscope.operators import analytics as A
 from payscope.operators import models as M
 from payscope.plans import stages
 from payscope.plans.queries import features_table
-from payscope.sources import read_table, write_csv, write_parquet
-from payscope.session import checkpoint_dir, cut_lineage, folder_key as _folder_key
+from payscope.sources import feeds_version, read_table, write_csv, write_parquet
+from payscope.session import checkpoint_dir, cut_lineage, folder_key as _folder_key, new_output_dir
 
 PREDICTION_COLUMNS = (
     "player_id", "player_name", "position", "archetype", "team", "age", "games", "seasons",
@@ -99,7 +99,7 @@ _RUNS_LOCK = threading.Lock()
 
 def valuation_run(spark: SparkSession, sf_dir: str, cfg: ValuationConfig = DEFAULT_CONFIG) -> ValuationRun:
     """The run over the feeds in ``sf_dir``, shared by all callers in this session."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(sf_dir), repr(cfg))
+    key = (spark.sparkContext.applicationId, os.path.abspath(sf_dir), feeds_version(spark, sf_dir), repr(cfg))
     with _RUNS_LOCK:
         if key not in _RUNS:
             if cfg == DEFAULT_CONFIG:
@@ -146,12 +146,17 @@ def holdout_split(spark: SparkSession, sf_dir: str) -> DataFrame:
     return valuation_run(spark, sf_dir).features.select("player_id", "position", "is_holdout")
 
 
-def cluster_players(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return valuation_run(spark, sf_dir).clusters()
+def cluster_players(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store each position's clusterer with its scaler; return every player's cluster."""
+    run = valuation_run(spark, sf_dir)
+    M.save_models(run.clusterers(), out_dir or new_output_dir(spark, "clusterers"))
+    return run.clusters()
 
 
-def fit_value_models(spark: SparkSession, sf_dir: str) -> DataFrame:
+def fit_value_models(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store each position's pay model with its feature list; return one row per model."""
     models = valuation_run(spark, sf_dir).regressors()
+    M.save_models(models, out_dir or new_output_dir(spark, "value-models"))
     rows = [(p, m.setting, m.rows, m.train_rows, len(m.features)) for p, m in models.items()]
     return spark.createDataFrame(rows, "position string, setting string, rows long, train_rows long, features int")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -47,6 +48,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
+def new_output_dir(spark: SparkSession, job: str) -> str:
+    """A new shared folder for the tables of one run of ``job``."""
+    return os.path.join(checkpoint_dir(spark), "outputs", f"{job}-{uuid.uuid4()}")
+
+
 def folder_key(path: str) -> str:
     """A stable short name for an input folder, for per-input output folders."""
     return hashlib.md5(os.path.abspath(path).encode()).hexdigest()[:16]

@@ -2,18 +2,16 @@
 
 from payscope.sources.tables import (
     csv_ready,
+    feeds_version,
     land_contract_feed,
     read_table,
     scan_csv,
-    scan_parquet,
-    scan_seasons,
-    select_present,
     table_path,
     write_csv,
     write_parquet,
 )
 
 __all__ = [
-    "csv_ready", "land_contract_feed", "read_table", "scan_csv", "scan_parquet", "scan_seasons",
-    "select_present", "table_path", "write_csv", "write_parquet",
+    "csv_ready", "feeds_version", "land_contract_feed", "read_table", "scan_csv", "table_path",
+    "write_csv", "write_parquet",
 ]

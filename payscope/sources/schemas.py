@@ -94,3 +94,8 @@ REQUIRED_COLUMNS = {
     "rosters": ("row_no", "player_id", "season", "player_name", "position", "age"),
     "contracts_raw": ("row_no", "position", "is_active", "apy", "gsis_id"),
 }
+
+#: Other names under which a feed may deliver a column, the preferred one first.
+COLUMN_ALIASES = {
+    "rosters": {"player_name": ("full_name", "name"), "position": ("depth_chart_position",)},
+}

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from payscope.sources.schemas import RAW_SCHEMAS, REQUIRED_COLUMNS
+from payscope.sources.schemas import COLUMN_ALIASES, RAW_SCHEMAS, REQUIRED_COLUMNS
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -24,26 +24,39 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read a raw feed with its declared schema, or any other table as stored."""
-    schema = RAW_SCHEMAS.get(name)
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.parquet(table_path(base_dir, name))
-    require_columns(df, REQUIRED_COLUMNS.get(name, ()), name)
-    return df
-
+    """Read a raw feed with its declared schema, or any other table as stored.
 
-def scan_seasons(spark: SparkSession, base_dir: str, name: str, first: int, last: int) -> DataFrame:
-    """A season-keyed feed restricted to a season window; the filter reaches
-    the Parquet scan (and prunes partitions when the table is partitioned by
-    season)."""
-    return read_table(spark, base_dir, name).filter(F.col("season").between(first, last))
-
-
-def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Load a stage table written by ``write_parquet``."""
-    return spark.read.parquet(path)
+    A feed that lacks a required column is an error. A column that the feed
+    has under another known name is read from there."""
+    path = table_path(base_dir, name)
+    stored = spark.read.parquet(path)
+    schema = RAW_SCHEMAS.get(name)
+    if schema is None:
+        return stored
+    known_as = {column: next((a for a in aliases if a in stored.columns), None)
+                for column, aliases in COLUMN_ALIASES.get(name, {}).items() if column not in stored.columns}
+    known_as = {column: alias for column, alias in known_as.items() if alias}
+    require_columns([*stored.columns, *known_as], REQUIRED_COLUMNS[name], name)
+    if not known_as:
+        return spark.read.schema(schema).parquet(path)
+    extra = [T.StructField(alias, schema[column].dataType) for column, alias in known_as.items()
+             if alias not in schema.names]
+    df = spark.read.schema(T.StructType([*schema.fields, *extra])).parquet(path)
+    return df.withColumns({column: F.col(alias) for column, alias in known_as.items()}).select(schema.names)
+
+
+def feeds_version(spark: SparkSession, base_dir: str, names: Sequence[str] = tuple(RAW_SCHEMAS)) -> str:
+    """Changes whenever a file of the feeds is added, removed or rewritten, at
+    any depth. Spark lists the files; their contents are not read."""
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    folders = [spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(base_dir, n)) for n in names]
+    paths = [p.toString() for p in folders if p.getFileSystem(conf).exists(p)]
+    if not paths:
+        return "none"
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    digest = F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))
+    n, total = files.agg(F.count("path"), digest).first()
+    return f"{n}-{int(total or 0) % (1 << 64):016x}"
 
 
 def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -55,17 +68,12 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     return reader.csv(path)
 
 
-def require_columns(df: DataFrame, columns: Sequence[str], table: str) -> None:
-    missing = [c for c in columns if c not in df.columns]
+def require_columns(present: Sequence[str], columns: Sequence[str], table: str) -> None:
+    missing = [c for c in columns if c not in present]
     if missing:
         raise ValueError(f"table {table!r} lacks required columns {missing}")
 
 
-def select_present(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Keep the listed columns that exist, in list order."""
-    return df.select(*[c for c in columns if c in df.columns])
-
-
 def write_parquet(df: DataFrame, path: str) -> None:
     """Overwrite a stage table."""
     df.write.mode("overwrite").parquet(path)
@@ -91,22 +99,23 @@ def land_contract_feed(spark: SparkSession, sources: Sequence[str], out_dir: str
     """Land the first source that loads as the raw contract table.
 
     Each source is a Parquet path read with the declared schema; a source that
-    is missing or unreadable is skipped. The landed rows are exactly the source
-    rows (no parsing, cleaning or deduplication). When ``out_dir`` is given the
-    landed copy is written there as Parquet and as CSV (with the nested cap
-    schedule as JSON text), both overwriting. Raises when no source loads.
+    is missing, lacks a required column or breaks before it is landed whole is
+    skipped. The landed rows are exactly the source rows (no parsing, cleaning
+    or deduplication). When ``out_dir`` is given the landed copy is written
+    there as CSV (with the nested cap schedule as JSON text) and as Parquet,
+    both overwriting. Raises when no source loads.
     """
     errors = []
     for src in sources:
         try:
+            require_columns(spark.read.parquet(src).columns, REQUIRED_COLUMNS["contracts_raw"], src)
             df = spark.read.schema(schema).parquet(src)
-            df.limit(1).collect()
-        except Exception as exc:  # a failed source falls through to the next one
-            errors.append(f"{src}: {type(exc).__name__}")
-            continue
-        if out_dir is not None:
-            write_parquet(df, os.path.join(out_dir, "contracts_raw.parquet"))
+            if out_dir is None:
+                df.limit(1).collect()
+                return df
             write_csv(df, os.path.join(out_dir, "contracts_raw.csv"))
+            write_parquet(df, os.path.join(out_dir, "contracts_raw.parquet"))
             return spark.read.schema(schema).parquet(os.path.join(out_dir, "contracts_raw.parquet"))
-        return df
+        except Exception as exc:  # a failed source falls through to the next one
+            errors.append(f"{src}: {type(exc).__name__}: {exc}")
     raise RuntimeError("no contract source could be loaded: " + "; ".join(errors))

@@ -5,18 +5,24 @@ import os
 import pytest
 
 from sample_tables import data_root
+from payscope.operators.quality import tag_roster_rows
 from payscope.plans import queries as Q
 from payscope.plans import stages
+from payscope.sources import read_table
 
 
 def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def checked_rosters(spark, folder):
+    return tag_roster_rows(read_table(spark, folder, "rosters"))
+
+
 @pytest.mark.parametrize("query", [
-    Q.clean_contracts, Q.top_contracts, Q.cleaning_funnel, Q.late_stat_corrections,
+    Q.contracts_table, Q.top_contracts, Q.cleaning_funnel, Q.late_stat_corrections,
     Q.career_rollup, Q.eligible_players, Q.match_report, Q.position_counts,
-    Q.production_percentiles, Q.roster_feed_validation, Q.contract_market_by_year,
+    Q.production_percentiles, checked_rosters, Q.contract_market_by_year,
 ], ids=lambda f: f.__name__)
 def test_no_python_udf_or_cartesian(spark, query):
     text = plan_text(query(spark, os.path.join(data_root(), "sf0.001")))
