@@ -129,26 +129,19 @@ def regression_metrics(df: DataFrame, label: str, prediction: str, holdout_col:
     """Per position: holdout MAE and R² for positions of at least ``min_rows``
     rows, training MAE for smaller ones. R² is 1 - SSE / SST over the
     evaluated rows; null with fewer than 2 rows or a zero SST."""
-    n = df.groupBy("position").agg(F.count(F.lit(1)).alias("_rows"))
-    j = df.join(F.broadcast(n), "position")
+    held = F.coalesce(F.col(holdout_col), F.lit(False))
+    error = F.col(prediction) - F.col(label)
+    paid = F.when(held, F.col(label))
+    sums = df.groupBy("position").agg(
+        F.count(F.lit(1)).alias("_rows"), F.avg(F.abs(error)).alias("_mae"),
+        F.count_if(held).alias("_held"), F.avg(F.when(held, F.abs(error))).alias("_held_mae"),
+        F.sum(F.when(held, error * error)).alias("_sse"), (F.var_pop(paid) * F.count(paid)).alias("_sst"))
     big = F.col("_rows") >= min_rows
-    ev = j.filter(~big | F.coalesce(F.col(holdout_col), F.lit(False))).withColumn(
-        "eval_set", F.when(big, F.lit("holdout")).otherwise(F.lit("training")))
-    means = ev.groupBy("position").agg(F.avg(label).alias("_mean"))
-    e = F.col(prediction) - F.col(label)
-    agg = (ev.join(F.broadcast(means), "position").groupBy("position", "eval_set")
-           .agg(F.count(F.lit(1)).alias("n_eval"), F.avg(F.abs(e)).alias("mae"),
-                F.sum(e * e).alias("_sse"), F.sum((F.col(label) - F.col("_mean")) ** 2).alias("_sst")))
-    r2 = F.when((F.col("eval_set") == "holdout") & (F.col("n_eval") >= 2) & (F.col("_sst") != 0),
-                1 - F.col("_sse") / F.col("_sst"))
-    out = agg.select("position", "eval_set", "n_eval", "mae", r2.alias("r2"))
-    # Positions whose holdout is empty still report a row with n_eval 0.
-    empty = (n.join(out.select("position"), "position", "left_anti")
-             .select("position", F.when(F.col("_rows") >= min_rows, F.lit("holdout"))
-                     .otherwise(F.lit("training")).alias("eval_set"),
-                     F.lit(0).cast("long").alias("n_eval"), F.lit(None).cast("double").alias("mae"),
-                     F.lit(None).cast("double").alias("r2")))
-    return out.unionByName(empty)
+    return sums.select(
+        "position", F.when(big, "holdout").otherwise("training").alias("eval_set"),
+        F.when(big, F.col("_held")).otherwise(F.col("_rows")).alias("n_eval"),
+        F.when(big, F.col("_held_mae")).otherwise(F.col("_mae")).alias("mae"),
+        F.when(big & (F.col("_held") >= 2) & (F.col("_sst") != 0), 1 - F.col("_sse") / F.col("_sst")).alias("r2"))
 
 
 # --- fitting ----------------------------------------------------------------------

@@ -40,21 +40,20 @@ def final_season_rows(lines: DataFrame) -> DataFrame:
     postseason line of the same season attached, in one aggregation.
 
     The feed is scanned once and shuffled once on (player, season), with
-    map-side partial aggregation, and no join is needed. Seasons without a regular-season line are dropped; missing
-    postseason values are 0.
+    map-side partial aggregation, and no join is needed. One aggregate per
+    column keeps it a hash aggregation; all of them pick the same line. Seasons
+    without a regular-season line are dropped; missing postseason values are 0.
     """
     reg_cols = ["games", *MEASURES]
-    reg = F.struct(*[F.col(c) for c in reg_cols])
-    post = F.struct(*[F.col(src).alias(dst) for src, dst in PLAYOFF_COLUMNS])
-    at = F.col("loaded_at")
+    reg_at = F.when(F.col("season_type") == "REG", F.col("loaded_at"))
+    post_at = F.when(F.col("season_type") == "POST", F.col("loaded_at"))
     agg = (lines.groupBy("player_id", "season")
-           .agg(F.max_by(reg, F.when(F.col("season_type") == "REG", at)).alias("_reg"),
-                F.max_by(post, F.when(F.col("season_type") == "POST", at)).alias("_post"))
-           .filter(F.col("_reg").isNotNull()))
+           .agg(F.max(reg_at).alias("_reg_at"), *[F.max_by(c, reg_at).alias(c) for c in reg_cols],
+                *[F.max_by(src, post_at).alias(dst) for src, dst in PLAYOFF_COLUMNS])
+           .filter(F.col("_reg_at").isNotNull()))
     out = agg.select(
         "player_id", "season", F.lit("REG").alias("season_type"),
-        *[F.col(f"_reg.{c}").alias(c) for c in reg_cols],
-        *[F.coalesce(F.col(f"_post.{dst}"), F.lit(0)).alias(dst) for _, dst in PLAYOFF_COLUMNS])
+        *reg_cols, *[F.coalesce(F.col(dst), F.lit(0)).alias(dst) for _, dst in PLAYOFF_COLUMNS])
     return out.withColumn("made_playoffs", (F.col("playoff_games") > 0).cast("int"))
 
 

@@ -194,7 +194,7 @@ def upsert_contracts(spark: SparkSession, raw: DataFrame, cutoff: str, table_dir
     (a UTC wall-clock time, ``YYYY-MM-DD HH:MM:SS``; version 0), then merge the records loaded at or after it (version 1).
     Only players touched by the later records are re-aggregated; the others
     are carried over. Returns the final table."""
-    ts = F.to_utc_timestamp(F.lit(cutoff).cast("timestamp_ntz"), "UTC")
+    ts = F.lit(f"{cutoff}+00:00").cast("timestamp")
     early = cleaned_contract_rows(raw.filter(F.col("loaded_at") < ts))
     late = cleaned_contract_rows(raw.filter(F.col("loaded_at") >= ts))
     v0 = os.path.join(table_dir, "version=0")
