@@ -40,9 +40,13 @@ PROPOSED = {
 }
 KINDS = (*STRICT, "secret")
 CONTEXT = 24
-CUES = r"(?i)(?:phone|tel|call|mobile|fax|key|token|secret|password|auth)[^A-Za-z0-9]*$"
+CUES = r"(?i)(?:key|token|secret|password|auth)[^A-Za-z0-9]*$"
+#: Words that announce a phone number, and words that announce a number of another kind right after them.
+CALLS = r"(?i)(?:phone|\b(?:tel|mobile|cell|fax)\b|\b(?:call|dial))[^0-9]*$"
+LISTS = (r"(?i)\b(?:part|item|article|model|serial|order|invoice|ticket|case|ref|reference|sku|isbn)"
+         r"(?:[^A-Za-z0-9]+(?:no|nr|number|id|code))?[^A-Za-z0-9]*$")
 ROUNDS, DEPTH, EXAMPLES, PRECISION = 12, 3, 4000, 0.98
-FEATURES = ("length", "digits", "letters", "capitals", "marks", "runs", "cue", "quoted")
+FEATURES = ("length", "digits", "letters", "capitals", "marks", "runs", "joints", "cue", "quoted", "calls", "lists")
 
 
 class Selector(NamedTuple):
@@ -121,32 +125,53 @@ def _features(found: Column, before: Column) -> Column:
         return F.length(found) - F.length(F.regexp_replace(found, pattern, ""))
 
     values = (F.length(found), count("[0-9]"), count("[A-Za-z]"), count("[A-Z]"), count("[^A-Za-z0-9]"),
-              F.size(F.split(found, "(?<=[0-9])(?=[^0-9])")), before.rlike(CUES), before.rlike("[\"'=:]$"))
+              F.size(F.split(found, "(?<=[0-9])(?=[^0-9])")), count("[().-]"), before.rlike(CUES),
+              before.rlike("[\"'=:]$"), before.rlike(CALLS), before.rlike(LISTS))
     return F.struct(*(v.cast("double").alias(name) for name, v in zip(FEATURES, values)))
 
 
 def training_examples(spark: SparkSession, n: int = EXAMPLES) -> DataFrame:
-    """Made-up proposals, ``kind``, ``found`` and the text ``before`` them, labelled by how they were made."""
+    """Made-up proposals, ``kind``, ``found`` and the text ``before`` them, labelled by how they were made.
+
+    Digits in the shape of a phone number are one after a word like "call" and
+    none after one like "part no.". After other words brackets, hyphens or full
+    stops make them one; blanks alone, as between the columns of a table, do not.
+    """
     h = F.sha2(F.col("id").cast("string"), 256)
     d = F.translate(h, "abcdef", "012345")
-    shapes = [  # kind, label, span
-        ("phone", 1, F.concat(F.lit("("), F.substring(d, 1, 3), F.lit(") "), F.substring(d, 4, 3), F.lit("-"), F.substring(d, 7, 4))),
-        ("phone", 1, F.concat_ws("-", F.substring(d, 1, 3), F.substring(d, 4, 3), F.substring(d, 7, 4))),
-        ("phone", 0, F.concat_ws(" ", F.substring(d, 1, 3), F.substring(d, 4, 7))),
-        ("phone", 0, F.concat_ws(" ", F.substring(d, 1, 3), F.substring(d, 4, 3), F.substring(d, 7, 4))),
+    area, office, line = F.substring(d, 1, 3), F.substring(d, 4, 3), F.substring(d, 7, 4)
+    shapes = [  # kind, label after words that announce nothing, span
+        ("phone", 1, F.concat(F.lit("("), area, F.lit(") "), office, F.lit("-"), line)),
+        ("phone", 1, F.concat(F.lit("("), area, F.lit(")"), office, F.lit("-"), line)),
+        ("phone", 1, F.concat(F.lit("("), area, F.lit(") "), office, F.lit(" "), line)),
+        ("phone", 1, F.concat_ws("-", area, office, line)),
+        ("phone", 1, F.concat_ws(".", area, office, line)),
+        ("phone", 0, F.concat_ws(" ", area, office, line)),
+        ("phone", 0, F.concat_ws(" ", area, F.concat(office, line))),
+        ("phone", 0, F.concat(area, office, line)),
         ("secret", 1, F.substring(h, 1, 40)),
         ("secret", 1, F.substring(F.base64(F.unhex(h)), 1, 32)),
+        ("secret", 1, F.concat(F.lit("AKIA"), F.substring(F.upper(F.translate(F.base64(F.unhex(h)), "+/", "xy")), 1, 16))),
+        ("secret", 1, F.concat(F.lit("password="), F.substring(h, 1, 18))),
         ("secret", 0, F.concat_ws("-", F.lit("chapter"), F.substring(d, 1, 2), F.lit("of-the-long-guide"))),
         ("secret", 0, F.concat(F.lit("/archive/"), F.substring(d, 1, 4), F.lit("/some-page-title/"))),
         ("secret", 0, F.substring(F.repeat(F.substring(d, 1, 1), 40), 1, 30)),
     ]
-    pick = F.col("id") % len(shapes)
-    made = F.lit(None)
+    leads = [  # text before, label of a phone number after it if the text decides
+        ("some words ", None), ("see ", None), ("token = \"", None), ("key: ", None), ("", None),
+        ("call ", 1), ("phone ", 1), ("Tel.: ", 1), ("call me today at ", 1),
+        ("part no. ", 0), ("order #", 0), ("invoice ", 0), ("call about item ", 0),
+    ]
+    # Both lists have an odd length, so every fourth example still has each pair of them.
+    pick, lead = F.col("id") % len(shapes), F.floor(F.col("id") / len(shapes)) % len(leads)
+    made = told = F.lit(None)
     for i, (kind, label, found) in enumerate(shapes):
         made = F.when(pick == i, F.struct(F.lit(kind).alias("kind"), F.lit(label).alias("label"), found.alias("found"))).otherwise(made)
-    lead = F.element_at(F.array(*map(F.lit, ["some words ", "call ", "token = \"", "key: ", "see ", "phone "])),
-                        (F.col("id") / len(shapes)).cast("int") % 6 + 1)
-    return spark.range(n).select(made.alias("m"), lead.alias("before"), "id").select("m.*", "before", "id")
+    for i, (before, label) in enumerate(leads):
+        told = F.when(lead == i, F.struct(F.lit(before).alias("before"), F.lit(label).cast("int").alias("label"))).otherwise(told)
+    label = F.when(F.col("m.kind") == "phone", F.coalesce("t.label", "m.label")).otherwise(F.col("m.label"))
+    return spark.range(n).select(made.alias("m"), told.alias("t"), "id").select(
+        "m.kind", label.alias("label"), "m.found", "t.before", "id")
 
 
 def _tree(node) -> float | tuple:
