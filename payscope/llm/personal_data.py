@@ -35,7 +35,7 @@ STRICT = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 PROPOSED = {
-    "phone": r"(?<![0-9+.-])\(?[0-9]{3}\)?[ .-]{1,2}[0-9]{3}[ .-]?[0-9]{4}(?![0-9.-])",
+    "phone": r"(?<![0-9+])(?<![0-9][.-])\(?[0-9]{3}\)?[ .-]{0,2}[0-9]{3}[ .-]?[0-9]{4}(?![0-9]|[.-][0-9])",
     "secret": r"(?<![A-Za-z0-9_+/=-])(?=[A-Za-z_+/=-]{0,40}[0-9])[A-Za-z0-9_+/=-]{20,}+",
 }
 KINDS = (*STRICT, "secret")
