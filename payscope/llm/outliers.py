@@ -12,8 +12,8 @@ covariance of those. Every step aggregates all rows, so a group of any size is
 spread over all tasks.
 
 Defined results: a null text counts as empty; a null language or source is a
-group of its own; groups with fewer than ``MIN_PEERS`` texts are judged within
-their language, and are kept if that is too small as well.
+group of its own; groups with fewer than ``MIN_PEERS`` texts are judged by what
+is usual for all texts of their language, and are kept if those are too few as well.
 """
 
 from __future__ import annotations
@@ -90,22 +90,31 @@ def usual_statistics(rows: DataFrame) -> DataFrame:
         "scale", F.least(F.lit(1.0), F.lit(USUAL_DISTANCE) / F.greatest("median", F.lit(1e-9)))).drop("median")
 
 
+def _group(*columns: str) -> Column:
+    """A name for each combination of values, nulls among them."""
+    return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+
+
 def judge_texts(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id``, the text counts, ``base_failed``,
     ``distance`` from its peers (null where none were found) and ``kept``."""
     counts = cut_lineage(text_statistics(docs, ["doc_id", "lang", "source"]).withColumn(
         "base_failed", F.expr(f"n_words < {MIN_WORDS} or 100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words")))
     measured = counts.filter("not base_failed").withColumns(
-        {"own": F.to_json(F.struct("lang", "source")), "wide": F.to_json(F.struct("lang"))}
+        {"own": _group("lang", "source"), "wide": _group("lang")}
         | {m: F.expr(f"coalesce({e}, 0D)") for m, e in zip(_M, MEASURES)})
     own = measured.groupBy("own", "wide").agg(F.count("*").alias("n"))
-    peers = own.withColumn("peers", F.expr(f"if(n >= {MIN_PEERS}, own, wide)"))
-    enough = peers.groupBy("peers").agg(F.sum("n").alias("n")).filter(F.col("n") >= MIN_PEERS).select("peers")
-    peers = cut_lineage(peers.join(enough, "peers").select("own", "peers"))
-    usual = usual_statistics(measured.join(peers, "own").select("peers", *_M))
-    limits = cut_lineage(peers.join(usual, "peers").drop("peers"))
+    languages = own.groupBy("wide").agg(F.sum("n").alias("texts"), F.min("n").alias("fewest")).filter(
+        F.col("texts") >= MIN_PEERS)
+    # ``peers`` judge a group; ``member_of`` are the peers that its own texts count for.
+    groups = cut_lineage(own.join(languages, "wide").select(
+        "own", F.expr(f"if(n >= {MIN_PEERS}, own, wide)").alias("peers"),
+        F.expr(f"array_compact(array(if(n >= {MIN_PEERS}, own, null), if(fewest < {MIN_PEERS}, wide, null)))").alias("member_of")))
+    usual = usual_statistics(measured.join(groups.select("own", "member_of"), "own").select(
+        F.explode("member_of").alias("peers"), *_M))
+    limits = cut_lineage(groups.select("own", "peers").join(usual, "peers").drop("peers"))
     judged = counts.withColumns(
-        {"own": F.to_json(F.struct("lang", "source"))} | {m: F.expr(f"coalesce({e}, 0D)") for m, e in zip(_M, MEASURES)}
+        {"own": _group("lang", "source")} | {m: F.expr(f"coalesce({e}, 0D)") for m, e in zip(_M, MEASURES)}
     ).join(limits, "own", "left").withColumn(
         "distance", F.when(~F.col("base_failed"), _distance() * F.col("scale")))
     return judged.withColumn("kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= LIMIT)).drop(

@@ -45,6 +45,17 @@ def test_outliers_are_rejected_and_peers_kept(spark):
     assert {r.kept for r in rows if r.doc_id < 1000} == {True}
 
 
+@pytest.mark.parametrize("large", ["s", None])
+def test_small_sources_are_judged_by_their_whole_language(spark, large):
+    # Made-up texts: a large source, and a small one with some texts full of symbols.
+    good = [(i, " ".join(f"word{(i * k) % 97}" for k in range(1, 60)), "en", large if i <= 300 else "small", "")
+            for i in range(1, 351)]
+    bad = [(1000 + i, " ".join(f"w{(i * k) % 97}&%$" for k in range(1, 60)), "en", "small", "") for i in range(1, 11)]
+    rows = judge_texts(spark.createDataFrame(good + bad, SCHEMA)).filter("not base_failed").collect()
+    assert {r.kept for r in rows if r.doc_id > 1000} == {False}
+    assert {r.kept for r in rows if r.doc_id < 1000} == {True}
+
+
 def test_held_out_quality(spark, tables):
     folder = os.path.join(os.path.dirname(tables), "sf0.01")
     labels = spark.read.parquet(os.path.join(folder, "labels.parquet"))
