@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payscope.llm.benchmark_leaks import find_leaks
@@ -22,6 +22,13 @@ from payscope.session import checkpoint_dir
 from payscope.sources.tables import read_table
 
 
+def _text_key() -> Column:
+    """A number for each text, by which decisions find their rows: ids may be
+    missing or repeated. Texts without words are told apart by id as well."""
+    has_words = F.coalesce("text", F.lit("")).rlike(r"\S")
+    return F.xxhash64("text", F.when(~has_words, F.col("doc_id")))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a language, and name it where the label is missing."""
     found = identify_languages(docs, learn_profiles(docs), keep=docs.columns)
@@ -32,15 +39,22 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies, and
     one of rows that repeat both id and text."""
-    first = similar_groups(docs, shingle_words=5, percent=80).filter(
-        F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id"))
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates(["doc_id", "text"])
+    keyed = docs.withColumn("text_key", _text_key())
+    groups = similar_groups(keyed.select(F.col("text_key").alias("doc_id"), "text"), shingle_words=5, percent=80).select(
+        F.col("doc_id").alias("text_key"), "component_id").dropDuplicates(["text_key"])
+    first = (keyed.groupBy("text_key").agg(F.min("doc_id").alias("doc_id")).join(groups, "text_key")
+             .groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "text_key")).alias("first"))
+             .select(F.col("first.text_key").alias("kept_key"), F.col("first.doc_id").alias("kept_id")))
+    kept = (F.col("text_key") == F.col("kept_key")) & F.col("doc_id").eqNullSafe(F.col("kept_id"))
+    return keyed.join(first, kept, "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    leaks = find_leaks(docs, read_table(spark, sf_dir, "benchmark")).select(F.col("doc_id").alias("leak_id"))
-    return docs.join(leaks, F.col("doc_id").eqNullSafe(F.col("leak_id")), "left_anti")
+    keyed = docs.withColumn("text_key", _text_key())
+    leaks = find_leaks(keyed.select(F.col("text_key").alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark")).select(
+        F.col("doc_id").alias("text_key"))
+    return keyed.join(leaks, "text_key", "left_anti").select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 import os
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, drop_benchmark_leaks, keep_one_of_each_group, run
+
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
 
 def test_stages_on_odd_rows(spark, scratch):
@@ -12,7 +14,7 @@ def test_stages_on_odd_rows(spark, scratch):
     rows = [(1, base, "en"), (2, base + " more", "en"), (3, "so " + item, "en"), (4, "write to me.you@mail.example now", None),
             (5, None, "en"), (6, "", "en"), (7, "1 2 3", "en"), (None, "nobody's text", "en"), (8, "same row", "en"),
             (8, "same row", "en")]
-    docs = spark.createDataFrame([(*r, "s", 0) for r in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    docs = spark.createDataFrame([(*r, "s", 0) for r in rows], SCHEMA)
     spark.createDataFrame([(0, item)], "item_id long, text string").write.parquet(os.path.join(scratch, "benchmark.parquet"))
     kept = {}
     for i, (name, stage) in enumerate(STAGES):
@@ -29,6 +31,23 @@ def test_stages_on_odd_rows(spark, scratch):
     assert kept["benchmark_leaks"] == kept["packing"] == [1, 4, 8, None]
 
 
+def test_rows_without_an_own_id_are_decided_on_their_own(spark, scratch):
+    # Made-up documents, near copies of each other or with a benchmark item.
+    base = " ".join(f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(60))
+    item = " ".join(f"item{chr(97 + i % 26)}" for i in range(26))
+    rows = [(None, base), (None, base + " more"), (None, "a clean text"), (None, "so " + item), (None, ""), (5, ""), (6, ""),
+            (7, "another clean text"), (7, "now " + item + " again"), (9, base + " end"), (7, base + " last")]
+    docs = spark.createDataFrame([(*r, "en", "s", 0) for r in rows], SCHEMA)
+    spark.createDataFrame([(0, item)], "item_id long, text string").write.parquet(os.path.join(scratch, "benchmark.parquet"))
+
+    def left(stage):
+        return sorted(((r.doc_id, r.text) for r in stage(spark, docs, scratch).collect()), key=str)
+
+    assert left(drop_benchmark_leaks) == sorted((r for r in rows if item not in r[1]), key=str)
+    copies = {base, base + " more", base + " end", "so " + item}
+    assert left(keep_one_of_each_group) == sorted((r for r in rows if r[1] not in copies), key=str)
+
+
 def test_sample_corpus(spark, tables):
     packed = run(spark, tables)
     assert 0 < packed.select("doc_id").distinct().count() < 200
