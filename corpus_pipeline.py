@@ -30,10 +30,12 @@ def _text_key() -> Column:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a language, and name it where the label is missing."""
+    """Drop documents without a letter, and name the language where the label is
+    missing and other labels tell what it is."""
     found = identify_languages(docs, learn_profiles(docs), keep=docs.columns)
-    return found.filter(F.col("lang_pred") != UNDETERMINED).withColumn(
-        "lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    known = F.col("lang_pred") != UNDETERMINED
+    return found.filter(known | F.col("text").rlike(r"\p{L}")).withColumn(
+        "lang", F.coalesce("lang", F.when(known, F.col("lang_pred")))).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

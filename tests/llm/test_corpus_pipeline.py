@@ -2,7 +2,7 @@
 
 import os
 
-from corpus_pipeline import STAGES, drop_benchmark_leaks, keep_one_of_each_group, run
+from corpus_pipeline import STAGES, drop_benchmark_leaks, keep_known_languages, keep_one_of_each_group, run
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -48,6 +48,13 @@ def test_rows_without_an_own_id_are_decided_on_their_own(spark, scratch):
     assert left(keep_one_of_each_group) == sorted((r for r in rows if r[1] not in copies), key=str)
 
 
+def test_documents_stay_when_no_language_is_labelled(spark, scratch):
+    texts = ["some words", "日本", "é", "1 2 3", "", None]
+    docs = spark.createDataFrame([(i, t, None, "s", 0) for i, t in enumerate(texts)], SCHEMA)
+    assert sorted((r.doc_id, r.lang) for r in keep_known_languages(spark, docs, scratch).collect()) == [
+        (0, None), (1, None), (2, None)]
+
+
 def test_sample_corpus(spark, tables):
     packed = run(spark, tables)
     assert 0 < packed.select("doc_id").distinct().count() < 200
