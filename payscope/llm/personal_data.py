@@ -11,8 +11,8 @@ column expressions. Everything that touches documents is built from column
 functions.
 
 Defined results: a null text counts as empty; positions count code points and
-ends are exclusive; proposals that overlap a strict span are dropped; where kept
-spans overlap, redaction replaces the one that starts first and skips the others.
+ends are exclusive; proposals that overlap a strict span are dropped; spans that
+overlap are redacted as one, named after the longest of those that start first.
 """
 
 from __future__ import annotations
@@ -220,16 +220,17 @@ def find_personal_data(docs: DataFrame, selector: Selector) -> DataFrame:
 
 
 def redacted(text: Column, spans: Column) -> Column:
-    """The text with every span replaced by its kind in angle brackets."""
+    """The text with every span, or run of overlapping spans, replaced by its kind in angle brackets."""
     by_start = F.sort_array(F.transform(spans, lambda s: F.struct(
-        s.start.alias("start"), s.end.alias("end"), s.kind.alias("kind"))))
+        s.start.alias("start"), (-s.end).alias("minus_end"), s.kind.alias("kind"))))
     begin = F.struct(F.array().cast("array<string>").alias("parts"), F.lit(0).alias("done"))
 
     def replace(state: Column, span: Column) -> Column:
         before = F.substring(text, state.done + 1, span.start - state.done)
-        return F.when(span.start < state.done, state).otherwise(F.struct(
+        longer = F.struct(state.parts.alias("parts"), F.greatest(state.done, -span.minus_end).alias("done"))
+        return F.when(span.start < state.done, longer).otherwise(F.struct(
             F.concat(state.parts, F.array(before, F.concat(F.lit("<"), span.kind, F.lit(">")))).alias("parts"),
-            span.end.alias("done")))
+            (-span.minus_end).alias("done")))
 
     return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(
         by_start, begin, replace, lambda s: F.concat(F.concat_ws("", s.parts), F.substring(text, s.done + 1, F.length(text)))))
