@@ -108,3 +108,36 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
         out *= _BASE
         out += words[k:k + n]
     return mix(out)
+
+
+class Runs(NamedTuple):
+    """Runs of wanted bytes: their hashes, first bytes, and each text's bounds among them."""
+
+    hashes: np.ndarray
+    starts: np.ndarray
+    bounds: np.ndarray
+    raw: np.ndarray
+
+
+def run_values(separators: bytes, fold_case: bool = True) -> np.ndarray:
+    """A value for every byte, 0 for the bytes that end a run."""
+    values = np.random.default_rng(20240917).integers(1, 1 << 63, 256, dtype=np.uint64)
+    if fold_case:
+        values[ord("A"):ord("Z") + 1] = values[ord("a"):ord("z") + 1]
+    values[np.frombuffer(separators, np.uint8)] = 0
+    return values
+
+
+def hashed_runs(texts: pa.Array, values: np.ndarray) -> Runs:
+    """Hash every run of bytes that have a value (see ``run_values``)."""
+    raw, bounds = _bytes_of(texts)
+    inside = values[raw] != 0
+    starts = inside.copy()
+    starts[1:] &= ~inside[:-1]
+    first = bounds[:-1][np.diff(bounds) > 0]
+    starts[first] = inside[first]
+    at = np.flatnonzero(starts)
+    if not len(at):
+        return Runs(np.empty(0, np.uint64), at, np.zeros(len(bounds), np.int64), raw)
+    up, down = _power_tables(len(raw))
+    return Runs(mix(np.add.reduceat(values[raw] * up[:len(raw)], at) * down[at]), at, np.searchsorted(at, bounds), raw)
