@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payscope.config import MEASURES, ROOKIE_APY_THRESHOLD, SKILL_POSITIONS, UNATTRIBUTED_PLAYER_IDS
-from payscope.functions import clean_id, is_valid_id, parse_number, readable_number, strip_ws
+from payscope.functions import clean_id, is_valid_id, nan_to_null, parse_number, readable_number, strip_ws
 from payscope.operators.contracts import parse_amounts
 from payscope.operators.ranking import top_k
 
@@ -136,6 +136,22 @@ def team_cap_exposure(clean: DataFrame, rookie_apy: float = ROOKIE_APY_THRESHOLD
                  F.count_if(F.col("apy") < rookie_apy).alias("rookie_scale")))
 
 
+def cap_commitments_by_year(raw: DataFrame) -> DataFrame:
+    """Salary cap that each team has committed per season, from the schedules of
+    the current contracts of all positions. Each player counts with one record:
+    the latest signed, then the best paid, then the first delivered."""
+    order = F.struct(F.col("year_signed").isNotNull(), "year_signed", parse_number("apy").isNotNull(), parse_number("apy"), -F.col("row_no"))
+    current = raw.filter("is_active").groupBy("otc_id").agg(F.max_by("cols", order).alias("cols"))
+    entries = current.select("otc_id", F.explode("cols").alias("entry")).filter("entry is not null").select("otc_id", "entry.*")
+
+    def total(amount: str) -> Column:
+        return F.coalesce(F.sum(nan_to_null(amount)), F.lit(0.0))
+
+    return entries.groupBy("team", "year").agg(
+        F.count_distinct("otc_id").alias("players"), total("cap_number").alias("cap_m"), total("base_salary").alias("base_salary_m"),
+        total("guaranteed_salary").alias("guaranteed_m"), F.count_if(nan_to_null("cap_number").isNull()).alias("missing_cap"))
+
+
 def contract_market_by_year(raw: DataFrame) -> DataFrame:
     """Deals per signing year and position, counting records delivered twice once."""
     apy = parse_number("apy")

@@ -7,6 +7,7 @@ the test-suite compares the Spark results with them row by row.
 """
 
 from payscope.config import MEASURES, PLAYOFF_COLUMNS
+from payscope.sources.tables import MISSING_TEXTS
 
 _NUM = r"'-?[0-9]+(\.[0-9]+)?'"
 
@@ -215,6 +216,44 @@ LAND_CONTRACT_FEED_SQL = "SELECT * FROM contracts_raw"
 
 CLEAN_CONTRACTS_SQL = CONTRACTS_CLEAN_SQL
 
+_CSV_TEXTS = ("player", "position", "team", "value", "apy", "guaranteed", "player_page", "gsis_id", "date_of_birth", "college", "draft_team")
+_CSV_NUMBERS = ("apy_cap_pct", "inflated_value", "inflated_apy", "inflated_guaranteed")
+_MISSING = ", ".join(f"'{t}'" for t in ("", *MISSING_TEXTS))
+LOAD_CONTRACT_CSV_SQL = "SELECT * REPLACE (" + ", ".join(
+    [f"CASE WHEN {c} NOT IN ({_MISSING}) THEN {c} END AS {c}" for c in _CSV_TEXTS]
+    + [f"CASE WHEN NOT isnan({c}) THEN {c} END AS {c}" for c in _CSV_NUMBERS]) + ") FROM contracts_raw"
+
+#: One row per contract version: after each year's delivery, the clean contracts of all records so far.
+CONTRACT_HISTORY_SQL = f"""
+WITH years AS (SELECT DISTINCT year(loaded_at) AS delivery FROM contracts_raw),
+versions AS (
+  SELECT y.delivery, c.* FROM years y, LATERAL ({CONTRACTS_CLEAN_SQL.replace("FROM contracts_raw", "FROM (SELECT * FROM contracts_raw WHERE year(loaded_at) <= y.delivery)")}) c
+), changed AS (
+  SELECT * FROM (SELECT *, lag(v) OVER (PARTITION BY gsis_id ORDER BY delivery) AS before
+                 FROM (SELECT *, struct_pack(player, position, team, year_signed, years, fa_year, apy, total_value, total_guaranteed,
+                              guarantee_pct, draft_round, draft_overall, draft_year, inflated_apy) AS v FROM versions))
+  WHERE before IS NULL OR v IS DISTINCT FROM before
+)
+SELECT * EXCLUDE (delivery, v, before), CAST(delivery AS INTEGER) AS valid_from,
+       CAST(lead(delivery) OVER (PARTITION BY gsis_id ORDER BY delivery) AS INTEGER) AS valid_to
+FROM changed
+"""
+
+CAP_COMMITMENTS_BY_YEAR_SQL = f"""
+WITH current AS (
+  SELECT otc_id, cols FROM contracts_raw WHERE is_active
+  QUALIFY row_number() OVER (PARTITION BY otc_id ORDER BY year_signed DESC NULLS LAST, {_parse('apy')} DESC NULLS LAST, row_no) = 1
+), entries AS (
+  SELECT otc_id, unnest(cols) AS e FROM current
+)
+SELECT e.team AS team, e.year AS year, count(DISTINCT otc_id) AS players,
+       coalesce(sum(e.cap_number) FILTER (WHERE NOT isnan(e.cap_number)), 0) AS cap_m,
+       coalesce(sum(e.base_salary) FILTER (WHERE NOT isnan(e.base_salary)), 0) AS base_salary_m,
+       coalesce(sum(e.guaranteed_salary) FILTER (WHERE NOT isnan(e.guaranteed_salary)), 0) AS guaranteed_m,
+       count(*) FILTER (WHERE e.cap_number IS NULL OR isnan(e.cap_number)) AS missing_cap
+FROM entries WHERE e IS NOT NULL GROUP BY ALL
+"""
+
 TOP_CONTRACTS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY apy DESC, gsis_id) AS INTEGER) AS rank,
        gsis_id, player, position, team, apy, total_guaranteed, guarantee_pct
@@ -348,6 +387,44 @@ WHERE rn_desc = 1 AND loaded_at > make_timestamptz(season + 1, 3, 1, 0, 0, 0, 'U
 # --- player queries -------------------------------------------------------------
 _SKILL_SEASONS = f"(SELECT * FROM ({PLAYER_STATS_SQL}) WHERE position IN ('QB', 'RB', 'WR', 'TE'))"
 
+BUILD_PLAYER_STATS_SQL = PLAYER_STATS_SQL
+BUILD_PLAYER_TABLE_SQL = PLAYER_TABLE_SQL
+BUILD_FEATURES_SQL = FEATURES_SQL
+LATEST_SEASON_VALUES_SQL = f"""
+SELECT player_id,
+{_LATEST}
+FROM ({PLAYER_STATS_SQL}) WHERE position IN ('QB', 'RB', 'WR', 'TE') GROUP BY player_id
+"""
+
+AGING_CURVE_SQL = f"""
+WITH seasons AS (SELECT * FROM ({PLAYER_STATS_SQL}) WHERE position IN ('QB', 'RB', 'WR', 'TE'))
+SELECT b.position, CAST(floor(b.age) AS INTEGER) AS age, count(*) AS pairs,
+       avg(b.fantasy_points_ppr_pg - a.fantasy_points_ppr_pg) AS avg_change,
+       avg(CAST(b.fantasy_points_ppr_pg > a.fantasy_points_ppr_pg AS DOUBLE)) AS share_improved
+FROM seasons a JOIN seasons b ON a.player_id = b.player_id AND b.season = a.season + 1
+WHERE b.age IS NOT NULL AND a.fantasy_points_ppr_pg IS NOT NULL AND b.fantasy_points_ppr_pg IS NOT NULL
+GROUP BY ALL
+"""
+
+PRODUCTION_AFTER_SIGNING_SQL = f"""
+WITH seasons AS (SELECT player_id, season, fantasy_points_ppr_pg AS pg FROM ({PLAYER_STATS_SQL}) WHERE fantasy_points_ppr_pg IS NOT NULL),
+signings AS (
+  SELECT {_strip('gsis_id')} AS gsis_id, year_signed, position, {_parse('apy')} * 1000000 AS apy, year_signed + coalesce(years, 1) AS fa_year
+  FROM contracts_raw
+  WHERE position IN ('QB', 'RB', 'WR', 'TE') AND {_parse('apy')} > 0 AND year_signed IS NOT NULL
+    AND {_strip('gsis_id')} NOT IN ('', 'None', 'nan', 'NaN')
+  QUALIFY row_number() OVER (PARTITION BY {_strip('gsis_id')}, year_signed ORDER BY {_parse('apy')} DESC, row_no) = 1
+), spans AS (
+  SELECT *, least(fa_year, coalesce(lead(year_signed) OVER (PARTITION BY gsis_id ORDER BY year_signed), fa_year)) AS until FROM signings
+)
+SELECT s.gsis_id, year_signed, position, apy, b.season AS before_season, b.pg AS before_pg,
+       a.n AS after_seasons, a.pg AS after_pg, a.pg - b.pg AS change
+FROM spans s,
+     LATERAL (SELECT season, pg FROM seasons WHERE player_id = s.gsis_id AND season < s.year_signed ORDER BY season DESC LIMIT 1) b,
+     LATERAL (SELECT count(*) AS n, avg(pg) AS pg FROM seasons WHERE player_id = s.gsis_id AND season >= s.year_signed AND season < s.until) a
+WHERE a.n > 0
+"""
+
 CAREER_ROLLUP_SQL = f"""
 SELECT player_id, count(*) AS seasons,
   coalesce(sum(games), 0) AS career_games,

@@ -11,12 +11,16 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from payscope.sources.schemas import COLUMN_ALIASES, RAW_SCHEMAS, REQUIRED_COLUMNS
 
+#: Texts in CSV files that stand for a missing value.
+MISSING_TEXTS = ("NA", "N/A", "n/a", "#N/A", "#N/A N/A", "#NA", "<NA>", "NULL", "null", "None", "NaN", "nan", "-NaN", "-nan",
+                 "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN")
+
 
 def table_path(base_dir: str, name: str) -> str:
     """Path of table ``name`` under ``base_dir`` (``<base>/<name>.parquet``)."""
@@ -59,13 +63,32 @@ def feeds_version(spark: SparkSession, base_dir: str, names: Sequence[str] = tup
     return f"{n}-{int(total or 0) % (1 << 64):016x}"
 
 
-def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Load a CSV with a header; ``NA``-style tokens are left as text for the
-    cleaning step to parse, so nothing is silently turned into a number."""
-    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", False)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.csv(path)
+def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
+             required: Sequence[str] = ()) -> DataFrame:
+    """Read a CSV with a header, such as ``write_csv`` stores, as a typed table.
+
+    Text comes back exactly as it was, line breaks and surrounding white space
+    included; only empty text and the texts in ``MISSING_TEXTS`` are null.
+    Columns are found by their name in the header. With a ``schema`` they get its
+    types: nested ones are read from JSON, and NaN in a number column is null. A
+    column of the schema that the file lacks is null, unless it is ``required``.
+    """
+    reader = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+              .option("lineSep", "\n").option("enforceSchema", False))
+    names = reader.csv(path).columns
+    require_columns(names, required, path)
+    text = reader.schema(T.StructType([T.StructField(name, T.StringType()) for name in names])).csv(path)
+    text = text.select(*[F.when(~F.col(f"`{name}`").isin("", *MISSING_TEXTS), F.col(f"`{name}`")).alias(name) for name in names])
+    if schema is None:
+        return text
+    return text.select(*[(_typed(F.col(f.name), f.dataType) if f.name in names else F.lit(None).cast(f.dataType)).alias(f.name)
+                         for f in schema.fields])
+
+
+def _typed(text: Column, kind: T.DataType) -> Column:
+    if isinstance(kind, (T.ArrayType, T.MapType, T.StructType)):
+        return F.from_json(text, kind)
+    return text.cast(kind)
 
 
 def require_columns(present: Sequence[str], columns: Sequence[str], table: str) -> None:
@@ -83,15 +106,16 @@ def csv_ready(df: DataFrame) -> DataFrame:
     """Turn array, map and struct columns into JSON text so CSV can hold them."""
     nested = (T.ArrayType, T.MapType, T.StructType)
     return df.select(*[
-        F.to_json(F.col(f.name)).alias(f.name) if isinstance(f.dataType, nested) else F.col(f.name)
+        F.to_json(F.col(f"`{f.name}`")).alias(f.name) if isinstance(f.dataType, nested) else F.col(f"`{f.name}`")
         for f in df.schema.fields
     ])
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite a CSV copy with a header."""
-    (csv_ready(df).write.mode("overwrite")
-     .option("header", True).option("escape", '"').csv(path))
+    """Overwrite a CSV copy with a header; texts keep their white space and times their microseconds."""
+    (csv_ready(df).write.mode("overwrite").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path))
 
 
 def land_contract_feed(spark: SparkSession, sources: Sequence[str], out_dir: str | None = None,

@@ -8,11 +8,21 @@ from compare import assert_same, duck
 from sample_tables import data_root
 from payscope.plans import queries as Q
 from payscope.plans import reference_sql as R
+from payscope.streaming.history import contract_history
 
 # (query, reference SQL, key columns, whether row order is part of the result)
 CASES = [
     (Q.land_contract_feed, R.LAND_CONTRACT_FEED_SQL, ["row_no"], False),
     (Q.clean_contracts, R.CLEAN_CONTRACTS_SQL, ["gsis_id"], False),
+    (Q.load_contract_csv, R.LOAD_CONTRACT_CSV_SQL, ["row_no"], False),
+    (Q.cap_commitments_by_year, R.CAP_COMMITMENTS_BY_YEAR_SQL, ["team", "year"], False),
+    (Q.build_player_stats, R.BUILD_PLAYER_STATS_SQL, ["player_id", "season"], False),
+    (Q.latest_season_values, R.LATEST_SEASON_VALUES_SQL, ["player_id"], False),
+    (Q.build_player_table, R.BUILD_PLAYER_TABLE_SQL, ["player_id"], False),
+    (Q.build_features, R.BUILD_FEATURES_SQL, ["player_id"], False),
+    (Q.aging_curve, R.AGING_CURVE_SQL, ["position", "age"], False),
+    (Q.production_after_signing, R.PRODUCTION_AFTER_SIGNING_SQL, ["gsis_id", "year_signed"], False),
+    (contract_history, R.CONTRACT_HISTORY_SQL, ["gsis_id", "valid_from"], False),
     (Q.top_contracts, R.TOP_CONTRACTS_SQL, ["rank"], False),
     (Q.preview_rows, R.PREVIEW_ROWS_SQL, ["rank"], False),
     (Q.cleaning_funnel, R.CLEANING_FUNNEL_SQL, ["stage_order"], False),

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from sample_tables import data_root
 from payscope.plans import queries as Q
-from payscope.sources import feeds_version, read_table, scan_csv
+from payscope.plans.stages import PLAYER_STATS_COLUMNS
+from payscope.sources import feeds_version, read_table, scan_csv, write_csv
+from payscope.sources.schemas import RAW_SCHEMAS, REQUIRED_COLUMNS
 
 
 @pytest.fixture
@@ -35,6 +37,37 @@ def test_landed_feed_has_a_csv_copy_with_json_schedules(spark, odd, scratch):
     assert csv.filter("cols not like '[%'").count() == 0
 
 
+def test_csv_keeps_texts_types_and_times(spark, scratch):
+    # Made-up texts that CSV readers tend to change.
+    texts = [' a ', '"quoted", twice', 'line\nbreak', 'carriage\r\nreturn', 'back\\slash', '\ttab', ' nan ', 'é,"', "#", "''", 'NA', 'nan', '', None]
+    df = spark.createDataFrame([(i, t, float("nan") if i == 3 else i / 3, [(i, t)] if i % 2 else None, t) for i, t in enumerate(texts)],
+                               "id long, text string, x double, parts array<struct<n: int, t: string>>, `odd.name` string")
+    df = df.withColumn("at", F.timestamp_micros(F.col("id") + 1_700_000_000_123_456))
+    write_csv(df, scratch)
+    back = {r.id: r for r in scan_csv(spark, scratch, df.schema, required=["id"]).collect()}
+    for r in df.collect():
+        text = r.text if r.text not in ("NA", "nan", "") else None
+        assert (back[r.id].text, back[r.id].parts, back[r.id]["odd.name"], back[r.id]["at"]) == (text, r.parts, text, r["at"])
+        assert back[r.id].x == (None if r.id == 3 else r.x)
+
+
+def test_csv_without_a_needed_column_names_it(spark, odd, scratch):
+    write_csv(read_table(spark, odd, "contracts_raw").drop("gsis_id", "college"), scratch)
+    with pytest.raises(ValueError, match="gsis_id"):
+        scan_csv(spark, scratch, RAW_SCHEMAS["contracts_raw"], REQUIRED_COLUMNS["contracts_raw"])
+
+
+def test_stage_queries_store_all_columns_and_return_the_main_ones(spark, odd, scratch):
+    rows = Q.build_player_stats(spark, odd, scratch)
+    assert set(rows.columns) < set(stored(spark, scratch, "player_stats").columns)
+    assert stored(spark, scratch, "player_stats").columns == list(PLAYER_STATS_COLUMNS)
+    rows = Q.build_player_table(spark, odd, scratch)
+    table = stored(spark, scratch, "merged_data")
+    assert set(rows.columns) < set(table.columns)
+    csv = scan_csv(spark, os.path.join(scratch, "merged_data.csv"), table.schema)
+    assert csv.count() == table.count() and csv.columns == table.columns
+
+
 @pytest.mark.parametrize("query, feed, bad, good", [
     (Q.contract_feed_validation, "contracts_raw", "contracts_quarantine", "contracts_valid"),
     (Q.stats_feed_validation, "seasonal_stats", "stats_quarantine", "stats_clean"),
