@@ -169,9 +169,7 @@ CV_FOLDS = 4
 
 @dataclass(frozen=True)
 class BoostSetting:
-    """Boosted-tree settings. ``learning_rate`` is the shrinkage applied to each
-    tree's fit of the plain residual; MLlib's squared loss fits twice the
-    residual, so its ``stepSize`` is half of it."""
+    """Boosted-tree settings; ``sampling`` is the share of rows and of features that each tree sees."""
 
     name: str
     rounds: int
@@ -180,10 +178,6 @@ class BoostSetting:
     sampling: float
     min_rows_per_leaf: int = 1
 
-    @property
-    def mllib_step_size(self) -> float:
-        return self.learning_rate / 2.0
-
 
 NORMAL_SETTING = BoostSetting("normal", 500, 0.02, 3, 0.75, 5)
 SMALL_SETTING = BoostSetting("small", 200, 0.05, 3, 0.8, 1)

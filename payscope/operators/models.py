@@ -1,32 +1,31 @@
-"""Per-position archetype clustering and pay models on MLlib.
-
-Every position is modelled on its own. The feature rows of a position are
-persisted once and each MLlib fit runs distributed over them; positions are
-fitted concurrently from a small thread pool (MLlib fits are Spark jobs, so
-threads only overlap scheduling, the work stays on the executors).
-Group statistics (means, deviations, cluster pay ranks) are ``groupBy``
-aggregations joined back with a broadcast of one row per position or cluster.
+"""Per-position archetype clusters and pay models.
+
+Every position is modelled on its own: archetypes by MLlib's k-means, pay by
+boosted trees (``payscope.operators.boosting``). Group statistics (means,
+deviations, cluster pay ranks) are ``groupBy`` aggregations joined back with a
+broadcast of one row per position or cluster.
 """
 
 from __future__ import annotations
 
-import json
 import os
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from payscope.config import (
     ARCHETYPE_LABELS, CLUSTER_FEATURES, CV_FOLDS, DEFAULT_CONFIG, KMEANS_MAX_ITER, MAX_CLUSTERS,
-    MIN_CLUSTERS, ROWS_PER_CLUSTER, BoostSetting, ValuationConfig, regression_features,
+    MIN_CLUSTERS, ROWS_PER_CLUSTER, ValuationConfig, regression_features,
 )
+from payscope.operators.boosting import BoostedTrees, Fit, fit_trees, scored
+from payscope.operators.ranking import ranked
 from payscope.session import cut_lineage
 
 # --- feature layout -------------------------------------------------------------
@@ -144,287 +143,178 @@ def regression_metrics(df: DataFrame, label: str, prediction: str, holdout_col:
         F.when(big & (F.col("_held") >= 2) & (F.col("_sst") != 0), 1 - F.col("_sse") / F.col("_sst")).alias("r2"))
 
 
-# --- fitting ----------------------------------------------------------------------
+# --- pay models -------------------------------------------------------------------
 
 @dataclass
-class PositionModels:
+class PayModel:
+    """A position's fitted pay model, on ``train_rows`` of its ``rows`` players."""
+
     position: str
     setting: str
     rows: int
     train_rows: int
-    features: list
-    regressor: PipelineModel | None = None
-    clusterer: PipelineModel | None = None
-    cluster_features: list | None = None
-    k: int = 0
+    trees: BoostedTrees
+
+
+def _feature_columns(positions: Sequence[str]) -> dict[str, Column]:
+    return {f: zero_filled(f) for f in sorted({f for p in positions for f in regression_features(p)})}
+
+
+def fit_pay_models(features: DataFrame, cfg: ValuationConfig = DEFAULT_CONFIG, drop_leaked: bool = False) -> dict[str, PayModel]:
+    """Each position's pay model. Positions with at least ``min_rows_for_holdout``
+    rows use the normal setting on their training players, smaller ones the small
+    setting on all rows. ``features`` must carry ``is_holdout`` (see ``holdout_split``)."""
+    sizes = {r["position"]: r for r in features.filter(F.col("position").isin(*cfg.positions)).groupBy("position").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(~F.col("is_holdout")).alias("train")).collect()}
+    big = {p: r["rows"] >= cfg.min_rows_for_holdout for p, r in sizes.items()}
+    fits = [Fit(p, p, regression_features(p, drop_leaked), cfg.normal if big[p] else cfg.small,
+                ~F.col("is_holdout") if big[p] else F.lit(True)) for p in cfg.positions if p in sizes]
+    trees = fit_trees(features, fits, _feature_columns(cfg.positions), "position", "player_id", "apy_m", cfg.seed)
+    return {f.name: PayModel(f.name, f.setting.name, sizes[f.name]["rows"], sizes[f.name]["train" if big[f.name] else "rows"], trees[f.name])
+            for f in fits if f.name in trees}
+
+
+def predict_positions(models: Mapping[str, PayModel], features: DataFrame, floor: float = 1.1) -> DataFrame:
+    """Add ``raw_score``, by the model of each row's position, and
+    ``predicted_apy_m``, at least ``floor``; both null without a model."""
+    trees = {p: m.trees for p, m in models.items()}
+    out = scored(features, trees, F.col("position"), _feature_columns(list(models)))
+    return out.withColumn("predicted_apy_m", F.when(F.col("raw_score").isNotNull(), F.greatest("raw_score", F.lit(floor))))
+
+
+def contiguous_folds(features: DataFrame, folds: int = CV_FOLDS) -> DataFrame:
+    """Each position's players in order of their id, cut into ``folds`` runs of
+    equal length; the first runs take the players left over."""
+    place = ranked(features.select("player_id", "position"), ["position"], [F.col("player_id")], "place")
+    sizes = features.groupBy("position").agg(F.count(F.lit(1)).alias("n"))
+    least, longer = F.expr(f"n div {folds}"), F.expr(f"n % {folds}")
+    before = longer * (least + 1)
+    at = F.col("place") - 1
+    fold = F.when(at < before, F.floor(at / (least + 1))).otherwise(longer + F.floor((at - before) / F.greatest(least, F.lit(1))))
+    return place.join(F.broadcast(sizes), "position").select("player_id", fold.cast("int").alias("fold"))
+
+
+def cross_validate(features: DataFrame, cfg: ValuationConfig = DEFAULT_CONFIG, folds: int = CV_FOLDS) -> DataFrame:
+    """R² over contiguous folds of each position's players, unfloored, with the
+    normal setting. All folds of all positions are fitted together. A fold that
+    can't be fitted or scored has no R²; mean and population deviation are over
+    the others."""
+    rows = cut_lineage(features.filter(F.col("position").isin(*cfg.positions)).join(contiguous_folds(features, folds), "player_id"))
+    present = [r["position"] for r in rows.select("position").distinct().collect()]
+    fits = [Fit(f"{p}/{i}", p, regression_features(p), cfg.normal, F.col("fold") != i) for p in present for i in range(folds)]
+    columns = _feature_columns(cfg.positions)
+    trees = fit_trees(rows, fits, columns, "position", "player_id", "apy_m", cfg.seed)
+    out = scored(rows, trees, F.concat_ws("/", "position", "fold"), columns)
+    error = F.col("raw_score") - F.col("apy_m")
+    of_fold = out.groupBy("position", "fold").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(error * error).alias("sse"), (F.var_pop("apy_m") * F.count("apy_m")).alias("sst"))
+    r2 = F.when((F.col("n") >= 2) & (F.col("sst") > 0), 1 - F.col("sse") / F.col("sst"))
+    return of_fold.withColumn("r2", r2).groupBy("position").agg(
+        F.sum("n").alias("rows"), F.lit(folds).alias("folds"), F.count("r2").cast("int").alias("folds_scored"),
+        F.avg("r2").alias("r2_mean"), F.stddev_pop("r2").alias("r2_std"))
+
+
+def top_features(models: Mapping[str, PayModel], k: int = 5, spark: SparkSession | None = None) -> DataFrame:
+    """The k features that brought the most gain to each normal-setting model."""
+    rows = []
+    for p, m in models.items():
+        if m.setting == "normal":
+            best = sorted(zip(m.trees.importance.tolist(), m.trees.features), key=lambda t: -t[0])[:k]
+            rows += [(p, i, f, v) for i, (v, f) in enumerate(best, 1)]
+    spark = spark or SparkSession.getActiveSession()
+    return spark.createDataFrame(rows, "position string, rank int, feature string, importance double")
+
 
+_STORED_MODEL = ("position string, setting string, rows long, train_rows long, fitted_on string, features array<string>, base double, "
+                 "trees int, split array<int>, threshold array<double>, value array<double>, importance array<double>")
 
-def _assembler(feats: Sequence[str], out: str = "features") -> VectorAssembler:
-    return VectorAssembler(inputCols=[f"__f_{f}" for f in feats], outputCol=out, handleInvalid="keep")
 
+def save_pay_models(spark: SparkSession, models: Mapping[str, PayModel], path: str, fitted_on: str = "") -> None:
+    """Store all pay models with their feature lists as one table."""
+    rows = [(m.position, m.setting, m.rows, m.train_rows, fitted_on, t.features, t.base, len(t.split), t.split.ravel().tolist(),
+             t.threshold.ravel().tolist(), t.value.ravel().tolist(), t.importance.tolist()) for m in models.values() for t in (m.trees,)]
+    spark.createDataFrame(rows, _STORED_MODEL).coalesce(1).write.mode("overwrite").parquet(os.path.join(path, "pay_models"))
+
+
+def load_pay_models(spark: SparkSession, path: str, fitted_on: str | None = None) -> dict[str, PayModel]:
+    """The stored models, or only those fitted on ``fitted_on``."""
+    stored = spark.read.schema(_STORED_MODEL).parquet(os.path.join(path, "pay_models"))
+    rows = (stored if fitted_on is None else stored.filter(F.col("fitted_on") == fitted_on)).collect()
+    return {r["position"]: PayModel(r["position"], r["setting"], r["rows"], r["train_rows"], BoostedTrees(
+        list(r["features"]), r["base"], *[np.array(r[c]).reshape(r["trees"], -1) for c in ("split", "threshold", "value")],
+        np.array(r["importance"]))) for r in rows}
+
+
+# --- archetypes -------------------------------------------------------------------
+
+@dataclass
+class Clusterer:
+    """A position's k-means model with its scaler; None for a single player."""
 
-def prepare_inputs(df: DataFrame, feats: Sequence[str]) -> DataFrame:
+    position: str
+    k: int
+    features: list[str]
+    model: PipelineModel | None = None
+
+
+def _inputs(df: DataFrame, feats: Sequence[str]) -> DataFrame:
     """Zero-filled copies of the features under reserved names, so a stored
     model can score any frame that has the raw feature columns."""
     return df.withColumns({f"__f_{f}": zero_filled(f) for f in feats})
 
 
-def gbt_pipeline(feats: Sequence[str], setting: BoostSetting, seed: int, label: str = "apy_m") -> Pipeline:
-    gbt = GBTRegressor(
-        labelCol=label, featuresCol="features", predictionCol="raw_score",
-        maxIter=setting.rounds, stepSize=setting.mllib_step_size, maxDepth=setting.max_depth,
-        subsamplingRate=setting.sampling, featureSubsetStrategy=str(setting.sampling),
-        minInstancesPerNode=setting.min_rows_per_leaf, seed=seed, lossType="squared")
-    return Pipeline(stages=[_assembler(feats), gbt])
-
-
 ROWS_PER_FIT_PARTITION = 200_000
 
 
-def fit_partitions(rows: int) -> int:
-    """Partitions for an iterative fit: enough to spread large inputs, few for
-    small ones (each boosting round runs several jobs, and every extra task
-    per job is pure scheduling cost when the data is small)."""
-    return max(1, -(-rows // ROWS_PER_FIT_PARTITION))
-
-
-def fit_regressor(rows: DataFrame, feats: Sequence[str], setting: BoostSetting, seed: int,
-                  n_rows: int | None = None) -> PipelineModel:
-    data = prepare_inputs(rows, feats)
-    if n_rows is not None:
-        data = data.coalesce(fit_partitions(n_rows))
-    data = data.persist()
-    try:
-        return gbt_pipeline(feats, setting, seed).fit(data)
-    finally:
-        data.unpersist()
-
-
-def fit_kmeans_start(prepared: DataFrame, feats: Sequence[str], k: int, seed: int) -> PipelineModel:
-    scaler = StandardScaler(inputCol="features", outputCol="scaled", withMean=True, withStd=True)
-    km = KMeans(featuresCol="scaled", predictionCol="cluster", k=k, seed=seed,
-                maxIter=KMEANS_MAX_ITER, tol=1e-9)
-    return Pipeline(stages=[_assembler(feats), scaler, km]).fit(prepared)
-
-
-def best_clusterer(models: Sequence[PipelineModel]) -> PipelineModel:
-    """The start with the lowest within-cluster sum of squares (first on ties)."""
-    best, best_cost = None, None
-    for m in models:
-        cost = m.stages[-1].summary.trainingCost
-        if best_cost is None or cost < best_cost:
-            best, best_cost = m, cost
-    return best
-
-
-def assign_clusters(model: PipelineModel | None, rows: DataFrame, feats: Sequence[str]) -> DataFrame:
-    if model is None:
-        return rows.withColumn("cluster", F.lit(0))
-    return model.transform(prepare_inputs(rows, feats)).withColumn("cluster", F.col("cluster").cast("int"))
-
-
-def score(model: PipelineModel, rows: DataFrame, feats: Sequence[str], floor: float) -> DataFrame:
-    """``raw_score`` and ``predicted_apy_m`` = max(floor, raw_score)."""
-    out = model.transform(prepare_inputs(rows, feats))
-    return out.withColumn("predicted_apy_m", F.greatest(F.col("raw_score"), F.lit(floor)))
-
-
-def _split_positions(features: DataFrame, positions: Sequence[str]) -> dict:
-    counts = {r["position"]: r["n"] for r in
-              features.groupBy("position").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return {p: counts[p] for p in positions if counts.get(p, 0) > 0}
-
-
-def _run_parallel(fn, items, workers: int = 8):
-    if not items:
-        return []
-    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(items)))) as pool:
-        return list(pool.map(fn, items))
-
-
-def fit_position_models(features: DataFrame, cfg: ValuationConfig = DEFAULT_CONFIG,
-                        positions: Sequence[str] | None = None, with_clusters: bool = True,
-                        drop_leaked: bool = False, workers: int = 8,
-                        with_regressors: bool = True) -> dict:
-    """Fit each position's pay model (and clusterer) and return them by position.
-
-    Positions with at least ``min_rows_for_holdout`` rows use the normal
-    setting on their training players; smaller ones the small setting on all
-    rows. ``features`` must carry ``is_holdout`` (see ``holdout_split``).
-    Every boosted fit and every k-means start is its own task in one thread
-    pool, so independent fits overlap.
-    """
-    positions = list(positions or cfg.positions)
-    sizes = _split_positions(features, positions)
-    plans = {}
-    tasks = []
-    for pos, n in sizes.items():
-        feats = regression_features(pos, drop_leaked)
-        big = n >= cfg.min_rows_for_holdout
-        setting = cfg.normal if big else cfg.small
-        plans[pos] = PositionModels(pos, setting.name, n, 0, feats,
-                                    cluster_features=list(CLUSTER_FEATURES[pos]), k=cluster_count(n))
-        if with_regressors:
-            tasks.append(("reg", pos, 0))
-        if with_clusters and n > 1:
-            tasks += [("km", pos, i) for i in range(cfg.kmeans_starts)]
-
-    # Each position's rows are written once and read back, so the many small
-    # jobs of the iterative fits neither recompute nor re-serialize the plan
-    # that built the features.
-    rows_by_pos = {pos: cut_lineage(features.filter(F.col("position") == pos)
-                                    .coalesce(fit_partitions(pm.rows)))
-                   for pos, pm in plans.items()}
-    prepared = {pos: prepare_inputs(rows_by_pos[pos], plans[pos].cluster_features).persist()
-                for pos in plans if with_clusters and plans[pos].rows > 1}
-
-    def run(task):
-        kind, pos, i = task
-        pm = plans[pos]
-        if kind == "reg":
-            rows = rows_by_pos[pos]
-            setting = cfg.normal if pm.setting == "normal" else cfg.small
-            train = rows.filter(~F.col("is_holdout")) if pm.setting == "normal" else rows
-            n_train = train.count()
-            return task, (n_train, fit_regressor(train, pm.features, setting, cfg.seed, n_train))
-        return task, fit_kmeans_start(prepared[pos], pm.cluster_features, pm.k, cfg.seed + i)
-
-    try:
-        results = _run_parallel(run, tasks, workers)
-    finally:
-        for df in list(rows_by_pos.values()) + list(prepared.values()):
-            df.unpersist()
-    starts = {}
-    for (kind, pos, i), value in results:
-        if kind == "reg":
-            plans[pos].train_rows, plans[pos].regressor = value
-        else:
-            starts.setdefault(pos, []).append((i, value))
-    for pos, fits in starts.items():
-        plans[pos].clusterer = best_clusterer([m for _, m in sorted(fits, key=lambda t: t[0])])
-    return plans
-
-
-def predict_positions(models: Mapping[str, PositionModels], features: DataFrame,
-                      floor: float = 1.1) -> DataFrame:
-    """Score each row with its position's model."""
-    parts = []
-    for pos, pm in models.items():
-        rows = features.filter(F.col("position") == pos)
-        parts.append(score(pm.regressor, rows, pm.features, floor)
-                     .drop(*[c for c in _reserved(pm.features)], "features"))
-    if not parts:
-        return features.limit(0).withColumns({"raw_score": F.lit(None).cast("double"),
-                                              "predicted_apy_m": F.lit(None).cast("double")})
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
+def fit_clusterers(features: DataFrame, cfg: ValuationConfig = DEFAULT_CONFIG, workers: int = 8) -> dict[str, Clusterer]:
+    """Each position's clusterer: the best of several k-means starts. All starts
+    run side by side, as each is a series of small Spark jobs."""
+    sizes = {r["position"]: r["count"] for r in features.groupBy("position").count().collect()}
+    out = {p: Clusterer(p, cluster_count(sizes[p]), list(CLUSTER_FEATURES[p])) for p in cfg.positions if p in sizes}
+    rows = {p: _inputs(cut_lineage(features.filter(F.col("position") == p).coalesce(-(-sizes[p] // ROWS_PER_FIT_PARTITION))), c.features).persist()
+            for p, c in out.items() if sizes[p] > 1}
+
+    def start(task: tuple[str, int]) -> PipelineModel:
+        p, i = task
+        assembler = VectorAssembler(inputCols=[f"__f_{f}" for f in out[p].features], outputCol="features", handleInvalid="keep")
+        scaler = StandardScaler(inputCol="features", outputCol="scaled", withMean=True, withStd=True)
+        km = KMeans(featuresCol="scaled", predictionCol="cluster", k=out[p].k, seed=cfg.seed + i, maxIter=KMEANS_MAX_ITER, tol=1e-9)
+        return Pipeline(stages=[assembler, scaler, km]).fit(rows[p])
+
+    tasks = [(p, i) for p in rows for i in range(cfg.kmeans_starts)]
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        fitted = list(pool.map(start, tasks))
+    for p, df in rows.items():
+        out[p].model = min((m for (q, _), m in zip(tasks, fitted) if q == p), key=lambda m: m.stages[-1].summary.trainingCost)
+        df.unpersist()
     return out
 
 
-def _reserved(feats):
-    return [f"__f_{f}" for f in feats]
-
-
-def cluster_positions(models: Mapping[str, PositionModels], features: DataFrame) -> DataFrame:
-    parts = []
-    for pos, pm in models.items():
-        rows = features.filter(F.col("position") == pos)
-        assigned = assign_clusters(pm.clusterer, rows, pm.cluster_features or [])
-        parts.append(assigned.select("player_id", "position", F.lit(pm.k).alias("k"), "cluster"))
-    if not parts:
-        return features.sparkSession.createDataFrame(
-            [], "player_id string, position string, k int, cluster int")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+def cluster_positions(clusterers: Mapping[str, Clusterer], features: DataFrame) -> DataFrame:
+    """Each player's cluster within the position."""
+    out = features.sparkSession.createDataFrame([], "player_id string, position string, k int, cluster int")
+    for p, c in clusterers.items():
+        rows = features.filter(F.col("position") == p)
+        found = c.model.transform(_inputs(rows, c.features)) if c.model else rows.withColumn("cluster", F.lit(0))
+        out = out.unionByName(found.select("player_id", "position", F.lit(c.k).alias("k"), F.col("cluster").cast("int").alias("cluster")))
     return out
 
 
-def top_features(models: Mapping[str, PositionModels], k: int = 5,
-                 spark: SparkSession | None = None) -> DataFrame:
-    """The k most important features of each normal-setting model (a few rows
-    per position built from the fitted models' importances)."""
-    rows = []
-    for pos, pm in models.items():
-        if pm.setting != "normal":
-            continue
-        imp = pm.regressor.stages[-1].featureImportances.toArray().tolist()
-        ranked = sorted(zip(pm.features, imp), key=lambda t: (-t[1], pm.features.index(t[0])))[:k]
-        rows += [(pos, i + 1, f, float(v)) for i, (f, v) in enumerate(ranked)]
-    spark = spark or SparkSession.getActiveSession()
-    return spark.createDataFrame(rows, "position string, rank int, feature string, importance double")
+_STORED_CLUSTERER = "position string, k int, features array<string>, has_model boolean, fitted_on string"
 
 
-def save_models(models: Mapping[str, PositionModels], path: str) -> None:
-    """Store each position's regressor, clusterer (with its scaler) and feature lists."""
-    for pos, pm in models.items():
-        base = os.path.join(path, pos)
-        if pm.regressor is not None:
-            pm.regressor.write().overwrite().save(os.path.join(base, "regressor"))
-        if pm.clusterer is not None:
-            pm.clusterer.write().overwrite().save(os.path.join(base, "clusterer"))
-        meta = {"position": pos, "setting": pm.setting, "rows": pm.rows, "train_rows": pm.train_rows,
-                "features": pm.features, "cluster_features": pm.cluster_features, "k": pm.k,
-                "has_regressor": pm.regressor is not None, "has_clusterer": pm.clusterer is not None}
-        spark = SparkSession.getActiveSession()
-        spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode(
-            "overwrite").text(os.path.join(base, "meta"))
-
-
-def load_models(spark: SparkSession, path: str, positions: Sequence[str]) -> dict:
-    out = {}
-    for pos in positions:
-        base = os.path.join(path, pos)
-        meta = json.loads(spark.read.text(os.path.join(base, "meta")).first()[0])
-        reg = PipelineModel.load(os.path.join(base, "regressor")) if meta["has_regressor"] else None
-        clu = PipelineModel.load(os.path.join(base, "clusterer")) if meta["has_clusterer"] else None
-        out[pos] = PositionModels(pos, meta["setting"], meta["rows"], meta["train_rows"],
-                                  meta["features"], reg, clu, meta["cluster_features"], meta["k"])
-    return out
+def save_clusterers(spark: SparkSession, clusterers: Mapping[str, Clusterer], path: str, fitted_on: str = "") -> None:
+    """Store each position's clusterer with its scaler, then the table that lists them."""
+    for p, c in clusterers.items():
+        if c.model:
+            c.model.write().overwrite().save(os.path.join(path, "clusterers", p))
+    rows = [(p, c.k, c.features, c.model is not None, fitted_on) for p, c in clusterers.items()]
+    spark.createDataFrame(rows, _STORED_CLUSTERER).coalesce(1).write.mode("overwrite").parquet(os.path.join(path, "cluster_lists"))
 
 
-def cross_validate(features: DataFrame, cfg: ValuationConfig = DEFAULT_CONFIG,
-                   folds: int = CV_FOLDS, positions: Sequence[str] | None = None,
-                   workers: int = 8) -> DataFrame:
-    """R² over ``folds`` folds of each position's players, unfloored, with the
-    normal setting. A player's fold is a seeded hash of its id modulo
-    ``folds`` (deterministic, no random shuffle). Every (position, fold) fit is
-    a task in one thread pool. A failed fit gives a null score instead of an
-    error; a position's mean and population deviation are over scored folds."""
-    positions = list(positions or cfg.positions)
-    sizes = _split_positions(features, positions)
-    fold = F.pmod(F.xxhash64(F.lit(cfg.seed + 1), F.col("player_id")), F.lit(folds)).cast("int")
-    rows = {pos: cut_lineage(features.filter(F.col("position") == pos).withColumn("_fold", fold)
-                             .coalesce(fit_partitions(n))) for pos, n in sizes.items()}
-
-    def run(task):
-        pos, f = task
-        feats = regression_features(pos)
-        try:
-            train = rows[pos].filter(F.col("_fold") != f)
-            test = rows[pos].filter(F.col("_fold") == f)
-            model = fit_regressor(train, feats, cfg.normal, cfg.seed, sizes[pos])
-            scored = model.transform(prepare_inputs(test, feats))
-            stats = scored.agg(F.count(F.lit(1)).alias("n"), F.avg("apy_m").alias("m")).first()
-            if stats["n"] < 2:
-                return task, None
-            r = scored.agg(F.sum((F.col("raw_score") - F.col("apy_m")) ** 2).alias("sse"),
-                           F.sum((F.col("apy_m") - F.lit(stats["m"])) ** 2).alias("sst")).first()
-            return task, (None if not r["sst"] else 1 - r["sse"] / r["sst"])
-        except Exception:  # a failed fold is reported as a missing score
-            return task, None
-
-    try:
-        results = _run_parallel(run, [(p, f) for p in sizes for f in range(folds)], workers)
-    finally:
-        for df in rows.values():
-            df.unpersist()
-    out = []
-    for pos in sizes:
-        ok = [v for (p, _), v in results if p == pos and v is not None]
-        mean = sum(ok) / len(ok) if ok else None
-        sd = (sum((x - mean) ** 2 for x in ok) / len(ok)) ** 0.5 if ok else None
-        out.append((pos, sizes[pos], folds, len(ok), mean, sd))
-    return features.sparkSession.createDataFrame(
-        out, "position string, rows long, folds int, folds_scored int, r2_mean double, r2_std double")
+def load_clusterers(spark: SparkSession, path: str, fitted_on: str | None = None) -> dict[str, Clusterer]:
+    """The stored clusterers, or only those fitted on ``fitted_on``."""
+    stored = spark.read.schema(_STORED_CLUSTERER).parquet(os.path.join(path, "cluster_lists"))
+    rows = (stored if fitted_on is None else stored.filter(F.col("fitted_on") == fitted_on)).collect()
+    return {r["position"]: Clusterer(r["position"], r["k"], list(r["features"]), PipelineModel.load(
+        os.path.join(path, "clusterers", r["position"])) if r["has_model"] else None) for r in rows}

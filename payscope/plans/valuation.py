@@ -10,8 +10,8 @@ from __future__ import annotations
 
 import os
 import threading
-from dataclasses import replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,46 +34,51 @@ PREDICTION_COLUMNS = (
 
 
 class ValuationRun:
-    """One valuation over a features table (one row per valued player)."""
+    """One valuation over a features table (one row per valued player). Models
+    are fitted on first use. With a ``store``, each kind is written there as soon
+    as it is fitted, and a later run over the same rows takes it from there."""
 
-    def __init__(self, features: DataFrame, cfg: ValuationConfig = DEFAULT_CONFIG):
-        self.cfg = cfg
+    def __init__(self, features: DataFrame, cfg: ValuationConfig = DEFAULT_CONFIG, store: str | None = None):
+        self.cfg, self.store = cfg, store
         split = M.holdout_split(features, cfg).select("player_id", "is_holdout")
         self.features = cut_lineage(features.join(split, "player_id"))
-        self._models = {}
-        self._lock = threading.Lock()
+        self._models: dict = {}
+        self._lock = threading.RLock()
 
-    def _fit(self, regressors: bool, clusters: bool, drop_leaked: bool = False) -> dict:
-        return M.fit_position_models(self.features, self.cfg, with_clusters=clusters,
-                                     drop_leaked=drop_leaked, with_regressors=regressors)
+    def fitted_on(self) -> str:
+        """Tells the training rows and settings of this run from those of others."""
+        row = F.xxhash64(*[F.col(c) for c in sorted(self.features.columns)]).cast("decimal(38,0)")
+        n, total = self.features.agg(F.count(F.lit(1)), F.sum(row)).first()
+        return f"{n}-{total}-{self.cfg!r}"
 
-    def regressors(self, drop_leaked: bool = False) -> dict:
-        """Each position's pay model (fitted once per run)."""
+    def _kept(self, kind: str, fit, save, load) -> dict:
         with self._lock:
-            key = ("reg", drop_leaked)
-            if key not in self._models:
-                self._models[key] = self._fit(True, False, drop_leaked)
-            return self._models[key]
-
-    def clusterers(self) -> dict:
-        """Each position's clusterer (fitted once per run)."""
+            if kind not in self._models:
+                if self.store is None:
+                    self._models[kind] = fit()
+                    return self._models[kind]
+                spark, key = self.features.sparkSession, self.fitted_on()
+                try:
+                    self._models[kind] = load(spark, self.store, key)
+                except AnalysisException:  # nothing stored yet
+                    self._models[kind] = {}
+                if not self._models[kind]:
+                    self._models[kind] = fit()
+                    save(spark, self._models[kind], self.store, key)
+            return self._models[kind]
+
+    def pay_models(self) -> dict[str, M.PayModel]:
+        return self._kept("pay", lambda: M.fit_pay_models(self.features, self.cfg), M.save_pay_models, M.load_pay_models)
+
+    def pay_models_without_leaks(self) -> dict[str, M.PayModel]:
+        """Pay models without the two features that are derived from pay; never stored."""
         with self._lock:
-            if "clu" not in self._models:
-                self._models["clu"] = self._fit(False, True)
-            return self._models["clu"]
+            if "no_leak" not in self._models:
+                self._models["no_leak"] = M.fit_pay_models(self.features, self.cfg, drop_leaked=True)
+            return self._models["no_leak"]
 
-    def models(self) -> dict:
-        """Pay model and clusterer of every position; when neither is fitted
-        yet, both are fitted in one pool of concurrent fits."""
-        with self._lock:
-            if ("reg", False) not in self._models and "clu" not in self._models:
-                both = self._fit(True, True)
-                self._models[("reg", False)] = both
-                self._models["clu"] = both
-        reg, clu = self.regressors(), self.clusterers()
-        return {pos: replace(pm, clusterer=clu[pos].clusterer, k=clu[pos].k,
-                             cluster_features=clu[pos].cluster_features)
-                for pos, pm in reg.items()}
+    def clusterers(self) -> dict[str, M.Clusterer]:
+        return self._kept("clusters", lambda: M.fit_clusterers(self.features, self.cfg), M.save_clusterers, M.load_clusterers)
 
     def clusters(self) -> DataFrame:
         return M.cluster_positions(self.clusterers(), self.features)
@@ -82,15 +87,12 @@ class ValuationRun:
         assigned = self.clusters().join(self.features.select("player_id", "apy_m"), "player_id")
         return M.label_archetypes(assigned, "cluster")
 
-    def scores(self, drop_leaked: bool = False) -> DataFrame:
-        return M.predict_positions(self.regressors(drop_leaked), self.features, self.cfg.prediction_floor_m)
+    def scores(self) -> DataFrame:
+        return M.predict_positions(self.pay_models(), self.features, self.cfg.prediction_floor_m)
 
     def predictions(self) -> DataFrame:
-        self.models()
-        scored = self.scores().select("player_id", "predicted_apy_m")
         arch = self.archetypes().select("player_id", "archetype")
-        df = self.features.join(scored, "player_id").join(arch, "player_id")
-        return A.add_value_gap(df).select(*PREDICTION_COLUMNS)
+        return A.add_value_gap(self.scores().join(arch, "player_id")).select(*PREDICTION_COLUMNS)
 
 
 _RUNS: dict = {}
@@ -111,25 +113,30 @@ def valuation_run(spark: SparkSession, sf_dir: str, cfg: ValuationConfig = DEFAU
         return _RUNS[key]
 
 
-def run_valuation(features: DataFrame, out_dir: str, cfg: ValuationConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Fit, predict and write: the models of every position, holdout metrics,
-    cross-validated R², top features, the batch report boards, and last the
-    predictions table (CSV, then Parquet), whose commit marks the run complete.
-    Returns the stored predictions."""
-    run = ValuationRun(features, cfg)
+def store_valuation(run: ValuationRun, out_dir: str) -> DataFrame:
+    """Write a run's models, holdout metrics, cross-validated R², top features
+    and report boards, and last the predictions table (CSV, then Parquet), whose
+    commit marks the run complete. Returns the stored predictions."""
+    spark, models, reports = run.features.sparkSession, os.path.join(out_dir, "models"), os.path.join(out_dir, "reports")
+    if run.store != models:
+        M.save_pay_models(spark, run.pay_models(), models)
+        M.save_clusterers(spark, run.clusterers(), models)
     preds = run.predictions().persist()
-    M.save_models(run.models(), os.path.join(out_dir, "models"))
-    reports = os.path.join(out_dir, "reports")
     write_parquet(M.regression_metrics(preds, "apy_m", "predicted_apy_m", "is_holdout",
-                                       cfg.min_rows_for_holdout), os.path.join(reports, "holdout_metrics"))
-    write_parquet(M.cross_validate(run.features, cfg), os.path.join(reports, "cross_validation"))
-    write_parquet(M.top_features(run.models(), 5, features.sparkSession), os.path.join(reports, "top_features"))
+                                       run.cfg.min_rows_for_holdout), os.path.join(reports, "holdout_metrics"))
+    write_parquet(M.cross_validate(run.features, run.cfg), os.path.join(reports, "cross_validation"))
+    write_parquet(M.top_features(run.pay_models(), 5, spark), os.path.join(reports, "top_features"))
     write_parquet(A.batch_report_leaderboards(A.market_scope(preds)), os.path.join(reports, "leaderboards"))
     write_csv(preds, os.path.join(out_dir, "predictions.csv"))
     write_parquet(preds, os.path.join(out_dir, "predictions.parquet"))
     preds.unpersist()
-    run.features.unpersist()
-    return features.sparkSession.read.parquet(os.path.join(out_dir, "predictions.parquet"))
+    return spark.read.parquet(os.path.join(out_dir, "predictions.parquet"))
+
+
+def run_valuation(features: DataFrame, out_dir: str, cfg: ValuationConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Fit, predict and write everything (see ``store_valuation``). Run again
+    over the same rows after a stop, it goes on from the models already stored."""
+    return store_valuation(ValuationRun(features, cfg, os.path.join(out_dir, "models")), out_dir)
 
 
 # --- named queries ----------------------------------------------------------------
@@ -149,15 +156,15 @@ def holdout_split(spark: SparkSession, sf_dir: str) -> DataFrame:
 def cluster_players(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store each position's clusterer with its scaler; return every player's cluster."""
     run = valuation_run(spark, sf_dir)
-    M.save_models(run.clusterers(), out_dir or new_output_dir(spark, "clusterers"))
+    M.save_clusterers(spark, run.clusterers(), out_dir or new_output_dir(spark, "clusterers"))
     return run.clusters()
 
 
 def fit_value_models(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store each position's pay model with its feature list; return one row per model."""
-    models = valuation_run(spark, sf_dir).regressors()
-    M.save_models(models, out_dir or new_output_dir(spark, "value-models"))
-    rows = [(p, m.setting, m.rows, m.train_rows, len(m.features)) for p, m in models.items()]
+    models = valuation_run(spark, sf_dir).pay_models()
+    M.save_pay_models(spark, models, out_dir or new_output_dir(spark, "value-models"))
+    rows = [(p, m.setting, m.rows, m.train_rows, len(m.trees.features)) for p, m in models.items()]
     return spark.createDataFrame(rows, "position string, setting string, rows long, train_rows long, features int")
 
 
@@ -166,12 +173,13 @@ def predict_value(spark: SparkSession, sf_dir: str) -> DataFrame:
         "player_id", "position", "raw_score", "predicted_apy_m", "is_holdout")
 
 
-def value_players(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return valuation_run(spark, sf_dir).predictions()
+def value_players(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store a whole valuation: models, metrics, boards and predictions; return the predictions."""
+    return store_valuation(valuation_run(spark, sf_dir), out_dir or new_output_dir(spark, "valuation"))
 
 
 def top_features(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return M.top_features(valuation_run(spark, sf_dir).regressors(), 5, spark)
+    return M.top_features(valuation_run(spark, sf_dir).pay_models(), 5, spark)
 
 
 def cross_validate(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -181,41 +189,32 @@ def cross_validate(spark: SparkSession, sf_dir: str) -> DataFrame:
 def save_and_reload_models(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store every position's models, load them back and compare their outputs."""
     run = valuation_run(spark, sf_dir)
-    models = run.models()
     path = os.path.join(checkpoint_dir(spark), "model-store", _folder_key(sf_dir))
-    M.save_models(models, path)
-    loaded = M.load_models(spark, path, list(models))
-    rows = []
-    for pos, pm in models.items():
-        feats = run.features.filter(F.col("position") == pos)
-        a = M.score(pm.regressor, feats, pm.features, run.cfg.prediction_floor_m).select(
-            "player_id", F.col("predicted_apy_m").alias("a"))
-        b = M.score(loaded[pos].regressor, feats, pm.features, run.cfg.prediction_floor_m).select(
-            "player_id", F.col("predicted_apy_m").alias("b"))
-        ca = M.assign_clusters(pm.clusterer, feats, pm.cluster_features or []).select(
-            "player_id", F.col("cluster").alias("ca"))
-        cb = M.assign_clusters(loaded[pos].clusterer, feats, pm.cluster_features or []).select(
-            "player_id", F.col("cluster").alias("cb"))
-        r = (a.join(b, "player_id").join(ca, "player_id").join(cb, "player_id")
-             .agg(F.count(F.lit(1)).alias("n"), F.max(F.abs(F.col("a") - F.col("b"))).alias("d"),
-                  F.count_if(F.col("ca") != F.col("cb")).alias("m")).first())
-        rows.append((pos, r["n"], float(r["d"] or 0.0), r["m"]))
-    return spark.createDataFrame(
-        rows, "position string, rows_scored long, max_abs_diff double, cluster_mismatches long")
+    M.save_pay_models(spark, run.pay_models(), path)
+    M.save_clusterers(spark, run.clusterers(), path)
+    again = M.predict_positions(M.load_pay_models(spark, path), run.features, run.cfg.prediction_floor_m)
+    clusters = M.cluster_positions(M.load_clusterers(spark, path), run.features)
+    both = (run.scores().select("player_id", "position", F.col("predicted_apy_m").alias("a"))
+            .join(again.select("player_id", F.col("predicted_apy_m").alias("b")), "player_id")
+            .join(run.clusters().select("player_id", F.col("cluster").alias("ca")), "player_id")
+            .join(clusters.select("player_id", F.col("cluster").alias("cb")), "player_id"))
+    return both.groupBy("position").agg(
+        F.count(F.lit(1)).alias("rows_scored"), F.max(F.abs(F.col("a") - F.col("b"))).alias("max_abs_diff"),
+        F.count_if(F.col("ca") != F.col("cb")).alias("cluster_mismatches"))
 
 
 def leakage_ablation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Holdout accuracy with all features and without the two derived from pay."""
     run = valuation_run(spark, sf_dir)
     parts = []
-    for drop, name in ((False, "all"), (True, "no_leak")):
-        models = {p: m for p, m in run.regressors(drop).items() if m.setting == "normal"}
+    for name, fitted in (("all", run.pay_models()), ("no_leak", run.pay_models_without_leaks())):
+        models = {p: m for p, m in fitted.items() if m.setting == "normal"}
         if not models:
             continue
-        scored = M.predict_positions(models, run.features, run.cfg.prediction_floor_m)
+        scored = M.predict_positions(models, run.features.filter(F.col("position").isin(*models)), run.cfg.prediction_floor_m)
         met = M.regression_metrics(scored, "apy_m", "predicted_apy_m", "is_holdout",
                                    run.cfg.min_rows_for_holdout)
-        nfeat = spark.createDataFrame([(p, len(m.features)) for p, m in models.items()],
+        nfeat = spark.createDataFrame([(p, len(m.trees.features)) for p, m in models.items()],
                                       "position string, features int")
         parts.append(met.join(F.broadcast(nfeat), "position").select(
             "position", F.lit(name).alias("feature_set"), "features",

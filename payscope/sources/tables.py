@@ -81,7 +81,7 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     text = text.select(*[F.when(~F.col(f"`{name}`").isin("", *MISSING_TEXTS), F.col(f"`{name}`")).alias(name) for name in names])
     if schema is None:
         return text
-    return text.select(*[(_typed(F.col(f.name), f.dataType) if f.name in names else F.lit(None).cast(f.dataType)).alias(f.name)
+    return text.select(*[(_typed(F.col(f"`{f.name}`"), f.dataType) if f.name in names else F.lit(None).cast(f.dataType)).alias(f.name)
                          for f in schema.fields])
 
 
