@@ -8,15 +8,20 @@ exact and never lists all pairs of a group:
    occurs. Sets that reach the threshold share some of their few rarest
    shingles, so only documents whose rare shingles occur elsewhere go on; of
    those, only sets that have enough shingles in common with all others together.
-2. Similar sets are partitioned into groups around a pivot: sets with the same
-   smallest common hash are compared with the one that has the fewest shingles
-   of its own, and join it if they link. Within a group, sets of equal size and
-   equally many own shingles lie together.
-3. A token-group matrix holds, for each rare shingle, the groups whose union
-   has it. A set's overlap with a union bounds its similarity to every member,
-   and shingles that no other set has bound it further. So a set opens only
-   those groups of other pivots where both bounds suffice.
-4. The links found there connect the groups.
+2. Similar sets are partitioned into clusters. Of the sets with the same smallest
+   common hash under one of several functions, the one with the fewest shingles
+   of its own is a pivot. A set takes the most popular pivot that shares three
+   quarters of the larger one's shingles, or else half of them, and joins the
+   pivot's group if they link.
+3. Sets that miss their pivot differ from it by more than a link allows. To link
+   with another set of the cluster they must differ from the pivot in largely
+   the same shingles, so only sets that share some of these are compared.
+4. Between clusters, a token-group matrix holds, for each rare shingle, the
+   groups whose union has it. A set's overlap with a union bounds its similarity
+   to every member, and shingles that no other set has bound it further. So a set
+   opens only those groups where both bounds suffice. Within a group, sets of
+   equal size and equally many own shingles lie together.
+5. The links found there connect the groups.
 
 Exact copies are one set throughout. Defined results: a text without words (or
 null) has an empty set and is linked with nothing; shorter texts than a shingle
@@ -30,7 +35,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from payscope.llm.components import connected_components
@@ -42,6 +47,8 @@ from payscope.sources.tables import read_table
 RARITY_BUCKETS = 1 << 20
 #: Sets of one group whose shingles are stored and opened together.
 GROUP_SETS = 64
+#: Odd factors that give a set several smallest hashes.
+_ORDERS = np.array([1, 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], dtype=np.uint64)
 
 
 class ShingleSets:
@@ -145,7 +152,7 @@ def similar_groups(docs: DataFrame, shingle_words: int = 4, percent: int = 85) -
                                        pa.array(map(len, found), pa.int64())], names=["doc_id", "set_id", "n_shingles"])
 
     sets = cut_lineage(texts.select("text").mapInArrow(
-        partnered, "set_id long, n long, own long, matches long, home long, rare array<long>, shingles array<long>")
+        partnered, "set_id long, n long, own long, matches long, homes array<long>, rare array<long>, shingles array<long>")
         .dropDuplicates(["set_id"]))
     members = cut_lineage(texts.mapInArrow(sizes, "doc_id long, set_id long, n_shingles long")).join(
         _linked_roots(sets, percent), "set_id", "left").withColumn("group", F.coalesce("root", "set_id"))
@@ -179,8 +186,8 @@ def _partnered_rows(found: list[tuple[int, np.ndarray]], sets: ShingleSets, comm
     """The sets with enough shingles that other sets have too.
 
     A row has the size ``n``, the number ``own`` of shingles no other set has,
-    the smallest hash ``home`` and the rarest (``rare``) of the others, and how
-    many of those a linked set shares (``matches``).
+    the smallest hashes (``homes``) and the rarest (``rare``) of the others, and
+    how many of those a linked set shares (``matches``).
     """
     rows = []
     for set_id, x in found:
@@ -188,11 +195,12 @@ def _partnered_rows(found: list[tuple[int, np.ndarray]], sets: ShingleSets, comm
         repeated = is_repeated(common, hashes)
         others = int(repeated.sum())
         if others >= sets.needed(n):
-            rows.append((set_id, n, n - others, sets.matches(n), int(hashes[repeated].min().view(np.int64)),
+            rows.append((set_id, n, n - others, sets.matches(n),
+                         (hashes[repeated] * _ORDERS[:, None]).min(axis=1).view(np.int64),
                          sets.prefix(x[repeated], n).view(np.int64), x.view(np.int64)))
-    kinds = [pa.int64()] * 5 + [pa.list_(pa.int64())] * 2
+    kinds = [pa.int64()] * 4 + [pa.list_(pa.int64())] * 3
     return pa.record_batch([pa.array([row[i] for row in rows], kind) for i, kind in enumerate(kinds)],
-                           names=["set_id", "n", "own", "matches", "home", "rare", "shingles"])
+                           names=["set_id", "n", "own", "matches", "homes", "rare", "shingles"])
 
 
 def _links(a: Column, b: Column, percent: int) -> Column:
@@ -202,32 +210,73 @@ def _links(a: Column, b: Column, percent: int) -> Column:
 
 def _linked_roots(sets: DataFrame, percent: int) -> DataFrame:
     """``set_id`` and ``root`` of every set that may have links."""
-    pivots = (sets.groupBy("home").agg(F.min(F.struct("own", "set_id")).alias("first"), F.count("*").alias("members"))
-              .filter("members > 1").select("home", F.col("first.set_id").alias("pivot")))
-    contents = sets.select("set_id", "shingles")
-    linked = (sets.select("set_id", "home", "shingles").join(pivots, "home").filter("set_id <> pivot").alias("a")
-              .join(contents.alias("b"), F.col("a.pivot") == F.col("b.set_id"))
-              .filter(_links(F.col("a.shingles"), F.col("b.shingles"), percent)).select("a.set_id", "a.pivot"))
-    around = sets.select("set_id", "n", "own").join(linked, "set_id", "left").withColumn(
-        "pivot", F.coalesce("pivot", "set_id"))
-    sizes = around.groupBy("pivot", "n", "own").agg(F.count("set_id").alias("members"))
-    groups = cut_lineage(around.join(sizes, ["pivot", "n", "own"]).withColumn(
+    around = cut_lineage(_around_pivots(sets, percent))
+    pivot = F.when(F.col("linked"), F.col("cluster")).otherwise(F.col("set_id")).alias("pivot")
+    placed = around.select("set_id", "n", "own", "cluster", pivot)
+    sizes = placed.groupBy("pivot", "n", "own").agg(F.count("set_id").alias("members"))
+    groups = cut_lineage(placed.join(sizes, ["pivot", "n", "own"]).withColumn(
         "chunk", F.expr(f"pmod(set_id, ceil(members / {GROUP_SETS}))")))
-    across = connected_components(_links_across(sets, groups, percent))
+    edges = _links_across(sets, groups, percent).union(_links_within(around, percent))
     return (groups.select("set_id", "pivot")
-            .join(across.withColumnRenamed("node", "pivot"), "pivot", "left")
+            .join(connected_components(edges).withColumnRenamed("node", "pivot"), "pivot", "left")
             .select("set_id", F.coalesce("root", "pivot").alias("root")))
 
 
+def _around_pivots(sets: DataFrame, percent: int) -> DataFrame:
+    """Each set's ``cluster``, named by its pivot, the shingles that it has more
+    (``added``) and less (``removed``) than the pivot, and whether they link."""
+    homes = sets.select("set_id", "own", F.explode("homes").alias("home"))
+    pivots = homes.groupBy("home").agg(F.min(F.struct("own", "set_id"))["set_id"].alias("cluster"))
+    near = cut_lineage(homes.join(pivots, "home").select("set_id", "cluster").distinct())
+    other = sets.select(F.col("set_id").alias("cluster"), F.col("shingles").alias("of_pivot"))
+    own = sets.select("set_id", "n", "own", "shingles")
+    quarters = F.floor(4 * F.size(F.array_intersect("shingles", "of_pivot")) / F.greatest(F.col("n"), F.size("of_pivot")))
+    alike = (near.join(other, "cluster").join(own, "set_id").select("set_id", "cluster", quarters.alias("quarters")).filter("quarters >= 2")
+             .join(near.groupBy("cluster").agg(F.count("*").alias("members")), "cluster"))
+    chosen = alike.groupBy("set_id").agg(F.max(F.struct(F.least("quarters", F.lit(3)), "members", "cluster"))["cluster"].alias("cluster"))
+    both = own.join(chosen, "set_id", "left").withColumn("cluster", F.coalesce("cluster", "set_id")).join(other, "cluster")
+    # Neither side has a shingle twice.
+    return both.select(
+        "set_id", "n", "own", "cluster", F.size("of_pivot").alias("n_pivot"), F.array_except("shingles", "of_pivot").alias("added"),
+        F.array_except("of_pivot", "shingles").alias("removed")).withColumn(
+        "linked", 100 * (F.col("n") - F.size("added")) >= percent * (F.col("n") + F.size("removed")))
+
+
+def _links_within(around: DataFrame, percent: int) -> DataFrame:
+    """Links of sets that miss their pivot with others of their cluster.
+
+    Linked sets differ in at most ``(100 - percent) / (100 + percent)`` of the
+    sum of their sizes, and a set that misses the pivot differs from it in more.
+    So of the shingles by which a set differs from the pivot, the other must
+    share more than about half. Some of these are then among the rarest half and
+    one more, by how many missed sets of the cluster differ in them; for two
+    missed sets this holds on both sides."""
+    differs = F.concat("added", "removed")
+    total, size = F.size(differs), F.col("n") - F.col("n_pivot")
+    needed = F.floor(((100 + percent) * total - (100 - percent) * size) / (2 * (100 + percent))) + 1
+    each = around.filter(total > 0).select("cluster", "set_id", "linked", (total - needed + 1).alias("rarest"), F.explode(differs).alias("shingle"))
+    missing = each.filter("not linked").groupBy("cluster", "shingle").agg(F.count("*").alias("sets"))
+    place = F.row_number().over(Window.partitionBy("set_id").orderBy(F.coalesce("sets", F.lit(0)), "shingle"))
+    each = cut_lineage(each.join(missing, ["cluster", "shingle"], "left").withColumn("early", place <= F.col("rarest")).filter(
+        "sets > 1 or linked and sets > 0").drop("rarest", "sets"))
+    others = each.filter("not linked").select("cluster", "shingle", F.col("set_id").alias("other"), F.col("early").alias("o_early"))
+    pairs = each.filter("early").join(others, ["cluster", "shingle"]).filter("linked or o_early and set_id < other").select("set_id", "other").distinct()
+    sides = around.select("set_id", "n", differs.alias("differs"), F.when(F.col("linked"), F.col("cluster")).otherwise(F.col("set_id")).alias("node"))
+    found = pairs.join(sides, "set_id").join(sides.select(*[F.col(c).alias(f"o_{c}") for c in sides.columns]), F.col("other") == F.col("o_set_id"))
+    apart = F.size("differs") + F.size("o_differs") - 2 * F.size(F.array_intersect("differs", "o_differs"))
+    return found.filter((100 + percent) * apart <= (100 - percent) * (F.col("n") + F.col("o_n"))).select(
+        F.col("node").alias("a"), F.col("o_node").alias("b")).distinct()
+
+
 def _links_across(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs of pivots (``a``, ``b``) whose groups have members that link."""
-    key = ["pivot", "n", "own", "members", "chunk"]
+    """Pairs of pivots (``a``, ``b``) of different clusters whose groups have members that link."""
+    key = ["pivot", "cluster", "n", "own", "members", "chunk"]
     group_key = [F.col(k).alias(f"g_{k}") for k in key]
     rare = groups.join(sets.select("set_id", "matches", F.explode("rare").alias("shingle")), "set_id")
     matrix = rare.select("shingle", *group_key).distinct()
     most = F.least(F.col("n") - F.col("own"), F.col("g_n") - F.col("g_own"))
     opened = cut_lineage(rare.join(matrix, "shingle")
-              .filter("g_pivot <> pivot and (g_members > members or g_members = members and g_pivot > pivot)")
+              .filter("g_cluster <> cluster and (g_members > members or g_members = members and g_pivot > pivot)")
               .filter(100 * most >= percent * (F.col("n") + F.col("g_n") - most))
               .groupBy("set_id", "pivot", "matches", *(f"g_{k}" for k in key)).agg(F.count("shingle").alias("overlap"))
               .filter("overlap >= matches").drop("matches", "overlap"))
