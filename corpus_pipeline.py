@@ -4,11 +4,18 @@ Each stage takes the documents that the one before kept and returns documents
 with the same columns; the last returns the pieces of the training sequences.
 ``run`` writes every stage's result as Parquet and reads it back, so a lost
 executor never repeats an earlier stage.
+
+Every stage takes an empty table and returns an empty one. A null text has no
+letters, so the first stage drops it; the others treat it as an empty text,
+which is unlike all others. Columns beyond those of documents pass through the
+filtering stages unchanged, whatever their names.
 """
 
 from __future__ import annotations
 
+import functools
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +29,22 @@ from payscope.session import checkpoint_dir
 from payscope.sources.tables import read_table
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+
+
+def keeping_extra_columns(stage: Stage) -> Stage:
+    """Name other columns apart while a stage works, so that none meets the stage's own."""
+
+    @functools.wraps(stage)
+    def apart(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        names = {c: f"extra_{i}" for i, c in enumerate(docs.columns) if c not in DOCUMENT_COLUMNS}
+        kept = stage(spark, docs.withColumnsRenamed(names), sf_dir)
+        return kept.withColumnsRenamed({new: old for old, new in names.items()})
+
+    return apart
+
+
 def _text_key() -> Column:
     """A number for each text, by which decisions find their rows: ids may be
     missing or repeated. Texts without words are told apart by id as well."""
@@ -29,6 +52,7 @@ def _text_key() -> Column:
     return F.xxhash64("text", F.when(~has_words, F.col("doc_id")))
 
 
+@keeping_extra_columns
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter, and name the language where the label is
     missing and other labels tell what it is."""
@@ -38,6 +62,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
         "lang", F.coalesce("lang", F.when(known, F.col("lang_pred")))).select(docs.columns)
 
 
+@keeping_extra_columns
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies, and
     one of rows that repeat both id and text."""
@@ -51,6 +76,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return keyed.join(first, kept, "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
+@keeping_extra_columns
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
     keyed = docs.withColumn("text_key", _text_key())
@@ -59,6 +85,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return keyed.join(leaks, "text_key", "left_anti").select(docs.columns)
 
 
+@keeping_extra_columns
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data in the texts by its kind."""
     found = find_personal_data(docs, fit_selector(training_examples(spark)))
