@@ -59,3 +59,17 @@ def test_sample_corpus(spark, tables):
     packed = run(spark, tables)
     assert 0 < packed.select("doc_id").distinct().count() < 200
     assert packed.columns[:2] == ["doc_id", "piece"]
+
+
+def test_empty_tables_and_clashing_column_names(spark, scratch):
+    extra = ", score string, spans long, strict_spans string, lang_pred string, text_key string, component_id string"
+    spark.createDataFrame([(0, "some benchmark item")], "item_id long, text string").write.parquet(os.path.join(scratch, "benchmark.parquet"))
+    # Made-up text and mail address.
+    row = (1, "write to me.you@mail.example now", "en", "s", 0, "a", 2, "c", "d", "e", "f")
+    docs = spark.createDataFrame([row], SCHEMA + extra)
+    for _, stage in STAGES[:-1]:
+        kept = stage(spark, docs, scratch)
+        assert kept.columns == docs.columns
+        assert [tuple(r)[5:] for r in kept.collect()] == [row[5:]]
+    for _, stage in STAGES:
+        assert stage(spark, docs.limit(0), scratch).count() == 0
