@@ -13,7 +13,8 @@ spread over all tasks.
 
 Defined results: a null text counts as empty; a null language or source is a
 group of its own; groups with fewer than ``MIN_PEERS`` texts are judged by what
-is usual for all texts of their language, and are kept if those are too few as well.
+is usual for all texts of their language, and by all texts of the corpus if those
+are too few as well.
 """
 
 from __future__ import annotations
@@ -104,12 +105,13 @@ def judge_texts(docs: DataFrame) -> DataFrame:
         {"own": _group("lang", "source"), "wide": _group("lang")}
         | {m: F.expr(f"coalesce({e}, 0D)") for m, e in zip(_M, MEASURES)})
     own = measured.groupBy("own", "wide").agg(F.count("*").alias("n"))
-    languages = own.groupBy("wide").agg(F.sum("n").alias("texts"), F.min("n").alias("fewest")).filter(
-        F.col("texts") >= MIN_PEERS)
+    languages = cut_lineage(own.groupBy("wide").agg(F.sum("n").alias("texts"), F.min("n").alias("fewest")))
+    all_needed = not languages.filter(F.col("texts") < MIN_PEERS).isEmpty()
     # ``peers`` judge a group; ``member_of`` are the peers that its own texts count for.
-    groups = cut_lineage(own.join(languages, "wide").select(
-        "own", F.expr(f"if(n >= {MIN_PEERS}, own, wide)").alias("peers"),
-        F.expr(f"array_compact(array(if(n >= {MIN_PEERS}, own, null), if(fewest < {MIN_PEERS}, wide, null)))").alias("member_of")))
+    groups = cut_lineage(own.join(languages, "wide").withColumn("everything", F.lit("all" if all_needed else None)).select(
+        "own", F.expr(f"case when n >= {MIN_PEERS} then own when texts >= {MIN_PEERS} then wide else everything end").alias("peers"),
+        F.expr(f"array_compact(array(if(n >= {MIN_PEERS}, own, null),"
+               f" if(fewest < {MIN_PEERS} and texts >= {MIN_PEERS}, wide, null), everything))").alias("member_of")))
     usual = usual_statistics(measured.join(groups.select("own", "member_of"), "own").select(
         F.explode("member_of").alias("peers"), *_M))
     limits = cut_lineage(groups.select("own", "peers").join(usual, "peers").drop("peers"))

@@ -73,3 +73,11 @@ def test_labels_of_one_kind(spark, labels, score):
     marked = spark.createDataFrame(list(enumerate(labels)), "doc_id long, label int")
     model = fit_rules(counts.join(marked, "doc_id").drop("doc_id"))
     assert counts.select(model.score()).first()[0] == pytest.approx(score)
+
+
+def test_small_languages_are_judged_by_the_whole_corpus(spark):
+    # Made-up texts: 150 of one language, and two of another, one of them junk.
+    good = [(i, " ".join(f"word{i * 7 % 90 + k}" for k in range(30)), "en", "s", 0) for i in range(150)]
+    few = [(900, " ".join(f"word{k}" for k in range(40)), "xx", "s", 0), (901, " ".join(f"#$%&|{k}" for k in range(40)), "xx", "s", 0)]
+    kept = {r.doc_id: r.kept for r in judge_texts(spark.createDataFrame(good + few, SCHEMA)).filter("doc_id >= 900").collect()}
+    assert kept == {900: True, 901: False}
