@@ -52,6 +52,12 @@ def _storage(path: str) -> tuple[pafs.FileSystem, str]:
     return pafs.FileSystem.from_uri(path)
 
 
+def shared_path(spark: SparkSession, path: str) -> str:
+    """The path with its scheme; without one, Spark looks on the cluster's default file system."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(found).toString()
+
+
 def _record_id(page_id: int | None) -> str:
     return f"<urn:page:{'' if page_id is None else page_id}>"
 
@@ -131,6 +137,7 @@ def write_bundles(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataFr
     """Write a record per row of ``pages`` (``page_id``, ``url``, ``html``) into
     bundles in ``folder``, and return their index. Payloads under ``least_bytes``
     are always stored."""
+    folder = shared_path(pages.sparkSession, folder)
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")).withColumn(
         "sha1", F.sha1(F.encode("html", "utf-8")))
     firsts = rows.groupBy("sha1").agg(F.min("page_id").alias("first"))
@@ -198,7 +205,9 @@ def read_records(index: DataFrame) -> DataFrame:
             if rows:
                 yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
 
-    return (index.repartition("bundle", "frame").sortWithinPartitions("bundle", "frame", "offset")
+    # A number keeps the tasks apart: the index is small, the frames it names are not.
+    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (index.repartition(tasks, "bundle", "frame").sortWithinPartitions("bundle", "frame", "offset")
             .mapInArrow(read, RECORDS))
 
 

@@ -8,7 +8,7 @@ import os
 import zstandard
 from pyspark.sql import functions as F
 
-from payscope.llm.web_archives import archived_pages, read_records, write_bundles
+from payscope.llm.web_archives import archived_pages, read_records, shared_path, write_bundles
 
 SCHEMA = "page_id long, url string, html string, first string"
 
@@ -48,3 +48,15 @@ def test_sample_pages(spark, tables):
     assert found.count() == pages.count()
     assert all(r.payload_digest == digest(r.html) for r in found.collect())
     assert found.filter(F.col("payload_bytes") != F.octet_length("html")).count() == 0
+
+
+def test_paths_without_a_scheme_are_on_the_default_file_system(spark):
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    before = conf.get("fs.defaultFS")
+    try:
+        assert shared_path(spark, "/some/folder") == "file:/some/folder"
+        conf.set("fs.defaultFS", "viewfs://cluster/")
+        conf.set("fs.viewfs.mounttable.cluster.link./some", "file:///tmp")
+        assert shared_path(spark, "/some/folder") == "viewfs://cluster/some/folder"
+    finally:
+        conf.set("fs.defaultFS", before)
