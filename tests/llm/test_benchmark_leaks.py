@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from payscope.llm import benchmark_leaks
 from payscope.llm.benchmark_leaks import find_leaks
 
 DOCS, ITEMS = "doc_id long, text string, item_id string, n_words long", "item_id long, text string, start string"
@@ -22,7 +23,9 @@ def expected(docs, items, least=0.8):
         for item_id, item in items:
             target = (item or "").lower().encode().split()
             want = shingles(target)
-            for start in range(max(1, len(words) - 4)) if target and words else ():
+            if min(len(target), len(words)) >= 5 and not want.keys() & shingles(words).keys():
+                continue
+            for start in range(max(1, len(words) - min(5, len(target)) + 1)) if target and words else ():
                 have = shingles(words[start:start + len(target)])
                 if sum((have & want).values()) >= least * sum((have | want).values()):
                     found.add((doc_id, item_id))
@@ -50,7 +53,24 @@ def test_planted_items(spark, lengths):
                      spark.createDataFrame([(*i, "") for i in items], ITEMS)).collect()
     pairs, want = {(r.doc_id, r.item_id) for r in got}, expected(docs, items)
     assert pairs <= want and len(pairs) == len(got)
-    assert len(pairs) >= 0.97 * len(want) and len(want) > 30
+    assert len(pairs) >= 0.99 * len(want) and len(want) > 30
+
+
+def test_moved_halves_many_items_and_long_texts(spark, monkeypatch):
+    monkeypatch.setattr(benchmark_leaks, "ITEMS_AT_ONCE", 4)
+    rng = random.Random(5)
+    # Made-up items; each document has one with its halves swapped, at its very end, or in a text of over a megabyte.
+    items = [(i, " ".join(f"w{rng.randrange(400)}" for _ in range(60 if i else 300))) for i in range(10)]
+    docs = []
+    for i, (_, item) in enumerate(items):
+        words = item.split()
+        half = len(words) // 2
+        docs += [(3 * i, " ".join(words[half:] + words[:half])), (3 * i + 1, "x y z " + " ".join(words[:-2]))]
+    docs.append((2, " ".join(f"f{rng.randrange(9000)}" for _ in range(250_000)) + " " + items[7][1]))
+    got = find_leaks(spark.createDataFrame([(*d, "", 0) for d in docs], DOCS), spark.createDataFrame([(*i, "") for i in items], ITEMS))
+    found = {(r.doc_id, r.item_id): r for r in got.collect()}
+    assert set(found) == expected(docs[:-1], items) | {(2, 7)} and len(found) == 21
+    assert found[2, 7].start == 250_000 and found[2, 7].similarity == 1.0
 
 
 def test_empty_tables(spark):
