@@ -45,6 +45,8 @@ from payscope.session import cut_lineage
 from payscope.sources.tables import read_table
 
 RARITY_BUCKETS = 1 << 20
+#: Text hashed at a time; a task's arrays are some fifty times as large.
+TEXT_BYTES = 1 << 18
 #: Sets of one group whose shingles are stored and opened together.
 GROUP_SETS = 64
 #: Odd factors that give a set several smallest hashes.
@@ -97,7 +99,7 @@ def word_rarity(texts: DataFrame) -> np.ndarray:
     def bucket_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(RARITY_BUCKETS, dtype=np.int64)
         for batch in batches:
-            for part in text_chunks(batch):
+            for part in text_chunks(batch, max_bytes=TEXT_BYTES):
                 hashes = hashed_words(part.column("text"), fold_case=True).hashes
                 counts += np.bincount((hashes & np.uint64(RARITY_BUCKETS - 1)).view(np.int64),
                                       minlength=RARITY_BUCKETS)
@@ -121,7 +123,7 @@ def similar_groups(docs: DataFrame, shingle_words: int = 4, percent: int = 85) -
     def prefix_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets = ShingleSets(shingle_words, percent, rarity.value)
         for batch in batches:
-            for part in text_chunks(batch):
+            for part in text_chunks(batch, max_bytes=TEXT_BYTES):
                 h, n = counted(np.concatenate([mix(sets.prefix(x, len(x))) for x in sets.of(part.column("text"))]))
                 yield pa.record_batch([h.view(np.int64), n], names=["h", "n"])
 
@@ -146,7 +148,7 @@ def similar_groups(docs: DataFrame, shingle_words: int = 4, percent: int = 85) -
     def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets = ShingleSets(shingle_words, percent, rarity.value)
         for batch in batches:
-            for part in text_chunks(batch):
+            for part in text_chunks(batch, max_bytes=TEXT_BYTES):
                 found = sets.of(part.column("text"))
                 yield pa.record_batch([part.column("doc_id"), pa.array(map(_set_id, found), pa.int64()),
                                        pa.array(map(len, found), pa.int64())], names=["doc_id", "set_id", "n_shingles"])
@@ -171,7 +173,7 @@ def _candidates(batches: Iterator[pa.RecordBatch], sets: ShingleSets,
     """Sets with enough rare shingles that occur elsewhere, each once in a task."""
     seen = set()
     for batch in batches:
-        for part in text_chunks(batch):
+        for part in text_chunks(batch, max_bytes=TEXT_BYTES):
             found = []
             for x in sets.of(part.column("text")):
                 if len(x) and is_repeated(shared, mix(sets.prefix(x, len(x)))).sum() >= sets.matches(len(x)):

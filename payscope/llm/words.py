@@ -49,12 +49,13 @@ _POWERS: dict[str, np.ndarray] = {}
 
 
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the base and of its inverse; only tables of chunk size are kept."""
+    """Powers of the base and of its inverse; tables grow as needed, and those
+    beyond chunk size are not kept."""
     if n > 2 * CHUNK_BYTES:
         return _powers(_BASE, n), _powers(_BASE_INVERSE, n)
-    if not _POWERS:
-        _POWERS["up"] = _powers(_BASE, 2 * CHUNK_BYTES)
-        _POWERS["down"] = _powers(_BASE_INVERSE, 2 * CHUNK_BYTES)
+    if n > len(_POWERS.get("up", ())):
+        size = 1 << (n - 1).bit_length()
+        _POWERS["up"], _POWERS["down"] = _powers(_BASE, size), _powers(_BASE_INVERSE, size)
     return _POWERS["up"], _POWERS["down"]
 
 
