@@ -36,10 +36,11 @@ STRICT = {
 }
 PROPOSED = {
     "phone": r"(?<![0-9+])(?<![0-9][.-])\(?[0-9]{3}\)?[ .-]{0,2}[0-9]{3}[ .-]?[0-9]{4}(?![0-9]|[.-][0-9])",
-    "secret": r"(?<![A-Za-z0-9_+/=-])(?=[A-Za-z_+/=-]{0,40}[0-9])[A-Za-z0-9_+/=-]{20,}+",
+    "secret": r"(?<![A-Za-z0-9_+/=-])(?=[A-Za-z_+/=-]*+[0-9])[A-Za-z0-9_+/=-]{20,}+",
 }
 KINDS = (*STRICT, "secret")
 CONTEXT = 24
+MATCH_BLOCK = 128
 CUES = r"(?i)(?:key|token|secret|password|auth)[^A-Za-z0-9]*$"
 #: Words that announce a phone number, and words that announce a number of another kind right after them.
 CALLS = r"(?i)(?:phone|\b(?:tel|mobile|cell|fax)\b|\b(?:call|dial))[^0-9]*$"
@@ -76,9 +77,16 @@ class Selector(NamedTuple):
         return self.probability(features) >= least
 
 
+def _let(value: Column, use) -> Column:
+    """``use(value)``, with the value computed once."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def _matches(text: Column, pattern: str) -> Column:
-    """``start``, ``end`` and ``found`` of all matches, left to right."""
-    found, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
+    """``start``, ``end`` and ``found`` of all matches, left to right.
+
+    Positions are added up within blocks of matches and then over the blocks, as
+    growing one long array match by match takes quadratic time."""
     empty = F.array().cast("array<struct<start:int,end:int,found:string>>")
 
     def add(spans: Column, pair: Column) -> Column:
@@ -87,9 +95,23 @@ def _matches(text: Column, pattern: str) -> Column:
         return F.concat(spans, F.array(F.struct(
             start.alias("start"), (start + F.length(pair.found)).alias("end"), pair.found.alias("found"))))
 
-    pairs = F.zip_with(F.slice(gaps, 1, F.size(found)), found,
-                       lambda gap, match: F.struct(gap.alias("gap"), match.alias("found")))
-    return F.when(F.size(found) > 0, F.aggregate(pairs, empty, add)).otherwise(empty)
+    def moved(block: Column, by: Column) -> Column:
+        return F.transform(block, lambda s: F.struct(
+            (s.start + by).alias("start"), (s.end + by).alias("end"), s.found.alias("found")))
+
+    def joined(blocks: Column) -> Column:
+        begins = F.aggregate(blocks, F.array(F.lit(0)), lambda at, block: F.concat(
+            at, F.array(F.element_at(at, -1) + F.element_at(block, -1).end)))
+        return F.flatten(F.zip_with(blocks, F.slice(begins, 1, F.size(blocks)), moved))
+
+    def placed(pairs: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.size(pairs), F.lit(MATCH_BLOCK))
+        return _let(F.transform(firsts, lambda i: F.aggregate(F.slice(pairs, i, MATCH_BLOCK), empty, add)), joined)
+
+    pairs = _let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda found: F.zip_with(
+        F.slice(F.split(text, pattern, -1), 1, F.size(found)), found,
+        lambda gap, match: F.struct(gap.alias("gap"), match.alias("found"))))
+    return _let(pairs, lambda p: F.when(F.size(p) > 0, placed(p)).otherwise(empty))
 
 
 def _valid(kind: str, found: Column) -> Column:
