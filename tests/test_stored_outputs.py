@@ -51,6 +51,14 @@ def test_csv_keeps_texts_types_and_times(spark, scratch):
         assert back[r.id].x == (None if r.id == 3 else r.x)
 
 
+def test_a_large_csv_copy_is_read_by_several_tasks(spark, scratch):
+    rows = spark.range(250_000, numPartitions=1).withColumn("text", F.concat(F.lit("line\nbreak "), "id"))
+    write_csv(rows, scratch)
+    back = scan_csv(spark, scratch, rows.schema)
+    assert len(back.inputFiles()) >= 3
+    assert back.count() == 250_000 and back.exceptAll(rows).isEmpty()
+
+
 def test_csv_without_a_needed_column_names_it(spark, odd, scratch):
     write_csv(read_table(spark, odd, "contracts_raw").drop("gsis_id", "college"), scratch)
     with pytest.raises(ValueError, match="gsis_id"):
