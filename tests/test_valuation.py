@@ -49,6 +49,13 @@ def test_small_groups_are_cross_validated_as_far_as_possible(spark, features):
     assert rows["TE"].folds_scored == 4 and rows["TE"].r2_std >= 0
 
 
+def test_clustering_reads_nothing_but_its_inputs(features, monkeypatch):
+    kept = {}
+    monkeypatch.setattr(M, "cut_lineage", lambda df: kept.setdefault(len(kept), df))
+    clusterers = M.fit_clusterers(features, CFG)
+    assert [len(df.columns) for df in kept.values()] == [len(c.features) for c in clusterers.values()]
+
+
 def test_run_writes_all_outputs_and_goes_on_from_stored_models(spark, features, scratch, monkeypatch):
     stored = run_valuation(features, scratch, CFG)
     assert stored.columns == list(PREDICTION_COLUMNS) and stored.count() == features.count()
