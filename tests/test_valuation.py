@@ -56,6 +56,18 @@ def test_clustering_reads_nothing_but_its_inputs(features, monkeypatch):
     assert [len(df.columns) for df in kept.values()] == [len(c.features) for c in clusterers.values()]
 
 
+def test_models_with_and_without_leaked_features_are_fitted_together(features, monkeypatch):
+    calls, fit = [], M.fit_trees
+    monkeypatch.setattr(M, "fit_trees", lambda *a, **k: calls.append(a) or fit(*a, **k))
+    run = ValuationRun(features, CFG)
+    without, with_all = run.pay_models_without_leaks(), run.pay_models()
+    assert len(calls) == 1 and without.keys() == with_all.keys()
+    alone = M.fit_pay_models(run.features, CFG)
+    for p, m in with_all.items():
+        assert len(m.trees.features) == len(without[p].trees.features) + 2
+        assert (m.trees.value == alone[p].trees.value).all()
+
+
 def test_run_writes_all_outputs_and_goes_on_from_stored_models(spark, features, scratch, monkeypatch):
     stored = run_valuation(features, scratch, CFG)
     assert stored.columns == list(PREDICTION_COLUMNS) and stored.count() == features.count()
