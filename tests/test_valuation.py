@@ -1,6 +1,7 @@
 """The valuation job, its cross-validation and the update after a delivery, with few boosting rounds."""
 
 import os
+import threading
 from collections import Counter
 from dataclasses import replace
 
@@ -68,6 +69,15 @@ def test_models_with_and_without_leaked_features_are_fitted_together(features, m
         assert (m.trees.value == alone[p].trees.value).all()
 
 
+def test_cross_validation_runs_beside_the_clustering(features, scratch, monkeypatch):
+    begun, validate, cluster = threading.Event(), M.cross_validate, M.fit_clusterers
+    monkeypatch.setattr(M, "cross_validate", lambda *a: begun.set() or validate(*a))
+    seen = []
+    monkeypatch.setattr(M, "fit_clusterers", lambda *a: seen.append(begun.wait(60)) or cluster(*a))
+    run_valuation(features, scratch, CFG)
+    assert seen == [True]
+
+
 def test_run_writes_all_outputs_and_goes_on_from_stored_models(spark, features, scratch, monkeypatch):
     stored = run_valuation(features, scratch, CFG)
     assert stored.columns == list(PREDICTION_COLUMNS) and stored.count() == features.count()
