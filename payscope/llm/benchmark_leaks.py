@@ -1,207 +1,151 @@
 """Find benchmark items that documents contain, exactly or nearly.
 
-Every window of a document that is as long as some item gets a SimHash
-fingerprint of its words; similar texts differ in few of the 64 bits. The items'
-fingerprints are indexed in four blocks of 16 bits, each under all values up to
-three bits away. Two fingerprints that differ in at most 15 bits differ in at most
-three of some block, so the index finds all of them. The exact similarity of the
-five-word shingles, each weighted by how often it occurs, then decides.
-
-Fingerprints of all windows come from running sums, which column functions can't
-keep, so this part works on Arrow batches with numpy. Documents are never
-shuffled. Items are sent to the tasks a bounded number at a time; a larger
-benchmark takes more passes over the documents.
-
-Defined results: words are compared without case; null and empty texts and items
-match nothing; items shorter than a shingle are one shingle of their own length; a
-window that the end of a document cuts short counts as it is. Equal rows are
-reported once. Extra input columns are ignored.
+Documents are compared with items window by window, each window as long as an
+item. Windows and items get SimHash fingerprints of their words; similar texts
+differ in few of the 64 bits. The fingerprints are indexed in eight blocks of
+eight bits, and every item also under the values one bit away. Two fingerprints
+that differ in at most 15 bits differ in at most one bit of some block, so the
+index finds all of them. The exact similarity of the five-word shingles, each
+weighted by how often it occurs, then decides.
+
+Most windows need no fingerprint. A similar window has at least as many of the
+items' shingles as the threshold asks of an item of its length, so every shingle of
+every document is looked up, and only places with too few of them are left out.
+
+Everything is a column expression or a join. The items' tables are broadcast only
+while they are small. Defined results: words are compared without case; null and
+empty texts and items match nothing; items shorter than a shingle are one shingle
+of their own length; a window that the end of a document cuts short counts as it
+is. Equal rows are reported once. Extra input columns are ignored.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import combinations
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from payscope.llm.words import Words, hashed_words, text_chunks, window_hashes
+from payscope.session import cut_lineage
 from payscope.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 RADIUS = 15
-#: Items, and bytes of their texts, that a task holds at a time (on average, for items dealt by hash).
-ITEMS_AT_ONCE, BYTES_AT_ONCE = 1000, 8_000_000
-TEXT_BYTES = 1 << 18
-_BLOCKS, _BLOCK_BITS = 4, 16
-_NEAR = np.array([sum(1 << b for b in bits) for n in range(RADIUS // _BLOCKS + 1)
-                  for bits in combinations(range(_BLOCK_BITS), n)], dtype=np.uint16)
-
-
-class Fingerprints:
-    """SimHashes of any runs of up to ``longest`` words of a sequence.
-
-    Bit b is set when more than half of the words have it set in their hash. The
-    64 counts of a run are differences of running sums, several counts to a number."""
-
-    def __init__(self, hashes: np.ndarray, longest: int):
-        self.width = next(w for w in (8, 16, 32) if longest < 1 << w)
-        self.ones = np.uint64(sum(1 << i for i in range(0, 64, self.width)))
-        self.sums = np.zeros((self.width, len(hashes) + 1), dtype=np.uint64)
-        for bit, row in enumerate(self.sums):
-            np.cumsum(hashes >> np.uint64(bit) & self.ones, out=row[1:])
-
-    def of(self, starts: np.ndarray | slice, ends: np.ndarray | slice, n_words: np.ndarray | int) -> np.ndarray:
-        top = 1 << (self.width - 1)
-        # Lifts counts above half the words to the top bit of their place.
-        lift = np.asarray(top - 1 - n_words // 2).astype(np.uint64) * self.ones
-        out = np.zeros(len(self.sums[0][ends]), dtype=np.uint64)
-        for bit, row in enumerate(self.sums):
-            counts = row[ends] - row[starts]
-            counts += lift
-            counts &= np.uint64(top) * self.ones
-            counts >>= np.uint64(self.width - 1 - bit)
-            out |= counts
-        return out
-
-
-class Item:
-    """An item's fingerprint, and its distinct shingles with their counts."""
-
-    def __init__(self, number: int, hashes: np.ndarray):
-        self.number, self.n_words = number, len(hashes)
-        self.size = min(SHINGLE_WORDS, self.n_words)
-        self.print = Fingerprints(hashes, self.n_words).of(np.array([0]), np.array([self.n_words]), self.n_words)[0]
-        self.shingles, self.counts = np.unique(window_hashes(hashes, self.size), return_counts=True)
-
-    def similarities(self, shingles: np.ndarray, starts: np.ndarray, ends: np.ndarray, least: float) -> np.ndarray:
-        """Of windows of a text with these ``shingles``: the sum of the smaller over the
-        sum of the larger counts, 0 where it is below ``least``."""
-        out = np.zeros(len(starts))
-        n_item, step = int(self.counts.sum()), max(1, (1 << 18) // self.n_words)
-        for a in range(0, len(starts), step):
-            n = ends[a:a + step] - starts[a:a + step] - self.size + 1
-            places = np.arange(n_item)
-            window = shingles[np.minimum(starts[a:a + step, None] + places, len(shingles) - 1)]
-            nth = np.minimum(np.searchsorted(self.shingles, window), len(self.shingles) - 1)
-            known = (self.shingles[nth] == window) & (places < n[:, None])
-            for row in np.flatnonzero(known.sum(axis=1) * (1 + least) >= least * (n + n_item) - 1e-6):
-                both = np.minimum(np.bincount(nth[row][known[row]], minlength=len(self.counts)), self.counts).sum()
-                similarity = both / (n[row] + n_item - both)
-                out[a + row] = similarity if similarity >= least else 0
-        return out
-
-
-class BlockIndex:
-    """Finds which of up to eight items have a fingerprint within the radius."""
-
-    def __init__(self, items: list[Item]):
-        self.items = items
-        self.tables = np.zeros((_BLOCKS, 1 << _BLOCK_BITS), dtype=np.uint8)
-        for place, item in enumerate(items):
-            for table, value in zip(self.tables, np.array([item.print]).view(np.uint16)):
-                table[value ^ _NEAR] |= np.uint8(1 << place)
-
-    def near(self, prints: np.ndarray) -> Iterator[tuple[Item, np.ndarray]]:
-        """Each item with the places of the fingerprints near its own."""
-        blocks = prints.view(np.uint16).reshape(-1, _BLOCKS)
-        found = np.zeros(len(prints), dtype=np.uint8)
-        for table, block in zip(self.tables, blocks.T):
-            found |= table.take(block)
-        some = np.flatnonzero(found)
-        found, prints = found[some], prints[some]
-        for place, item in enumerate(self.items):
-            close = np.bitwise_count(prints ^ item.print) <= RADIUS
-            close &= found & np.uint8(1 << place) > 0
-            if close.any():
-                yield item, some[close]
-
-
-def _indexes(items: list[Item]) -> dict[int, list[BlockIndex]]:
-    """Indexes by the items' number of words."""
-    by_length: dict[int, list[Item]] = {}
-    for item in items:
-        by_length.setdefault(item.n_words, []).append(item)
-    return {n: [BlockIndex(same[i:i + 8]) for i in range(0, len(same), 8)] for n, same in by_length.items()}
-
-
-def _windows(bounds: np.ndarray, n_words: int, shortest: int) -> Iterator[tuple]:
-    """Starts and ends of all runs of ``n_words``, also across texts, then of those that the end of a text cuts short."""
-    n = int(bounds[-1])
-    if n >= n_words:
-        yield slice(0, n - n_words + 1), slice(n_words, n + 1), n_words
-    starts = bounds[1:, None] - np.arange(shortest, n_words)
-    text, place = np.nonzero(starts >= bounds[:-1, None])
-    yield starts[text, place], bounds[1:][text], shortest + place
-
-
-def _leaks(words: Words, indexes: dict[int, list[BlockIndex]], least: float) -> dict[tuple[int, int], tuple]:
-    """The most similar window of each text and item: similarity, minus its start, the item's length."""
-    best: dict[tuple[int, int], tuple] = {}
-    prints = Fingerprints(words.hashes, max(indexes))
-    shingles = {size: window_hashes(words.hashes, size) for size in {min(SHINGLE_WORDS, n) for n in indexes}}
-    for n_words, same_length in indexes.items():
-        size = min(SHINGLE_WORDS, n_words)
-        if not len(shingles[size]):
-            continue
-        shortest = size - 1 + int(np.ceil(least * (n_words - size + 1) - 1e-6))
-        for starts, ends, lengths in _windows(words.bounds, n_words, max(shortest, size)):
-            found = prints.of(starts, ends, lengths)
-            for item, at in (pair for index in same_length for pair in index.near(found)):
-                first = at if isinstance(starts, slice) else starts[at]
-                last = at + n_words if isinstance(ends, slice) else ends[at]
-                text = np.searchsorted(words.bounds, first, side="right") - 1
-                inside = last <= words.bounds[text + 1]
-                first, last, text = first[inside], last[inside], text[inside]
-                scores = item.similarities(shingles[size], first, last, least)
-                for i in np.flatnonzero(scores):
-                    key, value = (int(text[i]), item.number), (float(scores[i]), int(words.bounds[text[i]] - first[i]), n_words)
-                    best[key] = max(best.get(key, value), value)
-    return best
+#: Rows up to which a table is sent to every task.
+BROADCAST_ROWS = 500_000
+_BLOCKS = range(8)
+
+
+def word_hashes(text: Column) -> Column:
+    """Hashes of the lower-case words; an empty array for a null or empty text."""
+    words = F.split(F.lower(F.coalesce(text, F.lit(""))), r"[\x20\x09-\x0D]+")
+    return F.transform(F.filter(words, lambda w: w != ""), lambda w: F.xxhash64(w))
+
+
+def shingles_of(hashes: Column, size: int) -> Column:
+    """One hash for each run of ``size`` words, in order."""
+    starts = F.sequence(F.lit(0), F.size(hashes) - size)
+    runs = F.transform(starts, lambda i: F.xxhash64(*(hashes[i + k] for k in range(size))))
+    return F.when(F.size(hashes) >= size, runs).otherwise(F.array().cast("array<bigint>"))
+
+
+def fingerprint(hashes: Column) -> Column:
+    """SimHash: bit b is set when more than half of the words have it set in their hash."""
+    bits = F.transform(F.sequence(F.lit(0), F.lit(63)), lambda b: F.when(
+        2 * F.aggregate(hashes, F.lit(0), lambda n, h: n + F.getbit(h, b)) > F.size(hashes),
+        F.call_function("shiftleft", F.lit(1).cast("bigint"), b)).otherwise(F.lit(0).cast("bigint")))
+    return F.aggregate(bits, F.lit(0).cast("bigint"), lambda a, b: a.bitwiseOR(b))
+
+
+def _block(value: Column, block: int) -> Column:
+    return F.shiftrightunsigned(value, 8 * block).bitwiseAND(F.lit(255).cast("bigint")).cast("int")
+
+
+def _blocks(value: Column) -> Column:
+    """The blocks of a fingerprint, as numbers that tell their places."""
+    return F.array(*(_block(value, b) + 256 * b for b in _BLOCKS))
+
+
+def _first_close_block(a: Column, b: Column) -> Column:
+    """The first block in which two fingerprints differ in one bit at most."""
+    return F.coalesce(*(F.when(F.bit_count(_block(a.bitwiseXOR(b), i)) <= 1, i) for i in _BLOCKS))
+
+
+def weighted_similarity(a: Column, b: Column) -> Column:
+    """Sum of the smaller over sum of the larger count, over all shingles of two arrays."""
+    def count(values: Column, x: Column) -> Column:
+        return F.size(F.filter(values, lambda v: v == x))
+
+    both = F.aggregate(F.array_intersect(a, b), F.lit(0), lambda n, x: n + F.least(count(a, x), count(b, x)))
+    return both / (F.size(a) + F.size(b) - both)
+
+
+def _sent(df: DataFrame, rows: int) -> DataFrame:
+    return F.broadcast(df) if rows <= BROADCAST_ROWS else df
+
+
+def _starts(places: Column, n_shingles: Column, needed: Column) -> Column:
+    """Where windows of ``n_shingles`` start that have ``needed`` of the sorted ``places``."""
+    def last(i: Column) -> Column:
+        return places[i + needed - 1]
+
+    runs = F.filter(F.sequence(F.lit(0), F.size(places) - needed), lambda i: last(i) - places[i] < n_shingles)
+    return F.array_distinct(F.flatten(F.transform(
+        runs, lambda i: F.sequence(F.greatest(last(i) - n_shingles + 1, F.lit(0)), places[i]))))
+
+
+def _windows(docs: DataFrame, items: DataFrame, size: int, similarity: float) -> DataFrame:
+    """Windows of documents with enough shingles of items of their length: their
+    ``start``, ``n_words``, ``print`` and ``shingles``."""
+    known = cut_lineage(items.select("n_words", F.explode("item_shingles").alias("shingle")).distinct())
+    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    n_shingles = F.col("n_words") - size + 1
+    needed = F.greatest(F.ceil(similarity * n_shingles - 1e-6), F.lit(1)).cast("int")
+    # Texts with the same key share their places, which at worst adds windows.
+    places = (keyed.select("text_key", word_hashes(F.col("text")).alias("hashes"))
+              .select("text_key", F.posexplode(shingles_of(F.col("hashes"), size)).alias("place", "shingle"))
+              .join(_sent(known, known.count()), "shingle")
+              .groupBy("text_key", "n_words").agg(F.sort_array(F.collect_set("place")).alias("places"))
+              .filter(F.size("places") >= needed))
+    near = cut_lineage(places.select("text_key", "n_words", _starts(F.col("places"), n_shingles, needed).alias("starts"))
+                       .filter(F.size("starts") > 0))
+    # Windows are few bytes but much work, so their number of tasks must not follow their size.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hashed = keyed.join(_sent(near, near.count()), "text_key").select(
+        "doc_id", "n_words", "starts", word_hashes(F.col("text")).alias("hashes")).repartition(tasks)
+    windows = hashed.select("doc_id", "n_words", F.explode(F.transform("starts", lambda s: F.struct(
+        s.alias("start"), F.slice("hashes", s + 1, F.col("n_words")).alias("hashes")))).alias("window"))
+    return windows.select("doc_id", "n_words", "window.start", fingerprint(F.col("window.hashes")).alias("print"),
+                          shingles_of(F.col("window.hashes"), size).alias("shingles"))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """One row per leak: ``doc_id``, ``item_id``, the ``start`` of the most
     similar window (in words), its length ``n_words`` and its ``similarity``."""
-    kinds = [T.StructField("doc_id", docs.schema["doc_id"].dataType), T.StructField("item_id", benchmark.schema["item_id"].dataType)]
-    schema = T.StructType(kinds).add("start", "integer").add("n_words", "integer").add("similarity", "double")
-    texts = docs.select("doc_id", F.lower("text").alias("text"))
-    items = benchmark.select("item_id", F.lower("text").alias("text")).filter("text is not null").distinct()
-    n_items, n_bytes = items.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
-    passes = max(1, -(-n_items // ITEMS_AT_ONCE), -(-n_bytes // BYTES_AT_ONCE))
-
-    def one_pass(number: int) -> DataFrame:
-        table = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).toArrow().combine_chunks()
-        ids = table.column("item_id").to_pylist()
-        words = hashed_words(pa.array(table.column("text").to_pylist(), pa.string()))
-        known = docs.sparkSession.sparkContext.broadcast(
-            [Item(i, words.hashes[a:b]) for i, (a, b) in enumerate(zip(words.bounds, words.bounds[1:])) if b > a])
-
-        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            indexes = _indexes(known.value)
-            for part in (p for batch in batches if indexes for p in text_chunks(batch, max_bytes=TEXT_BYTES)):
-                found = _leaks(hashed_words(part.column("text")), indexes, similarity)
-                item_ids = pa.array([ids[item] for _, item in found], known_type)
-                values = [(-before, n_words, score) for score, before, n_words in found.values()]
-                yield pa.record_batch([
-                    part.column("doc_id").take(pa.array([text for text, _ in found], pa.int64())), item_ids,
-                    *(pa.array([v[i] for v in values], kind) for i, kind in enumerate((pa.int32(), pa.int32(), pa.float64())))],
-                    names=schema.names)
-
-        known_type = table.schema.field("item_id").type
-        return texts.mapInArrow(search, schema)
-
-    found = one_pass(0)
-    for number in range(1, passes):
-        found = found.union(one_pass(number))
-    best = F.max(F.struct("similarity", (-F.col("start")).alias("before"))).alias("best")
-    return found.groupBy("doc_id", "item_id", "n_words").agg(best).select(
-        "doc_id", "item_id", (-F.col("best.before")).alias("start"), "n_words", "best.similarity")
+    hashed = benchmark.select("item_id", word_hashes(F.col("text")).alias("hashes")).distinct().withColumn("n_words", F.size("hashes"))
+    shingles = reduce(lambda rest, size: F.when(F.col("n_words") == size, shingles_of(F.col("hashes"), size)).otherwise(rest),
+                      range(1, SHINGLE_WORDS), shingles_of(F.col("hashes"), SHINGLE_WORDS))
+    items = cut_lineage(hashed.filter("n_words > 0").select(
+        "item_id", "n_words", F.least("n_words", F.lit(SHINGLE_WORDS)).alias("size"), shingles.alias("item_shingles"),
+        fingerprint(F.col("hashes")).alias("item_print")).withColumn("item", F.monotonically_increasing_id()))
+    n_items = items.count()
+    sizes = [r["size"] for r in items.select("size").distinct().collect()]
+    windows = [_windows(docs, items.filter(F.col("size") == size), size, similarity) for size in sizes or [SHINGLE_WORDS]]
+    near = F.array(F.lit(0), *(F.lit(1 << i) for i in range(8)))
+    index = (items.select("item", "n_words", "item_print", F.explode(_blocks(F.col("item_print"))).alias("value"))
+             .select("item", "n_words", "item_print", "value", F.explode(near).alias("flip"))
+             .withColumn("block", F.col("value").bitwiseXOR(F.col("flip"))).drop("value", "flip"))
+    found = (reduce(DataFrame.union, windows).withColumn("block", F.explode(_blocks(F.col("print"))))
+             .join(_sent(index, 72 * n_items), ["n_words", "block"])
+             .filter(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
+             .filter(_first_close_block(F.col("print"), F.col("item_print")) == F.shiftright("block", 8)))
+    return (found.join(_sent(items.select("item", "item_id", "item_shingles"), n_items), "item")
+            .withColumn("similarity", weighted_similarity(F.col("shingles"), F.col("item_shingles")))
+            .filter(F.col("similarity") >= similarity)
+            .groupBy("doc_id", "item_id", "n_words")
+            .agg(F.max(F.struct("similarity", (-F.col("start")).alias("before"))).alias("best"))
+            .select("doc_id", "item_id", (-F.col("best.before")).alias("start"), "n_words", "best.similarity"))
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:

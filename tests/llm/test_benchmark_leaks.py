@@ -57,7 +57,7 @@ def test_planted_items(spark, lengths):
 
 
 def test_moved_halves_many_items_and_long_texts(spark, monkeypatch):
-    monkeypatch.setattr(benchmark_leaks, "ITEMS_AT_ONCE", 4)
+    monkeypatch.setattr(benchmark_leaks, "BROADCAST_ROWS", 4)
     rng = random.Random(5)
     # Made-up items; each document has one with its halves swapped, at its very end, or in a text of over a megabyte.
     items = [(i, " ".join(f"w{rng.randrange(400)}" for _ in range(60 if i else 300))) for i in range(10)]
@@ -73,6 +73,16 @@ def test_moved_halves_many_items_and_long_texts(spark, monkeypatch):
     assert found[2, 7].start == 250_000 and found[2, 7].similarity == 1.0
 
 
+def test_needs_no_python_workers(spark, capsys):
+    docs = spark.createDataFrame([(1, "a b c d e f", "", 0)], DOCS)
+    found = find_leaks(docs, spark.createDataFrame([(7, "b c d e f", "")], ITEMS))
+    assert [tuple(r) for r in found.collect()] == [(1, 7, 1, 5, 1.0)]
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan or "SortAggregate" in plan
+    assert "MapInArrow" not in plan and "Python" not in plan
+
+
 def test_empty_tables(spark):
     some = spark.createDataFrame([(1, "a b c d e f", "", 0)], DOCS)
     none = spark.createDataFrame([], ITEMS)
