@@ -8,7 +8,8 @@ executor never repeats an earlier stage.
 Every stage takes an empty table and returns an empty one. A null text has no
 letters, so the first stage drops it; the others treat it as an empty text,
 which is unlike all others. Columns beyond those of documents pass through the
-filtering stages unchanged, whatever their names.
+filtering stages unchanged, whatever their names. Stages that use Python workers
+limit the session's Arrow batches to a few megabytes, unless it has a limit.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from payscope.llm.language import UNDETERMINED, identify_languages, learn_profil
 from payscope.llm.packing import packed_pieces
 from payscope.llm.personal_data import find_personal_data, fit_selector, redacted, training_examples
 from payscope.llm.similar import similar_groups
-from payscope.session import checkpoint_dir
+from payscope.session import checkpoint_dir, small_batches
 from payscope.sources.tables import read_table
 
 
@@ -56,6 +57,7 @@ def _text_key() -> Column:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter, and name the language where the label is
     missing and other labels tell what it is."""
+    small_batches(spark)
     found = identify_languages(docs, learn_profiles(docs), keep=docs.columns)
     known = F.col("lang_pred") != UNDETERMINED
     return found.filter(known | F.col("text").rlike(r"\p{L}")).withColumn(
@@ -66,6 +68,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies, and
     one of rows that repeat both id and text."""
+    small_batches(spark)
     keyed = docs.withColumn("text_key", _text_key())
     groups = similar_groups(keyed.select(F.col("text_key").alias("doc_id"), "text"), shingle_words=5, percent=80).select(
         F.col("doc_id").alias("text_key"), "component_id").dropDuplicates(["text_key"])
@@ -95,6 +98,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents' tokens into sequences of 2048."""
+    small_batches(spark)
     return packed_pieces(docs)
 
 

@@ -2,6 +2,9 @@
 
 import os
 
+import pyarrow as pa
+from pyspark.sql import functions as F
+
 from corpus_pipeline import STAGES, drop_benchmark_leaks, keep_known_languages, keep_one_of_each_group, run
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -73,3 +76,24 @@ def test_empty_tables_and_clashing_column_names(spark, scratch):
         assert [tuple(r)[5:] for r in kept.collect()] == [row[5:]]
     for _, stage in STAGES:
         assert stage(spark, docs.limit(0), scratch).count() == 0
+
+
+def test_python_workers_get_a_few_megabytes_at_a_time(spark, scratch):
+    texts = spark.range(3000, numPartitions=1).select(F.repeat(F.lit("long text "), 1000).alias("text"))
+
+    def largest():
+        def sizes(batches):
+            for batch in batches:
+                yield pa.record_batch([pa.array([batch.nbytes])], names=["n"])
+
+        return texts.mapInArrow(sizes, "n long").agg(F.max("n")).first()[0]
+
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.unset(limit)
+    assert largest() > 20_000_000
+    keep_known_languages(spark, spark.createDataFrame([], SCHEMA), scratch)
+    assert largest() < 5_000_000
+    spark.conf.set(limit, "8m")
+    keep_known_languages(spark, spark.createDataFrame([], SCHEMA), scratch)
+    assert 5_000_000 < largest() < 9_000_000
+    spark.conf.unset(limit)
