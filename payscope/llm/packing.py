@@ -7,7 +7,8 @@ sequences may be open, the fullest closes. Tasks pack on their own, so nothing
 is shuffled and a lost task only repeats its own share.
 
 Words are tokenized once and remembered, as this tokenizer never joins text
-across white space.
+across white space. It also parts signs from letters, so a word is remembered
+without the signs after it.
 
 Defined results: a null text counts as empty and gives one end token; only
 documents longer than a sequence are cut; repeated rows are packed like others.
@@ -16,6 +17,7 @@ documents longer than a sequence are cut; repeated rows are packed like others.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,7 +33,9 @@ SEQUENCE_TOKENS = 2048
 OPEN_SEQUENCES = 512
 END_TOKEN = 0
 VOCABULARY = "word_bpe_49k.json"
-SEPARATOR = b"0"
+#: Signs at the end of a word, after an ASCII letter or digit. The tokenizer parts them
+#: from it. Not among them: apostrophes, which may join letters, and the ends of special tokens.
+_ENDING_SIGNS = re.compile(rb"[!-&(-/:-=?@[-`{-~](?<=[0-9A-Za-z].)[!-&(-/:-=?@[-`{-~]*(?=\s|\Z)")
 _REMEMBERED_WORDS, _REMEMBERED_BYTES = 800_000, 48
 _LOADED: dict[int, "WordTokenizer"] = {}
 
@@ -44,6 +48,10 @@ class WordTokenizer:
 
         self._tokenizer = Tokenizer.from_str(definition)
         self._known: dict[bytes, bytes] = {}
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self._tokenizer.get_vocab()
+        self._is_last = np.zeros(1 + max(vocabulary.values()), dtype=bool)
+        self._is_last[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
 
     @classmethod
     def load(cls, definition: str) -> "WordTokenizer":
@@ -59,23 +67,25 @@ class WordTokenizer:
 
     def _encoded(self, words: list[bytes]) -> dict[bytes, bytes]:
         """Ids of single words. A call per word would cost more than the
-        encoding, so they go in as one text, set apart by a digit, which is
-        always one token. Words with that digit are encoded on their own."""
-        plain = [w for w in words if SEPARATOR not in w]
-        ids = self._ids([f" {SEPARATOR.decode()} ".join(w.decode() for w in plain)])[0]
-        cuts = np.flatnonzero(ids == self._ids([SEPARATOR.decode()])[0][0]) * 4
-        data = ids.tobytes()
-        found = {w: data[i:j] for w, i, j in zip(plain, [0, *(cuts + 4).tolist()], [*cuts.tolist(), len(data)])}
-        rest = [w for w in words if SEPARATOR in w]
+        encoding, so words of letters go in as one text: each is one unit for the
+        tokenizer, and its last token tells where it ends. Others go in alone."""
+        letters = [w for w in words if w.decode().lower().isalpha()]
+        ids = self._ids([b" ".join(letters).decode()])[0]
+        ends = (4 * np.flatnonzero(self._is_last[ids]) + 4).tolist()
+        found = {}
+        if len(ends) == len(letters):  # else the vocabulary doesn't mark ends, or takes some letter for a sign
+            data = ids.tobytes()
+            found = {w: data[i:j] for w, i, j in zip(letters, [0, *ends], ends)}
+        rest = [w for w in words if w not in found]
         return found | {w: x.tobytes() for w, x in zip(rest, self._ids([w.decode() for w in rest]))}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [t.encode().split() for t in texts]
+        split = [_ENDING_SIGNS.sub(rb" \g<0>", t.encode()).split() for t in texts]
         if len(self._known) > _REMEMBERED_WORDS:
             self._known.clear()
         new = list(set().union(*split).difference(self._known))
         self._known.update(self._encoded(new))
-        texts = [b"".join([self._known[w] for w in words]) for words in split]
+        texts = [b"".join(map(self._known.__getitem__, words)) for words in split]
         for word in new:
             if len(word) > _REMEMBERED_BYTES:
                 del self._known[word]

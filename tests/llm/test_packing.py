@@ -7,7 +7,7 @@ import zlib
 import numpy as np
 import pytest
 
-from payscope.llm.packing import BestFit, pack_documents, packed_sequences
+from payscope.llm.packing import BestFit, WordTokenizer, pack_documents, packed_sequences
 
 SCHEMA = "doc_id long, text string, piece string"
 
@@ -53,6 +53,18 @@ def test_round_trip_of_odd_texts(spark, vocabulary):
     assert pack_documents(spark.createDataFrame([], SCHEMA), vocabulary).count() == 0
 
 
+def test_signs_after_a_word_need_no_new_encoding(vocabulary, monkeypatch):
+    texts = ["Harbour harbour", "harbour. harbour, harbour!!! (harbour) harbour", "dogs' it's. 'tis, x\u0301. e\u0301. =\u0338 a=\u0338",
+             "<|endoftext|> a<|endoftext|>. b|> 1.5. ½. İx. ΑΣ. ΑΣ ²! a\u00a0b.", "tail?", "a.b. -- ... it'. it.' _x_ 7%"]
+    with open(vocabulary, encoding="utf-8") as f:
+        tokenizer = WordTokenizer(f.read())
+    given, ids = [], tokenizer._ids
+    monkeypatch.setattr(tokenizer, "_ids", lambda x: given.extend(x) or ids(x))
+    found = [np.frombuffer(tokenizer.encode([t])[0], dtype="<u4").tolist() for t in texts]
+    assert [x + [0] for x in found] == whole_text_ids(vocabulary, texts)
+    assert " ".join(given).split().count("harbour") == 1
+
+
 def test_sample_corpus_fills_sequences(spark, tables, vocabulary):
     docs = spark.read.parquet(os.path.join(tables, "documents.parquet")).collect()
     rows = packed_sequences(spark, tables).collect()
