@@ -74,9 +74,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
         F.col("doc_id").alias("text_key"), "component_id").dropDuplicates(["text_key"])
     first = (keyed.groupBy("text_key").agg(F.min("doc_id").alias("doc_id")).join(groups, "text_key")
              .groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "text_key")).alias("first"))
-             .select(F.col("first.text_key").alias("kept_key"), F.col("first.doc_id").alias("kept_id")))
-    kept = (F.col("text_key") == F.col("kept_key")) & F.col("doc_id").eqNullSafe(F.col("kept_id"))
-    return keyed.join(first, kept, "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+             .select("first.text_key", "first.no_id", F.coalesce("first.doc_id", F.lit(0)).alias("id")))
+    # Repeated rows meet in the join already, so the texts are shuffled once.
+    key = ["text_key", "no_id", "id"]
+    return (keyed.withColumns({"no_id": F.isnull("doc_id"), "id": F.coalesce("doc_id", F.lit(0))})
+            .join(first, key, "left_semi").dropDuplicates([*key, "text"]).select(docs.columns))
 
 
 @keeping_extra_columns

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payscope.llm.words import mix
+from payscope.session import run_once
 
 FILTER_BITS = 28
 #: A filter is halved while at most this part of its bits is set.
@@ -34,7 +35,7 @@ def hash_filter(repeated: DataFrame, bits: int = FILTER_BITS) -> np.ndarray:
              .select(F.explode(F.array(*_slots(bits))).alias("slot"))
              .groupBy(F.shiftright("slot", 6).alias("word"))
              .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("mask")))
-    table = words.toArrow()
+    table = run_once(words).toArrow()
     out = np.zeros(1 << (bits - 6), dtype=np.int64)
     out[table.column("word").to_numpy()] = table.column("mask").to_numpy()
     return _halved(out.view(np.uint64))

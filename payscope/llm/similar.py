@@ -41,7 +41,7 @@ from pyspark.sql import functions as F
 from payscope.llm.components import connected_components
 from payscope.llm.repeats import counted, hash_filter, is_repeated, repeated_hash_filter
 from payscope.llm.words import hashed_words, mix, text_chunks, window_hashes
-from payscope.session import cut_lineage
+from payscope.session import cut_lineage, run_once
 from payscope.sources.tables import read_table
 
 RARITY_BUCKETS = 1 << 20
@@ -106,8 +106,8 @@ def word_rarity(texts: DataFrame) -> np.ndarray:
         used = np.flatnonzero(counts)
         yield pa.record_batch([used.astype(np.int32), counts[used]], names=["bucket", "n"])
 
-    table = (texts.select("text").mapInArrow(bucket_counts, "bucket int, n long")
-             .groupBy("bucket").agg(F.sum("n").alias("n")).toArrow())
+    table = run_once(texts.select("text").mapInArrow(bucket_counts, "bucket int, n long")
+                     .groupBy("bucket").agg(F.sum("n").alias("n"))).toArrow()
     rarity = np.zeros(RARITY_BUCKETS, dtype=np.uint8)
     rarity[table.column("bucket").to_numpy()] = np.log2(table.column("n").to_numpy())
     return rarity
